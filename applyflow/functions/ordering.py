@@ -5,7 +5,8 @@ task. These helpers number rows of a total order the way a distributed
 ``zipWithIndex`` does: range-partition and sort on the order keys, count the
 rows of each partition, and add each partition's offset. Only one row per
 partition is aggregated and broadcast, so the broadcast side is bounded by
-the partition count, not by the data.
+the partition count, not by the data. Callers should select only the
+columns they need before asking for positions.
 """
 
 from __future__ import annotations
@@ -31,9 +32,12 @@ def with_position(
     """Add ``pos``, the 1-based position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique key) so that the
-    position of every row is well defined. The range shuffle uses a fixed
-    partition count, which adaptive execution leaves alone, and both uses of
-    it below read the same shuffle output.
+    position of every row is well defined. The range-partitioned, tagged rows
+    are checkpointed (written once to the shared checkpoint folder) before
+    they are counted and numbered: the per-partition counts and the rows
+    must come from the same partitioning, and a second evaluation of the
+    range shuffle could sample different bounds. The checkpoint also keeps
+    positions stable when executors are lost.
     """
     n = _partition_count(df, num_partitions)
     ranged = (
@@ -41,6 +45,7 @@ def with_position(
         .sortWithinPartitions(*order)
         .withColumn("__wp_part", F.spark_partition_id())
         .withColumn("__wp_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     sizes = ranged.groupBy("__wp_part").agg(
         F.count(F.lit(1)).alias("__wp_n"), F.min("__wp_mid").alias("__wp_first")

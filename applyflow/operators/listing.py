@@ -79,7 +79,8 @@ def sort_keys(sort: str) -> list[Column]:
 
 def sorted_positions(apps: DataFrame, sort: str) -> DataFrame:
     """``(pos, id)`` of every row in the flat order of ``sort``."""
-    return with_position(apps, sort_keys(sort)).select("pos", "id")
+    keyed = apps.select("id", "date_applied", *_key_columns(sort))
+    return with_position(keyed, sort_keys(sort)).select("pos", "id")
 
 
 def sort_by_date(apps: DataFrame) -> DataFrame:
