@@ -453,7 +453,8 @@ SELECT a.id, coalesce(p.pages, 0) AS pages, p.latest_page_id, p.latest_ok
 FROM applications a
 LEFT JOIN (
   SELECT url, count(*) AS pages, max(page_id) AS latest_page_id,
-         arg_max(http_status BETWEEN 200 AND 299 AND html IS NOT NULL AND html <> '', page_id) AS latest_ok
+         arg_max(coalesce(http_status BETWEEN 200 AND 299 AND html IS NOT NULL AND html <> '', false), page_id)
+           AS latest_ok
   FROM posting_pages GROUP BY url
 ) p ON p.url = a.linkedin_url
 """
