@@ -229,10 +229,10 @@ def analytics_report(apps: DataFrame, as_of: dt.date, weeks: int = 12, months: i
     """The analytics page as ``(section, pos, label, value)`` rows from one pass.
 
     One grouping-sets aggregate over a single pruned scan produces the
-    status, company, location, seniority, week and month counts together;
-    every section is cut from that aggregate, and the activity figures come
-    from a global aggregate over it so that an empty table still reports
-    0, 1 and 0.0.
+    status, company, location, seniority, week and month counts together
+    (one shuffle of partially aggregated rows); it is checkpointed and every
+    section is cut from it. The activity figures come from a global
+    aggregate over it, so that an empty table still reports 0, 1 and 0.0.
     """
     d = F.col("date_applied")
     week_start = as_of - dt.timedelta(days=7 * weeks - 1)
@@ -252,10 +252,17 @@ def analytics_report(apps: DataFrame, as_of: dt.date, weeks: int = 12, months: i
         d,
     )
     dims = ["status", "company", "location", "seniority", "week", "month"]
-    agg = keyed.groupingSets([[c] for c in dims], *dims).agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.min("date_applied").alias("first"),
-        F.grouping_id().alias("gid"),
+    # Checkpointed so the sections below read one aggregate: otherwise each
+    # section's grouping filter is pushed under the aggregate and every
+    # section scans the table again.
+    agg = (
+        keyed.groupingSets([[c] for c in dims], *dims)
+        .agg(
+            F.count(F.lit(1)).alias("cnt"),
+            F.min("date_applied").alias("first"),
+            F.grouping_id().alias("gid"),
+        )
+        .checkpoint(eager=True)
     )
     # grouping_id has one bit per dimension, the first dimension highest; the
     # set that keeps dimension i has every bit set except bit (n - 1 - i).
