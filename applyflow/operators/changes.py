@@ -189,7 +189,9 @@ def apply_requests(apps: DataFrame, log: DataFrame, pages: DataFrame) -> DataFra
     that extracted a non-empty value; the six other posting fields take any
     non-empty extracted value. Requests for unknown ids change nothing.
     """
-    reduced = reduce_requests(log)
+    # One row per requested id, read below by four joins: checkpointed so the
+    # request log is scanned and reduced once.
+    reduced = reduce_requests(log).checkpoint(eager=True)
     kept = apps.join(reduced.where(F.col("_deleted")).select("id"), "id", "left_anti")
     refresh_ids = reduced.where(F.col("_refresh_seq").isNotNull() & ~F.col("_deleted")).select("id")
     fields = refreshed_fields(kept, refresh_ids, pages)

@@ -65,6 +65,12 @@ def page_parts(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) ->
     job never fails on a page.
     """
     staged = pages.select(*keep, F.when(usable_page(pages), F.col("html")).alias("html"))
+    # Parsing is CPU-bound Python: when the input arrives in fewer splits than
+    # the cluster has cores (one large file, a small selection of pages),
+    # spread it out first. Large inputs already have enough splits.
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if staged.rdd.getNumPartitions() < cores:
+        staged = staged.repartition(cores)
     passthrough = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in staged.schema.fields if f.name != "html")
     schema = f"{passthrough}, {html_parts.PARTS_DDL}" if passthrough else html_parts.PARTS_DDL
     return staged.mapInArrow(html_parts.parts_batches, schema)

@@ -103,18 +103,14 @@ def resolve_overrides(rows: DataFrame) -> list[Column]:
     return cols
 
 
-def ingest_submissions(
+def ingest_rows(
     apps: DataFrame,
     subs: DataFrame,
     pages: DataFrame,
     high_water: int,
     now: dt.datetime,
 ) -> DataFrame:
-    """New stored rows from a batch of submissions, all 16 columns.
-
-    Ids are ``high_water`` plus the rank of the submission's seq among the
-    survivors, so they are distinct, above ``high_water`` and rise with seq.
-    """
+    """New stored rows (16 columns) plus the ``seq`` of the submission each came from."""
     firsts = first_new_submissions(subs, apps)
     postings = latest_postings(pages, firsts.select(F.col("linkedin_url").alias("url")))
     extracted = postings.select(
@@ -132,12 +128,19 @@ def ingest_submissions(
         F.lit("Applied").alias("status"),
         F.lit(0).alias("starred"),
     )
-    return apply_defaults(new, now)
+    return apply_defaults(new, now, keep=("seq",))
 
 
-def ingest_with_seq(
-    apps: DataFrame, subs: DataFrame, pages: DataFrame, high_water: int, now: dt.datetime
+def ingest_submissions(
+    apps: DataFrame,
+    subs: DataFrame,
+    pages: DataFrame,
+    high_water: int,
+    now: dt.datetime,
 ) -> DataFrame:
-    """``ingest_submissions`` rows plus the ``seq`` each came from."""
-    firsts = first_new_submissions(subs, apps).select("linkedin_url", "seq")
-    return ingest_submissions(apps, subs, pages, high_water, now).join(firsts, "linkedin_url")
+    """New stored rows from a batch of submissions, all 16 columns.
+
+    Ids are ``high_water`` plus the rank of the submission's seq among the
+    survivors, so they are distinct, above ``high_water`` and rise with seq.
+    """
+    return ingest_rows(apps, subs, pages, high_water, now).drop("seq")

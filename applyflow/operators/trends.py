@@ -285,8 +285,19 @@ def analytics_report(apps: DataFrame, as_of: dt.date, weeks: int = 12, months: i
             F.col("value").cast("double").alias("value"),
         )
 
-    def ranked(rows: DataFrame) -> DataFrame:
-        return with_position(rows, count_order()).withColumnRenamed("cnt", "value")
+    def ranked_sections(parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        # One positioning pass over both ranked sections, then each section's
+        # positions restart at 1.
+        rows = None
+        for name, part in parts.items():
+            tagged = part.withColumn("_section", F.lit(name))
+            rows = tagged if rows is None else rows.unionByName(tagged)
+        numbered = with_position(rows, [F.col("_section"), *count_order()])
+        starts = numbered.groupBy("_section").agg(F.min("pos").alias("_start"))
+        numbered = numbered.join(F.broadcast(starts), "_section").select(
+            "_section", (F.col("pos") - F.col("_start") + 1).alias("pos"), "label", F.col("cnt").alias("value")
+        )
+        return {name: numbered.where(F.col("_section") == F.lit(name)) for name in parts}
 
     def top(rows: DataFrame, k: int) -> DataFrame:
         limited = rows.orderBy(*count_order()).limit(k)
@@ -328,13 +339,14 @@ def analytics_report(apps: DataFrame, as_of: dt.date, weeks: int = 12, months: i
             )
         )
     )
+    ranked = ranked_sections({"status": counted("status"), "seniority": counted("seniority")})
     sections = [
-        as_section("status", ranked(counted("status"))),
+        as_section("status", ranked["status"]),
         as_section("companies", top(counted("company"), 10)),
         as_section("weekly", weekly),
         as_section("monthly", monthly),
         as_section("locations", top(counted("location"), 8)),
-        as_section("seniority", ranked(counted("seniority"))),
+        as_section("seniority", ranked["seniority"]),
         as_section("activity", activity),
     ]
     out = sections[0]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from applyflow.functions.ordering import with_position
 from applyflow.operators.changes import apply_requests
-from applyflow.operators.ingest import ingest_with_seq, validate_submissions
+from applyflow.operators.ingest import ingest_rows, validate_submissions
 from applyflow.plans.store import VersionedTable, bootstrap, max_or
 from applyflow.schema import APPLICATION_COLUMNS
 from applyflow.sources.tables import split_violations
@@ -66,7 +66,7 @@ def ingest_job(
     if batch_top < 0:
         return current.limit(0), int(meta["high_water"])
     hw = int(meta["high_water"])
-    new = ingest_with_seq(current, pending, pages, hw, now)
+    new = ingest_rows(current, pending, pages, hw, now)
     next_version = version + 1
     rejects = validate_submissions(pending).where(F.col("reject_reason").isNotNull())
     rejects.write.mode("overwrite").parquet(store.side_path("quarantine", next_version))

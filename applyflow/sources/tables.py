@@ -73,11 +73,13 @@ def load_applications(spark: SparkSession, root: str) -> DataFrame:
     return good
 
 
-def apply_defaults(rows: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+def apply_defaults(
+    rows: DataFrame, now: dt.datetime | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Give columns absent from ``rows`` their declared default.
 
     Supplied values, '' and NULL included, are kept. ``created_at`` defaults to
-    ``now`` and ``id`` must be supplied.
+    ``now`` and ``id`` must be supplied. ``keep`` columns follow the 16.
     """
     present = set(rows.columns)
     cols = []
@@ -90,7 +92,7 @@ def apply_defaults(rows: DataFrame, now: dt.datetime | None = None) -> DataFrame
             cols.append(F.lit(COLUMN_DEFAULTS[f.name]).cast(f.dataType).alias(f.name))
         else:
             raise ValueError(f"column {f.name} has no default and must be supplied")
-    return rows.select(*cols)
+    return rows.select(*cols, *keep)
 
 
 def migrate_generation(rows: DataFrame) -> DataFrame:
