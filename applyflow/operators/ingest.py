@@ -80,10 +80,12 @@ def find_duplicates(subs: DataFrame, apps: DataFrame) -> DataFrame:
     url = F.col("linkedin_url")
     submitted = subs.where(url.isNotNull() & (url != F.lit(""))).select(url.alias("url")).distinct()
     shown = ["id", "job_title", "company", "status", "date_applied"]
-    stored = apps.groupBy(F.col("linkedin_url").alias("url")).agg(
+    # Only stored rows whose URL was submitted are aggregated.
+    matching = apps.join(submitted, apps["linkedin_url"] == submitted["url"], "left_semi")
+    stored = matching.groupBy(F.col("linkedin_url").alias("url")).agg(
         F.min_by(F.struct(*shown), F.col("id")).alias("_a")
     )
-    return submitted.join(stored, "url").select("url", *[F.col(f"_a.{c}").alias(c) for c in shown])
+    return stored.select("url", *[F.col(f"_a.{c}").alias(c) for c in shown])
 
 
 def resolve_overrides(rows: DataFrame) -> list[Column]:

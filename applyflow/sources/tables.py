@@ -95,6 +95,26 @@ def apply_defaults(
     return rows.select(*cols, *keep)
 
 
+def append_applications(
+    apps: DataFrame, rows: DataFrame, high_water: int, now: dt.datetime
+) -> DataFrame:
+    """The stored table plus ``rows`` as new applications.
+
+    ``rows`` carry a ``seq`` (unique and positive within the batch) and the
+    supplied columns; each new row gets id ``high_water + seq``, status
+    Applied, ``starred`` 0 and ``created_at`` ``now``, and every other absent
+    column its default. The caller carries ``high_water + max(seq)`` forward.
+    """
+    new = rows.withColumns(
+        {
+            "id": (F.lit(high_water) + F.col("seq")).cast("long"),
+            "status": F.lit("Applied"),
+            "starred": F.lit(0),
+        }
+    ).drop("seq")
+    return conform_applications(apps).unionByName(apply_defaults(new, now))
+
+
 def migrate_generation(rows: DataFrame) -> DataFrame:
     """Bring an older generation to the 16 columns.
 
@@ -114,6 +134,7 @@ def migrate_legacy_applications(apps: DataFrame, legacy: DataFrame) -> DataFrame
 
 __all__ = [
     "APPLICATION_COLUMNS",
+    "append_applications",
     "apply_defaults",
     "conform_applications",
     "load_applications",

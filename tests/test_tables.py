@@ -1,5 +1,6 @@
-"""Typed loads, migration and the CSV export dialect."""
+"""Typed loads, migration, appends and the CSV export dialect."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from applyflow.schema import APPLICATION_COLUMNS, APPLICATIONS_SCHEMA
 from applyflow.sources import export
 from applyflow.sources.tables import (
+    append_applications,
     migrate_generation,
     migrate_legacy_applications,
     read_table,
@@ -72,3 +74,16 @@ def test_csv_keeps_spaces_quotes_and_newlines(spark, scratch):
     assert (back.job_title, back.company, back.notes, back.status, back.location) == (
         " padded ", 'Say "hi", ok', "line1\nline2", "", ""
     )
+
+
+def test_append_gives_new_ids_and_defaults(spark):
+    apps = read_table(spark, data_dir("sf0.001"), "applications")
+    rows = spark.createDataFrame(
+        [(3, "u-new", dt.date(2024, 1, 2), "T", "C")],
+        "seq BIGINT, linkedin_url STRING, date_applied DATE, job_title STRING, company STRING",
+    )
+    out = append_applications(apps, rows, 10**9, dt.datetime(2025, 1, 1))
+    new = out.where(F.col("linkedin_url") == "u-new").first()
+    assert out.count() == apps.count() + 1
+    assert (new.id, new.status, new.starred, new.notes, new.location) == (10**9 + 3, "Applied", 0, "", "")
+    assert new.created_at == dt.datetime(2025, 1, 1)
