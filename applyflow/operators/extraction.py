@@ -58,19 +58,23 @@ def usable_page(pages: DataFrame) -> Column:
     return ok
 
 
-def page_parts(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
+def page_parts(
+    pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), spread: bool = True
+) -> DataFrame:
     """The parts of every page, with ``keep`` columns passed through.
 
     Unusable pages reach the stage without HTML and come back blank, so the
-    job never fails on a page.
+    job never fails on a page. Parsing is CPU-bound Python: with ``spread``, a
+    table scan that arrives in fewer splits than the cluster has cores (one
+    large file) is spread out first; large tables already have enough splits.
+    Pass ``spread=False`` for input that comes out of a shuffle, which is
+    already split into shuffle partitions.
     """
     staged = pages.select(*keep, F.when(usable_page(pages), F.col("html")).alias("html"))
-    # Parsing is CPU-bound Python: when the input arrives in fewer splits than
-    # the cluster has cores (one large file, a small selection of pages),
-    # spread it out first. Large inputs already have enough splits.
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if staged.rdd.getNumPartitions() < cores:
-        staged = staged.repartition(cores)
+    if spread:
+        cores = pages.sparkSession.sparkContext.defaultParallelism
+        if staged.rdd.getNumPartitions() < cores:
+            staged = staged.repartition(cores)
     passthrough = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in staged.schema.fields if f.name != "html")
     schema = f"{passthrough}, {html_parts.PARTS_DDL}" if passthrough else html_parts.PARTS_DDL
     return staged.mapInArrow(html_parts.parts_batches, schema)
@@ -224,9 +228,11 @@ def extract_salary(pages: DataFrame) -> DataFrame:
     return parts.select("page_id", salary_field(F.col("desc_text")).alias("salary"))
 
 
-def extract_postings(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
+def extract_postings(
+    pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), spread: bool = True
+) -> DataFrame:
     """Per page: ``keep`` columns and the nine posting fields."""
-    parts = page_parts(pages, keep=keep)
+    parts = page_parts(pages, keep=keep, spread=spread)
     return parts.select(*keep, *[c.alias(n) for n, c in posting_fields(parts).items()])
 
 
@@ -245,7 +251,7 @@ def latest_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
 
 def latest_postings(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """The nine posting fields of each URL's latest fetch."""
-    return extract_postings(latest_pages(pages, urls), keep=("url", "page_id"))
+    return extract_postings(latest_pages(pages, urls), keep=("url", "page_id"), spread=False)
 
 
 def extraction_coverage(pages: DataFrame) -> DataFrame:

@@ -167,3 +167,18 @@ def lookup_by_id(apps: DataFrame, ids: DataFrame) -> DataFrame:
     return wanted.join(stored, F.col("id") == F.col("_sid"), "left").select(
         "id", F.col("_sid").isNotNull().alias("found"), "date_applied", "linkedin_url"
     )
+
+
+def follow_up_queue(apps: DataFrame, as_of: dt.date) -> DataFrame:
+    """Applications waiting at Applied for two weeks or more, longest-waiting first.
+
+    Turns the staleness bands into a work list: ``pos`` from 1 by days since
+    applying (descending), then id; with company, title, date, days and band.
+    """
+    age = days_since(as_of).cast("int")
+    rows = apps.select(
+        "id", "company", "job_title", "date_applied", age.alias("days_since"),
+        stale_level(F.col("status"), age).alias("stale_level"),
+    ).where(F.col("stale_level") != "none")
+    ordered = with_position(rows, [F.col("days_since").desc(), F.col("id").asc()])
+    return ordered.select("pos", "id", "company", "job_title", "date_applied", "days_since", "stale_level")

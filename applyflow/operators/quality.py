@@ -41,14 +41,15 @@ def orphan_requests(
     refresh_requests: DataFrame,
     deletions: DataFrame,
 ) -> DataFrame:
-    """Each distinct request whose id matches no stored row."""
-    log = request_log(status_changes, star_toggles, edits, refresh_requests, deletions)
-    return (
-        log.select("kind", "seq", "id")
-        .join(apps.select("id"), "id", "left_anti")
-        .dropDuplicates(["kind", "seq"])
-        .select("kind", "seq", "id")
-    )
+    """Each distinct request whose id matches no stored row.
+
+    The distinct requested ids (a partial aggregate, so an id named by a large
+    share of requests is one row per task) are checked against the table
+    first; only requests for the unmatched ids are then kept.
+    """
+    log = request_log(status_changes, star_toggles, edits, refresh_requests, deletions).select("kind", "seq", "id")
+    orphan_ids = log.select("id").distinct().join(apps.select("id"), "id", "left_anti")
+    return log.join(orphan_ids, "id", "left_semi").dropDuplicates(["kind", "seq"]).select("kind", "seq", "id")
 
 
 def page_coverage(apps: DataFrame, pages: DataFrame) -> DataFrame:
@@ -186,3 +187,23 @@ def company_name_groups(apps: DataFrame, legacy: DataFrame) -> DataFrame:
     edges = company_links(apps, legacy)
     groups = connected_components(edges, "company", "anchor")
     return groups.select(F.col("node").alias("company"), F.col("label").alias("group_id"))
+
+
+def company_response_times(apps: DataFrame, changes: DataFrame, kll_k: int = 800) -> DataFrame:
+    """Per company: applications with an answer and the approximate median days to it.
+
+    Builds on ``days_to_first_response``; the median comes from a KLL sketch
+    per company (mergeable across tasks), so a company with a large share of
+    rows is never gathered into one buffer. The value returned is one of the
+    company's own day counts, within about 0.2% of its rank.
+    """
+    delays = days_to_first_response(apps, changes).join(apps.select("id", "company"), "id")
+    sketches = delays.groupBy("company").agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.kll_sketch_agg_bigint(F.col("days").cast("long"), kll_k).alias("_s"),
+    )
+    return sketches.select(
+        "company",
+        "responses",
+        F.kll_sketch_get_quantile_bigint("_s", F.lit(0.5)).cast("int").alias("median_days"),
+    )

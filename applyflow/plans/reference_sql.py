@@ -169,6 +169,14 @@ LIST_APPLICATIONS_SQL = _grouped(
             ELSE 'none' END AS stale_level""",
 )
 
+FOLLOW_UP_QUEUE_SQL = f"""
+SELECT row_number() OVER (ORDER BY days_since DESC, id) AS pos, id, company, job_title, date_applied,
+       days_since, stale_level
+FROM (SELECT id, company, job_title, date_applied, {_DAYS_SINCE} AS days_since, {_STALE} AS stale_level
+      FROM applications) t
+WHERE stale_level <> 'none'
+"""
+
 APPLICATIONS_ON_DAY_SQL = f"""
 SELECT row_number() OVER (ORDER BY created_at DESC NULLS LAST, id) AS pos, id
 FROM applications WHERE date_applied = {_DAY}

@@ -206,6 +206,10 @@ def run_applications_on_day(spark: SparkSession, root: str, day: dt.date = DAY)
     return listing.applications_on(_apps(spark, root), day)
 
 
+def run_follow_up_queue(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return listing.follow_up_queue(_apps(spark, root), as_of)
+
+
 def run_lookup_applications(spark: SparkSession, root: str) -> DataFrame:
     return listing.lookup_by_id(_apps(spark, root), read_table(spark, root, "edits"))
 
@@ -378,6 +382,10 @@ def run_days_to_first_response(spark: SparkSession, root: str) -> DataFrame:
     return quality.days_to_first_response(_apps(spark, root), read_table(spark, root, "status_changes"))
 
 
+def run_company_response_times(spark: SparkSession, root: str) -> DataFrame:
+    return quality.company_response_times(_apps(spark, root), read_table(spark, root, "status_changes"))
+
+
 def run_salary_bounds(spark: SparkSession, root: str) -> DataFrame:
     return quality.salary_bounds(_apps(spark, root))
 

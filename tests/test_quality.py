@@ -74,3 +74,22 @@ def odd_con():
 def test_reference_sql_on_odd_tables(spark, odd_con, name):
     result = getattr(runs, f"run_{name}")(spark, data_dir("odd"))
     assert diff(result, odd_con, getattr(reference_sql, f"{name.upper()}_SQL")) == ""
+
+
+def test_company_response_times_within_rank_error(spark):
+    root = data_dir("sf0.1")
+    apps = read_table(spark, root, "applications")
+    changes = read_table(spark, root, "status_changes")
+    exact = {}
+    for r in Q.days_to_first_response(apps, changes).join(apps.select("id", "company"), "id").collect():
+        exact.setdefault(r.company, []).append(r.days)
+    got = {r.company: r for r in Q.company_response_times(apps, changes).collect()}
+    assert set(got) == set(exact)
+    for company, days in exact.items():
+        days.sort()
+        n = len(days)
+        row = got[company]
+        assert row.responses == n and row.median_days in days
+        lo = sum(1 for d in days if d < row.median_days)
+        hi = sum(1 for d in days if d <= row.median_days)
+        assert lo - 0.01 * n - 1 <= 0.5 * n <= hi + 0.01 * n + 1
