@@ -21,6 +21,10 @@ from applyflow.schema import APPLICATION_COLUMNS
 from applyflow.sources.tables import split_violations
 
 
+def _frame(spark: SparkSession, table: DataFrame | str) -> DataFrame:
+    return spark.read.parquet(table) if isinstance(table, str) else table
+
+
 def write_version(spark: SparkSession, root: str, table: DataFrame, meta: dict | None = None) -> DataFrame:
     """Write ``table`` as the next committed version under ``root`` and read it back."""
     store = VersionedTable(spark, root)
@@ -42,7 +46,7 @@ def load_with_quarantine(spark: SparkSession, root: str, apps: DataFrame) -> Dat
 def ingest_job(
     spark: SparkSession,
     root: str,
-    apps: DataFrame,
+    apps: DataFrame | str,
     subs: DataFrame,
     pages: DataFrame,
     now: dt.datetime,
@@ -50,14 +54,14 @@ def ingest_job(
 ) -> tuple[DataFrame, int]:
     """Ingest one batch of submissions into the store at ``root``.
 
-    Version 0 is ``apps``. Rejected submissions go to ``quarantine`` with
+    Version 0 is ``apps`` (a path is adopted without copying). Rejected submissions go to ``quarantine`` with
     their reason. Each commit records the high-water id and the highest
     submission seq seen; a rerun of a batch already committed changes
     nothing. Returns the new rows and the high-water id to carry forward.
     """
     store = VersionedTable(spark, root)
     if high_water is None:
-        high_water = max_or(apps, "id", 0)
+        high_water = max_or(_frame(spark, apps), "id", 0)
     version, meta = bootstrap(store, apps, {"high_water": high_water, "last_seq": None})
     current = store.read(version)
     seen = meta.get("last_seq")
@@ -82,7 +86,7 @@ def ingest_job(
 
 
 def apply_requests_job(
-    spark: SparkSession, root: str, apps: DataFrame, log: DataFrame, pages: DataFrame
+    spark: SparkSession, root: str, apps: DataFrame | str, log: DataFrame, pages: DataFrame
 ) -> DataFrame:
     """Apply every request of ``log`` above the last committed seq and commit the result.
 
@@ -111,7 +115,7 @@ def numbered_log(log: DataFrame, batch_size: int) -> DataFrame:
 def replay_job(
     spark: SparkSession,
     root: str,
-    apps: DataFrame,
+    apps: DataFrame | str,
     log: DataFrame,
     pages: DataFrame,
     batch_size: int,

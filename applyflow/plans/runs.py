@@ -24,6 +24,7 @@ from applyflow.sources.tables import (
     migrate_legacy_applications,
     read_applications,
     read_table,
+    table_path,
 )
 
 # Default parameters: the day reports are computed for, the processing time
@@ -282,11 +283,10 @@ def high_water_id(spark: SparkSession, root: str) -> int:
 
 def run_ingest_submissions(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
     """Ingest the submissions table into a fresh store; returns the added rows."""
-    apps = _apps(spark, root)
     added, _ = jobs.ingest_job(
         spark,
         new_state_folder(spark, "ingest"),
-        apps,
+        table_path(root, "applications"),
         read_table(spark, root, "submissions"),
         _pages(spark, root),
         now,
@@ -329,13 +329,15 @@ def run_delete_applications(spark: SparkSession, root: str) -> DataFrame:
 
 def run_apply_all_requests(spark: SparkSession, root: str) -> DataFrame:
     log = changes.request_log(**_requests(spark, root))
-    return jobs.apply_requests_job(spark, new_state_folder(spark, "requests"), _apps(spark, root), log, _pages(spark, root))
+    return jobs.apply_requests_job(
+        spark, new_state_folder(spark, "requests"), table_path(root, "applications"), log, _pages(spark, root)
+    )
 
 
 def run_replay_request_batches(spark: SparkSession, root: str, batch_size: int = REPLAY_BATCH) -> DataFrame:
     log = changes.request_log(**_requests(spark, root))
     return jobs.replay_job(
-        spark, new_state_folder(spark, "replay"), _apps(spark, root), log, _pages(spark, root), batch_size
+        spark, new_state_folder(spark, "replay"), table_path(root, "applications"), log, _pages(spark, root), batch_size
     )
 
 

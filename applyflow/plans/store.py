@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "version INT, meta STRING"
+# Commit-record key naming an existing table adopted as a version.
+ADOPTED_KEY = "adopted_path"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -73,12 +75,23 @@ class VersionedTable:
         return done[-1] if done else None
 
     def read(self, version: int | None = None) -> DataFrame:
+        done = dict(self.commits())
         if version is None:
-            last = self.latest()
-            if last is None:
+            if not done:
                 raise LookupError(f"no committed version under {self.root}")
-            version = last[0]
-        return self.spark.read.parquet(self.version_path(version))
+            version = max(done)
+        adopted = done.get(version, {}).get(ADOPTED_KEY)
+        return self.spark.read.parquet(adopted or self.version_path(version))
+
+    def adopt(self, path: str, meta: dict, version: int = 0) -> int:
+        """Commit an existing table at ``path`` as a version without copying it."""
+        return self._record(version, {**meta, ADOPTED_KEY: path})
+
+    def _record(self, version: int, meta: dict) -> int:
+        record = self.spark.createDataFrame([(version, json.dumps(meta, default=str))], COMMIT_SCHEMA)
+        # errorifexists: two writers cannot both commit one version.
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/v{version:08d}")
+        return version
 
     def commit(
         self,
@@ -95,17 +108,20 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_path(version))
-        record = self.spark.createDataFrame([(version, json.dumps(meta, default=str))], COMMIT_SCHEMA)
-        # errorifexists: two writers cannot both commit one version.
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/v{version:08d}")
-        return version
+        return self._record(version, meta)
+
 
+def bootstrap(store: VersionedTable, initial: DataFrame | str, meta: dict) -> tuple[int, dict]:
+    """Make ``initial`` version 0 when the store is empty; return the latest commit.
 
-def bootstrap(store: VersionedTable, initial: DataFrame, meta: dict) -> tuple[int, dict]:
-    """Commit ``initial`` as version 0 when the store is empty; return the latest commit."""
+    A path is adopted in place (nothing is copied); a DataFrame is written.
+    """
     last = store.latest()
     if last is None:
-        store.commit(initial, meta, version=0)
+        if isinstance(initial, str):
+            store.adopt(initial, meta, version=0)
+        else:
+            store.commit(initial, meta, version=0)
         last = store.latest()
     return last
 

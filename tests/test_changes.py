@@ -140,3 +140,14 @@ def test_apply_job_resumes_without_reapplying(spark, odd, scratch):
     store = VersionedTable(spark, root)
     assert len(store.commits()) == 2
     assert store.latest()[1]["applied_seq"] == max(r.seq for r in log.collect())
+
+
+def test_stores_adopt_an_existing_table(spark, odd, scratch):
+    path = f"{data_dir('odd')}/applications.parquet"
+    log = C.request_log(*[odd[k] for k in REQUEST_TABLES])
+    root = f"{scratch}/adopted"
+    out = as_dict(jobs.apply_requests_job(spark, root, path, log, odd["posting_pages"]))
+    store = VersionedTable(spark, root)
+    assert store.commits()[0][1]["adopted_path"] == path
+    assert as_dict(store.read(0)) == as_dict(odd["applications"])
+    assert out == as_dict(C.apply_requests(odd["applications"], log, odd["posting_pages"]))
