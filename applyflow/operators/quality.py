@@ -150,35 +150,35 @@ def company_links(*tables: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """``(node, label)`` for every edge endpoint; label is the component's smallest node.
 
-    Labels start as the node itself. Each round takes, for every node, the
-    smallest label among itself and its neighbours, then jumps each label to
-    its own label (pointer jumping), which roughly halves path lengths.
-    Rounds repeat until no label changes; each round's labels are
-    checkpointed to cut the lineage.
+    Labels start as the node itself. Each round gives every node the smallest
+    label among itself and its neighbours, then jumps each label to its own
+    label (pointer jumping), which roughly halves path lengths. Rounds repeat
+    until no label changes. Each round's labels are checkpointed, which cuts
+    the lineage and lets the change test read the written labels.
     """
-    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).checkpoint(eager=True)
     nodes = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    labels = nodes.select("node", F.col("node").alias("label"))
     while True:
-        la = links.join(labels.withColumnRenamed("node", "a").withColumnRenamed("label", "la"), "a")
-        lab = la.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b")
+        ends = links.join(labels.withColumnRenamed("node", "a").withColumnRenamed("label", "la"), "a").join(
+            labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b"
+        )
         low = F.least(F.col("la"), F.col("lb"))
-        offers = lab.select(F.col("a").alias("node"), low.alias("label")).unionByName(
-            lab.select(F.col("b").alias("node"), low.alias("label"))
+        offers = ends.select(F.col("a").alias("node"), low.alias("label")).unionByName(
+            ends.select(F.col("b").alias("node"), low.alias("label"))
+        )
+        own = labels.select("node", "label", F.col("label").alias("_prev"))
+        merged = own.unionByName(offers.withColumn("_prev", F.lit(None).cast("string"))).groupBy("node").agg(
+            F.min("label").alias("label"), F.min("_prev").alias("_prev")
         )
-        merged = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = merged.join(
-            merged.select(F.col("node").alias("label"), F.col("label").alias("_up")), "label", "left"
-        ).select("node", F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+        up = merged.select(F.col("node").alias("_to"), F.col("label").alias("_up"))
+        jumped = (
+            merged.join(up, merged["label"] == up["_to"], "left")
+            .select("node", F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label"), "_prev")
+            .checkpoint(eager=True)
         )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("_prev")).limit(1).count() == 0:
             return labels
 
 

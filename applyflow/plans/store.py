@@ -49,6 +49,8 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commit records read once per object; this object's commits update it.
+        self._known: list[tuple[int, dict]] | None = None
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/versions/v{version:08d}"
@@ -59,16 +61,18 @@ class VersionedTable:
 
     def commits(self) -> list[tuple[int, dict]]:
         """Committed versions, oldest first, with their progress records."""
-        try:
-            rows = (
-                self.spark.read.schema(COMMIT_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .json(f"{self.root}/commits")
-                .collect()
-            )
-        except AnalysisException:
-            return []
-        return sorted((r.version, json.loads(r.meta)) for r in rows)
+        if self._known is None:
+            try:
+                rows = (
+                    self.spark.read.schema(COMMIT_SCHEMA)
+                    .option("recursiveFileLookup", "true")
+                    .json(f"{self.root}/commits")
+                    .collect()
+                )
+            except AnalysisException:
+                rows = []
+            self._known = sorted((r.version, json.loads(r.meta)) for r in rows)
+        return list(self._known)
 
     def latest(self) -> tuple[int, dict] | None:
         done = self.commits()
@@ -91,6 +95,8 @@ class VersionedTable:
         record = self.spark.createDataFrame([(version, json.dumps(meta, default=str))], COMMIT_SCHEMA)
         # errorifexists: two writers cannot both commit one version.
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/v{version:08d}")
+        if self._known is not None:
+            self._known = sorted([*self._known, (version, meta)])
         return version
 
     def commit(

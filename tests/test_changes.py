@@ -127,7 +127,7 @@ def test_replay_in_batches_equals_whole_log(spark, odd, scratch):
     assert [m["batch"] for _, m in commits[1:]] == list(range(len(commits) - 1))
     # A rerun resumes after the last committed batch and applies nothing again.
     again = jobs.replay_job(spark, f"{scratch}/replay", odd["applications"], log, odd["posting_pages"], 1500)
-    assert len(store.commits()) == len(commits)
+    assert len(VersionedTable(spark, f"{scratch}/replay").commits()) == len(commits)
     assert as_dict(again) == whole
 
 
