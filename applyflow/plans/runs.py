@@ -441,7 +441,10 @@ def run_stream_daily_submissions(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stream_apply_status_changes(spark: SparkSession, root: str) -> DataFrame:
     return streams.stream_apply_status_changes(
-        spark, _apps(spark, root), _stream(spark, root, "status_changes"), new_state_folder(spark, "stream_status")
+        spark,
+        table_path(root, "applications"),
+        _stream(spark, root, "status_changes"),
+        new_state_folder(spark, "stream_status"),
     )
 
 
