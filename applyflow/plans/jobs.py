@@ -38,8 +38,9 @@ def load_with_quarantine(spark: SparkSession, root: str, apps: DataFrame) -> Dat
     good, bad = split_violations(apps)
     last = store.latest()
     version = 0 if last is None else last[0] + 1
-    bad.write.mode("overwrite").parquet(store.side_path("quarantine", version))
-    store.commit(good, {"source": "load"}, version=version)
+    quarantine = store.side_path("quarantine", version)
+    bad.write.parquet(quarantine)
+    store.commit(good, {"source": "load", "quarantine": quarantine}, version=version)
     return store.read(version)
 
 
@@ -73,13 +74,15 @@ def ingest_job(
     new = ingest_rows(current, pending, pages, hw, now)
     next_version = version + 1
     rejects = validate_submissions(pending).where(F.col("reject_reason").isNotNull())
-    rejects.write.mode("overwrite").parquet(store.side_path("quarantine", next_version))
-    new.write.mode("overwrite").parquet(store.side_path("added", next_version))
-    added = spark.read.parquet(store.side_path("added", next_version))
+    quarantine = store.side_path("quarantine", next_version)
+    rejects.write.parquet(quarantine)
+    added_path = store.side_path("added", next_version)
+    new.write.parquet(added_path)
+    added = spark.read.parquet(added_path)
     new_hw = max(hw, max_or(added, "id", hw))
     store.commit(
         current.unionByName(added.select(*APPLICATION_COLUMNS)),
-        {"high_water": new_hw, "last_seq": batch_top},
+        {"high_water": new_hw, "last_seq": batch_top, "quarantine": quarantine, "added": added_path},
         version=next_version,
     )
     return added.select(*APPLICATION_COLUMNS), new_hw

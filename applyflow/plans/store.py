@@ -3,10 +3,11 @@
 Parquet tables cannot be updated in place, so every job that changes the
 stored table writes the next version to a new path and never over its input.
 A version counts only once its commit record exists: the data is written
-first, then a one-row commit record holding the version number and the job's
-progress (the highest request seq applied, the high-water id, ...). A job
-that stops between the two leaves an uncommitted folder that the next run
-writes again; a restarted job reads the last commit and resumes after it.
+first, to a fresh folder, then a one-row commit record holding the version
+number, that folder and the job's progress (the highest request seq applied,
+the high-water id, ...). A job that stops between the two leaves an
+uncommitted folder that nothing reads; a restarted job reads the last commit
+and resumes after it. Nothing is ever overwritten or removed.
 
 All writes go through Spark, so the store works on any file system the
 cluster can reach (HDFS, object stores, a shared mount).
@@ -22,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMIT_SCHEMA = "version INT, meta STRING"
-# Commit-record key naming an existing table adopted as a version.
-ADOPTED_KEY = "adopted_path"
+# Commit-record keys: the folder holding a version, and whether it was adopted.
+PATH_KEY = "path"
+ADOPTED_KEY = "adopted"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,11 +55,16 @@ class VersionedTable:
         self._known: list[tuple[int, dict]] | None = None
 
     def version_path(self, version: int) -> str:
-        return f"{self.root}/versions/v{version:08d}"
+        """A fresh folder for one attempt at writing ``version``.
+
+        Every attempt writes to a new folder, so nothing is ever overwritten
+        or removed; the commit record names the folder that counts.
+        """
+        return f"{self.root}/versions/v{version:08d}-{uuid.uuid4().hex}"
 
     def side_path(self, name: str, version: int) -> str:
-        """A folder for output that belongs to a version (quarantine, reports)."""
-        return f"{self.root}/{name}/v{version:08d}"
+        """A fresh folder for output that belongs to a version (quarantine, added rows)."""
+        return f"{self.root}/{name}/v{version:08d}-{uuid.uuid4().hex}"
 
     def commits(self) -> list[tuple[int, dict]]:
         """Committed versions, oldest first, with their progress records."""
@@ -84,12 +91,13 @@ class VersionedTable:
             if not done:
                 raise LookupError(f"no committed version under {self.root}")
             version = max(done)
-        adopted = done.get(version, {}).get(ADOPTED_KEY)
-        return self.spark.read.parquet(adopted or self.version_path(version))
+        if version not in done:
+            raise LookupError(f"version {version} is not committed under {self.root}")
+        return self.spark.read.parquet(done[version][PATH_KEY])
 
     def adopt(self, path: str, meta: dict, version: int = 0) -> int:
         """Commit an existing table at ``path`` as a version without copying it."""
-        return self._record(version, {**meta, ADOPTED_KEY: path})
+        return self._record(version, {**meta, PATH_KEY: path, ADOPTED_KEY: True})
 
     def _record(self, version: int, meta: dict) -> int:
         record = self.spark.createDataFrame([(version, json.dumps(meta, default=str))], COMMIT_SCHEMA)
@@ -110,11 +118,12 @@ class VersionedTable:
         if version is None:
             last = self.latest()
             version = 0 if last is None else last[0] + 1
-        writer = df.write.mode("overwrite")
+        path = self.version_path(version)
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(version))
-        return self._record(version, meta)
+        writer.parquet(path)
+        return self._record(version, {**meta, PATH_KEY: path})
 
 
 def bootstrap(store: VersionedTable, initial: DataFrame | str, meta: dict) -> tuple[int, dict]:

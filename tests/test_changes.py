@@ -148,6 +148,6 @@ def test_stores_adopt_an_existing_table(spark, odd, scratch):
     root = f"{scratch}/adopted"
     out = as_dict(jobs.apply_requests_job(spark, root, path, log, odd["posting_pages"]))
     store = VersionedTable(spark, root)
-    assert store.commits()[0][1]["adopted_path"] == path
+    assert store.commits()[0][1]["path"] == path and store.commits()[0][1]["adopted"]
     assert as_dict(store.read(0)) == as_dict(odd["applications"])
     assert out == as_dict(C.apply_requests(odd["applications"], log, odd["posting_pages"]))

@@ -105,6 +105,6 @@ def test_ingest_job_rerun_adds_nothing(spark, scratch):
     assert again.count() == 0 and hw2 == hw
     store = VersionedTable(spark, store_root)
     assert store.read().count() == apps.count() + n
-    quarantine = spark.read.parquet(store.side_path("quarantine", 1))
+    quarantine = spark.read.parquet(store.latest()[1]["quarantine"])
     assert quarantine.where(F.col("reject_reason").isNull()).count() == 0
     assert quarantine.count() == I.validate_submissions(subs).where(F.col("reject_reason").isNotNull()).count()
