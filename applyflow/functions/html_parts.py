@@ -8,10 +8,12 @@ the nesting rules of a forgiving tree builder:
 - an end tag closes back to the nearest open element of that name, and an
   end tag with no such open element is ignored;
 - nothing is closed implicitly (a ``<p>`` inside a ``<p>`` nests);
-- text that is only ASCII white space shrinks to one newline (if it holds
-  one) or one space, except inside ``pre`` and ``textarea``;
-- comments, declarations, and the text of ``script``, ``style`` and
-  ``template`` are kept in the tree but are not element text.
+- text, comments and declarations that are only ASCII white space shrink to
+  one newline (if they hold one) or one space, except inside ``pre`` and
+  ``textarea``;
+- comments, declarations, and the text of ``script``, ``style``,
+  ``template``, ``rt`` and ``rp`` are kept in the tree but are not element
+  text.
 
 From the tree it returns, per page, the parts the rules need; every rule
 that decides a field (title splitting, noise, location choice, criteria
@@ -32,8 +34,8 @@ VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link menuitem meta param source track wbr "
     "basefont bgsound command frame image isindex nextid spacer".split()
 )
-# Elements whose text is not element text.
-HIDDEN_TEXT_TAGS = frozenset({"script", "style", "template"})
+# Elements whose text is not element text (scripts, styles, templates, ruby annotations).
+HIDDEN_TEXT_TAGS = frozenset({"script", "style", "template", "rt", "rp"})
 # Elements that keep white-space-only text as it is.
 PRESERVE_WS_TAGS = frozenset({"pre", "textarea"})
 # Tags the description keeps; every other tag is unwrapped (its children stay).
@@ -86,16 +88,23 @@ class TreeBuilder(HTMLParser):
         self.hidden_depth = 0
         self.preserve_depth = 0
 
+    def _collapse(self, text: str) -> str:
+        if not self.preserve_depth and not text.strip(ASCII_SPACES):
+            return "\n" if "\n" in text else " "
+        return text
+
     def _flush(self) -> None:
         if not self.pending:
             return
-        text = "".join(self.pending)
+        text = self._collapse("".join(self.pending))
         self.pending = []
-        if not self.preserve_depth and not text.strip(ASCII_SPACES):
-            text = "\n" if "\n" in text else " "
         kind = HIDDEN if self.hidden_depth else TEXT
         self.stack[-1].children.append(Leaf(kind, text))
 
+    def _leaf(self, kind: int, text: str) -> None:
+        self._flush()
+        self.stack[-1].children.append(Leaf(kind, self._collapse(text)))
+
     def _open(self, tag: str, attrs: list[tuple[str, str | None]], push: bool) -> None:
         self._flush()
         values = {}
@@ -135,26 +144,20 @@ class TreeBuilder(HTMLParser):
         self.pending.append(data)
 
     def handle_comment(self, data):
-        self._flush()
-        self.stack[-1].children.append(Leaf(COMMENT, data))
+        self._leaf(COMMENT, data)
 
     def handle_decl(self, decl):
-        self._flush()
-        if decl[:8].upper() == "DOCTYPE ":
-            self.stack[-1].children.append(Leaf(DOCTYPE, decl[8:]))
-        else:
-            self.stack[-1].children.append(Leaf(DECLARATION, decl))
+        # Every declaration is kept as a doctype, without a leading "DOCTYPE ".
+        self._leaf(DOCTYPE, decl[8:] if decl.startswith("DOCTYPE ") else decl)
 
     def unknown_decl(self, data):
-        self._flush()
         if data.upper().startswith("CDATA["):
-            self.stack[-1].children.append(Leaf(CDATA, data[6:]))
+            self._leaf(CDATA, data[6:])
         else:
-            self.stack[-1].children.append(Leaf(DECLARATION, data))
+            self._leaf(DECLARATION, data)
 
     def handle_pi(self, data):
-        self._flush()
-        self.stack[-1].children.append(Leaf(INSTRUCTION, data))
+        self._leaf(INSTRUCTION, data)
 
     def close(self):
         super().close()

@@ -215,3 +215,9 @@ def test_generated_layouts(spark):
     for field in ("title", "company", "location", "description", "salary"):
         wrong = out.where(F.col(field) != F.col(f"exp_{field}")).count()
         assert wrong == 0, field
+
+
+def test_multiline_blank_comment_survives_cleaning_once(spark):
+    pages = pages_of(spark, ['<div class="description__text">a<!--\n\n\n-->b<ruby>x<rt>y</rt></ruby></div>'])
+    row = X.extract_postings(pages).first()
+    assert row.description == "a<!--\n-->bxy"
