@@ -5,8 +5,9 @@ input. Requests are first reduced to one row per application id with
 ``max_by``/``count`` aggregates, which Spark computes partially in every task,
 so an application that receives a large share of all requests is reduced to
 one row per task before the shuffle. The reduced rows are then joined to the
-table on ``id``. The result equals applying the requests one at a time in
-``seq`` order: the highest seq wins for status and edits, toggles flip once
+table on ``id``, broadcast when their checked size allows, so the stored
+table streams through without a shuffle. The result equals applying the
+requests one at a time in ``seq`` order: the highest seq wins for status and edits, toggles flip once
 per distinct seq, and a deletion removes the row for good.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from applyflow.functions.joins import checked_broadcast
 from applyflow.operators.extraction import latest_postings
 from applyflow.schema import APPLICATION_COLUMNS, POSTING_FIELDS, POSTING_TO_COLUMN
 
@@ -50,7 +52,7 @@ def _ordered(df: DataFrame) -> DataFrame:
 def apply_status_changes(apps: DataFrame, changes: DataFrame) -> DataFrame:
     """Each row's status becomes that of its highest-seq change, verbatim."""
     latest = changes.groupBy("id").agg(F.max_by(F.struct("status"), F.col("seq")).alias("_c"))
-    joined = apps.join(latest, "id", "left")
+    joined = apps.join(checked_broadcast(latest), "id", "left")
     return _ordered(
         joined.withColumn(
             "status", F.when(F.col("_c").isNotNull(), F.col("_c.status")).otherwise(F.col("status"))
@@ -61,7 +63,7 @@ def apply_status_changes(apps: DataFrame, changes: DataFrame) -> DataFrame:
 def apply_star_toggles(apps: DataFrame, toggles: DataFrame) -> DataFrame:
     """Flip ``starred`` once per distinct toggle seq."""
     counts = toggles.groupBy("id").agg(F.count_distinct("seq").alias("_n"))
-    joined = apps.join(counts, "id", "left")
+    joined = apps.join(checked_broadcast(counts), "id", "left")
     return _ordered(joined.withColumn("starred", flipped_star(F.col("starred"), F.col("_n"))))
 
 
@@ -79,7 +81,7 @@ def apply_edits(apps: DataFrame, edits: DataFrame) -> DataFrame:
     """Title, company, location and notes from each row's highest-seq valid edit."""
     valid = edits.where(valid_edit(F.col("job_title"), F.col("company")))
     latest = valid.groupBy("id").agg(F.max_by(_edit_struct(valid), F.col("seq")).alias("_e"))
-    joined = apps.join(latest, "id", "left")
+    joined = apps.join(checked_broadcast(latest), "id", "left")
     edited = F.col("_e").isNotNull()
     return _ordered(
         joined.withColumns(
@@ -90,7 +92,7 @@ def apply_edits(apps: DataFrame, edits: DataFrame) -> DataFrame:
 
 def delete_applications(apps: DataFrame, deletions: DataFrame) -> DataFrame:
     """Every row whose id is named by no deletion."""
-    return apps.join(deletions.select("id"), "id", "left_anti")
+    return apps.join(checked_broadcast(deletions.select("id").distinct()), "id", "left_anti")
 
 
 def refreshed_fields(apps: DataFrame, ids: DataFrame, pages: DataFrame) -> DataFrame:
@@ -99,11 +101,13 @@ def refreshed_fields(apps: DataFrame, ids: DataFrame, pages: DataFrame) -> DataF
     Only pages of the requested rows' URLs reach the extraction stage. An id
     without a page gets NULL fields, which change nothing.
     """
-    targets = apps.join(ids.select("id").distinct(), "id", "left_semi").select("id", "linkedin_url")
+    wanted = checked_broadcast(ids.select("id").distinct())
+    targets = checked_broadcast(apps.join(wanted, "id", "left_semi").select("id", "linkedin_url"))
     postings = latest_postings(pages, targets.select(F.col("linkedin_url").alias("url")))
-    return targets.join(postings, targets["linkedin_url"] == postings["url"], "left").select(
+    fields = targets.join(postings, targets["linkedin_url"] == postings["url"], "left").select(
         "id", *[F.col(f).alias(f"x_{f}") for f in POSTING_FIELDS]
     )
+    return checked_broadcast(fields)
 
 
 def refresh_postings(apps: DataFrame, requests: DataFrame, pages: DataFrame) -> DataFrame:
@@ -189,9 +193,10 @@ def apply_requests(apps: DataFrame, log: DataFrame, pages: DataFrame) -> DataFra
     that extracted a non-empty value; the six other posting fields take any
     non-empty extracted value. Requests for unknown ids change nothing.
     """
-    # One row per requested id, read below by four joins: checkpointed so the
-    # request log is scanned and reduced once.
-    reduced = reduce_requests(log).checkpoint(eager=True)
+    # One row per requested id, read below by four joins: materialised once so
+    # the request log is scanned and reduced once, and broadcast when small so
+    # the stored table is not shuffled.
+    reduced = checked_broadcast(reduce_requests(log))
     kept = apps.join(reduced.where(F.col("_deleted")).select("id"), "id", "left_anti")
     refresh_ids = reduced.where(F.col("_refresh_seq").isNotNull() & ~F.col("_deleted")).select("id")
     fields = refreshed_fields(kept, refresh_ids, pages)

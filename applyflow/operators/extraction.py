@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from applyflow.functions import html_parts
+from applyflow.functions.joins import checked_broadcast
 from applyflow.functions.text import strip
 from applyflow.schema import POSTING_FIELDS
 
@@ -239,11 +240,12 @@ def extract_postings(
 def latest_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """The fetch with the highest ``page_id`` per URL, optionally only for ``urls``.
 
-    Aggregated with ``max_by``, which keeps one candidate per URL in each task
+    ``urls`` is broadcast when its checked size allows, so the page table is
+    filtered as it is scanned instead of being shuffled. Aggregated with ``max_by``, which keeps one candidate per URL in each task
     before the shuffle, so a URL fetched very often costs one row per task.
     """
     if urls is not None:
-        pages = pages.join(urls.select(F.col("url")).distinct(), "url", "left_semi")
+        pages = pages.join(checked_broadcast(urls.select(F.col("url")).distinct()), "url", "left_semi")
     cols = [c for c in ("page_id", "http_status", "html") if c in pages.columns]
     latest = pages.groupBy("url").agg(F.max_by(F.struct(*cols), F.col("page_id")).alias("_p"))
     return latest.select("url", *[F.col(f"_p.{c}").alias(c) for c in cols])

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from applyflow.functions.dates import parse_iso_date
+from applyflow.functions.joins import checked_broadcast
 from applyflow.functions.ordering import with_position
 from applyflow.functions.text import blank_if_null
 from applyflow.operators.extraction import latest_postings
@@ -57,17 +58,18 @@ def first_new_submissions(subs: DataFrame, apps: DataFrame) -> DataFrame:
     """Valid submissions whose URL is not stored, the lowest seq per URL.
 
     The per-URL aggregate keeps one candidate per URL in each task before the
-    shuffle, so a URL posted in every batch costs one row per task; the
-    anti-join then reads the same URL partitioning.
+    shuffle, so a URL posted in every batch costs one row per task.
     """
     valid = validate_submissions(subs, dedupe=False).where(F.col("reject_reason").isNull())
     payload = ["seq", "date_applied", *TYPED_FIELDS]
     firsts = valid.groupBy("linkedin_url").agg(
         F.min_by(F.struct(*payload), F.col("seq")).alias("_s")
     )
-    firsts = firsts.select("linkedin_url", *[F.col(f"_s.{c}").alias(c) for c in payload])
-    stored = apps.select("linkedin_url")
-    return firsts.join(stored, "linkedin_url", "left_anti")
+    firsts = checked_broadcast(firsts.select("linkedin_url", *[F.col(f"_s.{c}").alias(c) for c in payload]))
+    # Stored URLs among the candidates: the stored table is filtered as it is
+    # scanned (candidates broadcast when small) rather than shuffled.
+    stored = apps.select("linkedin_url").join(firsts.select("linkedin_url"), "linkedin_url", "left_semi")
+    return firsts.join(stored.distinct(), "linkedin_url", "left_anti")
 
 
 def reject_duplicate_submissions(subs: DataFrame, apps: DataFrame) -> DataFrame:
@@ -81,6 +83,7 @@ def find_duplicates(subs: DataFrame, apps: DataFrame) -> DataFrame:
     submitted = subs.where(url.isNotNull() & (url != F.lit(""))).select(url.alias("url")).distinct()
     shown = ["id", "job_title", "company", "status", "date_applied"]
     # Only stored rows whose URL was submitted are aggregated.
+    submitted = checked_broadcast(submitted)
     matching = apps.join(submitted, apps["linkedin_url"] == submitted["url"], "left_semi")
     stored = matching.groupBy(F.col("linkedin_url").alias("url")).agg(
         F.min_by(F.struct(*shown), F.col("id")).alias("_a")

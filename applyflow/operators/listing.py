@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from applyflow.functions.dates import days_since, display_status, stale_level
+from applyflow.functions.joins import checked_broadcast
 from applyflow.functions.ordering import rank_within_groups, with_position
 from applyflow.functions.text import matches_term
 
@@ -162,8 +163,9 @@ def applications_on(apps: DataFrame, day: dt.date) -> DataFrame:
 
 def lookup_by_id(apps: DataFrame, ids: DataFrame) -> DataFrame:
     """For each distinct id: whether it is stored, and its date and URL."""
-    wanted = ids.select("id").distinct()
-    stored = apps.select(F.col("id").alias("_sid"), "date_applied", "linkedin_url")
+    wanted = checked_broadcast(ids.select("id").distinct())
+    # The stored table is filtered to the wanted ids as it is scanned.
+    stored = apps.join(wanted, "id", "left_semi").select(F.col("id").alias("_sid"), "date_applied", "linkedin_url")
     return wanted.join(stored, F.col("id") == F.col("_sid"), "left").select(
         "id", F.col("_sid").isNotNull().alias("found"), "date_applied", "linkedin_url"
     )

@@ -5,6 +5,7 @@ import io
 
 import pytest
 
+from applyflow.operators.changes import apply_all_requests
 from applyflow.operators.extraction import extract_postings
 from applyflow.operators.trends import analytics_report
 from applyflow.plans import runs
@@ -60,3 +61,13 @@ def test_report_scans_the_table_once(spark):
     apps = read_applications(spark, data_dir("sf0.001"))
     plan = plan_of(analytics_report(apps, runs.AS_OF))
     assert plan.count("Scan parquet") == 0
+
+
+def test_change_batches_do_not_shuffle_the_stored_table(spark):
+    root = data_dir("sf0.001")
+    apps = read_applications(spark, root)
+    tables = [read_table(spark, root, n) for n in ("status_changes", "star_toggles", "edits", "refresh_requests", "deletions")]
+    plan = plan_of(apply_all_requests(apps, *tables, read_table(spark, root, "posting_pages")))
+    top = plan[: plan.index("\n(1) ")]
+    assert "SortMergeJoin" not in top and "Exchange" not in top.split("BroadcastExchange")[0]
+    assert top.count("BroadcastHashJoin") == 3
