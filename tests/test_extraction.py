@@ -221,3 +221,14 @@ def test_multiline_blank_comment_survives_cleaning_once(spark):
     pages = pages_of(spark, ['<div class="description__text">a<!--\n\n\n-->b<ruby>x<rt>y</rt></ruby></div>'])
     row = X.extract_postings(pages).first()
     assert row.description == "a<!--\n-->bxy"
+
+
+def test_coverage_counts_filled_fields(spark):
+    pages = spark.read.parquet(f"{data_dir('odd')}/posting_pages.parquet")
+    rows = X.extract_postings(pages).collect()
+    got = {r.field: r for r in X.extraction_coverage(pages).collect()}
+    assert set(got) == {f for f in X.POSTING_FIELDS if f != "description"}
+    for field, r in got.items():
+        filled = sum(1 for p in rows if p[field] != "")
+        assert (r.pages, r.filled) == (len(rows), filled)
+        assert r.share == pytest.approx(filled / len(rows))

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from applyflow.operators import ingest as I
+from applyflow.operators.extraction import latest_postings
 from applyflow.plans import jobs
 from applyflow.plans.store import VersionedTable
 from applyflow.schema import APPLICATION_COLUMNS, POSTING_PAGES_SCHEMA, SUBMISSIONS_SCHEMA
@@ -108,3 +109,46 @@ def test_ingest_job_rerun_adds_nothing(spark, scratch):
     quarantine = spark.read.parquet(store.latest()[1]["quarantine"])
     assert quarantine.where(F.col("reject_reason").isNull()).count() == 0
     assert quarantine.count() == I.validate_submissions(subs).where(F.col("reject_reason").isNotNull()).count()
+
+
+def test_ingest_matches_a_plain_python_version(spark):
+    root = data_dir("odd")
+    apps = read_table(spark, root, "applications")
+    subs = read_table(spark, root, "submissions")
+    pages = read_table(spark, root, "posting_pages")
+    stored_urls = {r.linkedin_url for r in apps.select("linkedin_url").collect()}
+    latest = {r.url: r.asDict() for r in latest_postings(pages).collect()}
+    firsts = {}
+    for r in sorted({r.seq: r for r in subs.collect()}.values(), key=lambda r: r.seq):
+        url, text = r.linkedin_url, r.date_applied
+        if not url:
+            continue
+        try:
+            day = dt.date.fromisoformat(text) if text and len(text) == 10 and text[4] == "-" and text[7] == "-" else None
+        except ValueError:
+            day = None
+        if day is None or url in stored_urls or url in firsts:
+            continue
+        firsts[url] = (r, day)
+    expected = {}
+    for url, (r, day) in firsts.items():
+        page = latest.get(url, {})
+        expected[url] = dict(
+            job_title=r.job_title or page.get("title") or "",
+            company=r.company or page.get("company") or "",
+            location=r.location or page.get("location") or "",
+            description=page.get("description") or "",
+            date_applied=day,
+            notes=r.notes or "",
+            salary=page.get("salary") or "",
+            status="Applied",
+            starred=0,
+            seq=r.seq,
+        )
+    got = I.ingest_rows(apps, subs, pages, 10**9, NOW).collect()
+    assert {r.linkedin_url for r in got} == set(expected)
+    for r in got:
+        e = expected[r.linkedin_url]
+        assert {k: r[k] for k in e} == e
+    by_seq = sorted(got, key=lambda r: r.seq)
+    assert [r.id for r in by_seq] == list(range(10**9 + 1, 10**9 + 1 + len(got)))
