@@ -20,7 +20,8 @@ from applyflow.schema import KNOWN_STATUSES, RESPONSE_STATUSES
 CRITERIA_COLUMNS = ("seniority_level", "employment_type", "job_function", "industries")
 
 
-def _filled(col: Column) -> Column:
+def filled(col: Column) -> Column:
+    """True when the text is neither NULL nor ''."""
     return col.isNotNull() & (col != F.lit(""))
 
 
@@ -47,7 +48,7 @@ def top_counts(counts: DataFrame, k: int) -> DataFrame:
 
 def counts_by(apps: DataFrame, col: str, drop_blank: bool = False) -> DataFrame:
     """Rows per exact value of ``col`` as ``(label, cnt)``."""
-    rows = apps.where(_filled(F.col(col))) if drop_blank else apps
+    rows = apps.where(filled(F.col(col))) if drop_blank else apps
     return rows.groupBy(F.col(col).alias("label")).agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -173,7 +174,7 @@ def criteria_breakdown(apps: DataFrame) -> DataFrame:
     """Rows per non-blank value of each job-criteria column, ranked within the column."""
     long = apps.select(*CRITERIA_COLUMNS).unpivot([], list(CRITERIA_COLUMNS), "field", "value")
     counts = (
-        long.where(_filled(F.col("value")))
+        long.where(filled(F.col("value")))
         .groupBy("field", "value")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )

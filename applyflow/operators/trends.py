@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from applyflow.functions.dates import month_label, week_label
 from applyflow.functions.ordering import with_position
 from applyflow.operators.reports import (
-    _filled,
+    filled,
     activity_figures,
     count_order,
 )
@@ -241,8 +241,8 @@ def analytics_report(apps: DataFrame, as_of: dt.date, weeks: int = 12, months: i
     keyed = apps.select(
         "status",
         "company",
-        F.when(_filled(F.col("location")), F.col("location")).alias("location"),
-        F.when(_filled(F.col("seniority_level")), F.col("seniority_level")).alias("seniority"),
+        F.when(filled(F.col("location")), F.col("location")).alias("location"),
+        F.when(filled(F.col("seniority_level")), F.col("seniority_level")).alias("seniority"),
         F.when((d >= F.lit(week_start)) & (d <= F.lit(as_of)), _week_pos(as_of, weeks)).alias(
             "week"
         ),
