@@ -73,6 +73,13 @@ def load_applications(spark: SparkSession, root: str) -> DataFrame:
     return good
 
 
+def wall_clock(moment: dt.datetime | None):
+    """A TIMESTAMP_NTZ literal holding ``moment``'s wall-clock time, whatever the session time zone."""
+    if moment is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def apply_defaults(
     rows: DataFrame, now: dt.datetime | None = None, keep: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -87,7 +94,7 @@ def apply_defaults(
         if f.name in present:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         elif f.name == "created_at":
-            cols.append(F.lit(now).cast(f.dataType).alias(f.name))
+            cols.append(wall_clock(now).alias(f.name))
         elif f.name in COLUMN_DEFAULTS:
             cols.append(F.lit(COLUMN_DEFAULTS[f.name]).cast(f.dataType).alias(f.name))
         else:
