@@ -17,12 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _partition_count(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def with_position(
     df: DataFrame,
     order: Sequence[Column],
@@ -39,9 +33,11 @@ def with_position(
     range shuffle could sample different bounds. The checkpoint also keeps
     positions stable when executors are lost.
     """
-    n = _partition_count(df, num_partitions)
+    # Without a fixed count, adaptive execution may merge neighbouring ranges
+    # into fewer partitions; order is kept and the checkpoint fixes the result.
+    shuffled = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     ranged = (
-        df.repartitionByRange(n, *order)
+        shuffled
         .sortWithinPartitions(*order)
         .withColumn("__wp_part", F.spark_partition_id())
         .withColumn("__wp_mid", F.monotonically_increasing_id())
