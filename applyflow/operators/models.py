@@ -51,8 +51,8 @@ def feature_frame(apps: DataFrame, target: str) -> DataFrame:
     """Tokens and numbers describing each row, never the column to predict.
 
     Seniority is read from title words, employment type and pay; the
-    response model from the starred flag, whether pay was posted, contract
-    type, job function and how late the row was entered.
+    response model from the starred flag, whether pay was posted, employment
+    type and how late the row was entered.
     """
     if target == "seniority_level":
         tokens = [_words(F.col("job_title"), "t:"), _tag(F.col("employment_type"), "e:")]
