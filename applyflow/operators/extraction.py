@@ -251,6 +251,15 @@ def latest_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     return latest.select("url", *[F.col(f"_p.{c}").alias(c) for c in cols])
 
 
+def attach_pages(rows: DataFrame, pages: DataFrame, url_col: str = "linkedin_url") -> DataFrame:
+    """``rows`` with the latest fetch of their URL: ``page_id``, ``http_status`` and ``html``.
+
+    A URL never fetched gets NULLs, which extraction treats as a failed fetch.
+    """
+    latest = latest_pages(pages, rows.select(F.col(url_col).alias("url")))
+    return rows.join(latest, rows[url_col] == latest["url"], "left").drop("url")
+
+
 def latest_postings(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """The nine posting fields of each URL's latest fetch."""
     return extract_postings(latest_pages(pages, urls), keep=("url", "page_id"), spread=False)

@@ -161,13 +161,15 @@ def applications_on(apps: DataFrame, day: dt.date) -> DataFrame:
     )
 
 
-def lookup_by_id(apps: DataFrame, ids: DataFrame) -> DataFrame:
-    """For each distinct id: whether it is stored, and its date and URL."""
+def lookup_by_id(
+    apps: DataFrame, ids: DataFrame, columns: tuple[str, ...] = ("date_applied", "linkedin_url")
+) -> DataFrame:
+    """For each distinct id: whether it is stored, and the chosen columns of its row (NULL if not)."""
     wanted = checked_broadcast(ids.select("id").distinct())
     # The stored table is filtered to the wanted ids as it is scanned.
-    stored = apps.join(wanted, "id", "left_semi").select(F.col("id").alias("_sid"), "date_applied", "linkedin_url")
+    stored = apps.join(wanted, "id", "left_semi").select(F.col("id").alias("_sid"), *columns)
     return wanted.join(stored, F.col("id") == F.col("_sid"), "left").select(
-        "id", F.col("_sid").isNotNull().alias("found"), "date_applied", "linkedin_url"
+        "id", F.col("_sid").isNotNull().alias("found"), *columns
     )
 
 

@@ -232,3 +232,13 @@ def test_coverage_counts_filled_fields(spark):
         filled = sum(1 for p in rows if p[field] != "")
         assert (r.pages, r.filled) == (len(rows), filled)
         assert r.share == pytest.approx(filled / len(rows))
+
+
+def test_attach_pages_takes_the_latest_fetch(spark):
+    pages = spark.createDataFrame(
+        [(1, "u1", None, 200, "<title>Old - A | x</title>"), (2, "u1", None, 404, None), (3, "u2", None, 200, "<p>x</p>")],
+        POSTING_PAGES_SCHEMA,
+    )
+    rows = spark.createDataFrame([(10, "u1"), (11, "u3")], "id BIGINT, linkedin_url STRING")
+    got = {r.id: (r.page_id, r.http_status) for r in X.attach_pages(rows, pages).collect()}
+    assert got == {10: (2, 404), 11: (None, None)}
