@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from applyflow.functions.joins import checked_broadcast
 from applyflow.schema import (
     APPLICATION_COLUMNS,
     APPLICATIONS_SCHEMA,
@@ -53,15 +54,22 @@ def split_violations(apps: DataFrame) -> tuple[DataFrame, DataFrame]:
     missing = F.concat_ws(
         ",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_COLUMNS]
     )
-    per_id = Window.partitionBy("id")
-    checked = apps.withColumn("_missing", missing).withColumn(
-        "_id_rows", F.count(F.lit(1)).over(per_id)
+    # Repeated ids are found on the id column alone (a partial aggregate),
+    # then joined back; the wide rows are never shuffled.
+    repeated = (
+        apps.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("id", F.lit(True).alias("_repeated"))
     )
+    checked = apps.join(checked_broadcast(repeated), "id", "left").withColumn("_missing", missing)
     reason = (
         F.when(F.col("_missing") != "", F.concat(F.lit("null:"), F.col("_missing")))
-        .when(F.col("_id_rows") > 1, F.lit("repeated_id"))
+        .when(F.col("_repeated"), F.lit("repeated_id"))
     )
-    checked = checked.withColumn("violation", reason).drop("_missing", "_id_rows")
+    checked = checked.withColumn("violation", reason).drop("_missing", "_repeated")
+    checked = checked.select(*apps.columns, "violation")
     good = checked.where(F.col("violation").isNull()).drop("violation")
     bad = checked.where(F.col("violation").isNotNull())
     return good, bad
