@@ -194,3 +194,18 @@ def stale_by_company(apps: DataFrame, as_of: dt.date) -> DataFrame:
         F.count_if(F.col("level") == "warning").alias("warning"),
         F.count_if(F.col("level") == "critical").alias("critical"),
     )
+
+
+def cohort_response_rates(apps: DataFrame) -> DataFrame:
+    """Per calendar month of applying: rows, answers, rejections and the response rate.
+
+    A cohort view of the response rate, to see whether recent applications
+    fare better or worse; ``month`` is the first day of the month.
+    """
+    status = F.col("status")
+    agg = apps.groupBy(F.trunc("date_applied", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(status.isin(*RESPONSE_STATUSES)).alias("responded"),
+        F.count_if(status == F.lit("Rejected")).alias("rejected"),
+    )
+    return agg.withColumn("response_rate", percent_rounded(F.col("responded"), F.col("total")))

@@ -311,6 +311,19 @@ FROM (
 ) t
 """
 
+COHORT_RESPONSE_RATES_SQL = """
+SELECT month, total, responded, rejected,
+       CAST(CASE WHEN total = 0 THEN 0
+            ELSE round_even(CAST(responded AS DOUBLE) / CAST(total AS DOUBLE) * CAST(100 AS DOUBLE), 0)
+            END AS INTEGER) AS response_rate
+FROM (
+  SELECT CAST(date_trunc('month', date_applied) AS DATE) AS month, count(*) AS total,
+         count(*) FILTER (WHERE status IN ('Interviewing', 'Offer')) AS responded,
+         count(*) FILTER (WHERE status = 'Rejected') AS rejected
+  FROM applications GROUP BY 1
+) t
+"""
+
 CRITERIA_BREAKDOWN_SQL = """
 WITH long AS (
   SELECT 'seniority_level' AS field, seniority_level AS value FROM applications

@@ -98,6 +98,10 @@ def run_company_funnel(spark: SparkSession, root: str) -> DataFrame:
     return reports.company_funnel(_apps(spark, root))
 
 
+def run_cohort_response_rates(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cohort_response_rates(_apps(spark, root))
+
+
 def run_criteria_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return reports.criteria_breakdown(_apps(spark, root))
 
