@@ -151,3 +151,9 @@ def test_stores_adopt_an_existing_table(spark, odd, scratch):
     assert store.commits()[0][1]["path"] == path and store.commits()[0][1]["adopted"]
     assert as_dict(store.read(0)) == as_dict(odd["applications"])
     assert out == as_dict(C.apply_requests(odd["applications"], log, odd["posting_pages"]))
+
+
+def test_refresh_is_idempotent(odd):
+    once = C.refresh_postings(odd["applications"], odd["refresh_requests"], odd["posting_pages"])
+    twice = C.refresh_postings(once, odd["refresh_requests"], odd["posting_pages"])
+    assert as_dict(twice) == as_dict(once)
