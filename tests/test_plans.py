@@ -71,3 +71,29 @@ def test_change_batches_do_not_shuffle_the_stored_table(spark):
     top = plan[: plan.index("\n(1) ")]
     assert "SortMergeJoin" not in top and "Exchange" not in top.split("BroadcastExchange")[0]
     assert top.count("BroadcastHashJoin") == 3
+
+
+def test_parsing_stage_runs_where_the_package_is_not_installed(tmp_path):
+    """Executors need not import this package: the parsing stage ships by value."""
+    import os
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = tmp_path / "check.py"
+    script.write_text(
+        "import sys\n"
+        f"sys.path.insert(0, {repo!r})\n"
+        "from pyspark.sql import SparkSession\n"
+        "spark = SparkSession.builder.master('local[2]').getOrCreate()\n"
+        "from applyflow.sources.tables import read_table\n"
+        "from applyflow.operators.extraction import extract_postings\n"
+        f"pages = read_table(spark, {data_dir('sf0.001')!r}, 'posting_pages')\n"
+        "print('titles', extract_postings(pages).where(\"title <> ''\").count())\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run(
+        [sys.executable, str(script)], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=600
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "titles " in done.stdout and int(done.stdout.split("titles ")[1].split()[0]) > 0
