@@ -110,7 +110,8 @@ def group_by_date(apps: DataFrame, sort: str = "date", keep: tuple[str, ...] = (
     Groups are numbered by the flat position of their first row, rows keep
     their flat order inside a group, and each row carries its group's size.
     """
-    flat = with_position(apps.select("id", "date_applied", *keep, *_key_columns(sort)), sort_keys(sort))
+    needed = list(dict.fromkeys(["id", "date_applied", *keep, *_key_columns(sort)]))
+    flat = with_position(apps.select(*needed), sort_keys(sort))
     ranked = rank_within_groups(flat, ["date_applied"], first_col="group_first_pos")
     groups = ranked.select("date_applied", "group_first_pos").distinct()
     numbered = with_position(groups, [F.col("group_first_pos").asc()], pos_col="group_pos").select(
