@@ -273,9 +273,12 @@ def analytics_report(apps: DataFrame, as_of: dt.date, weeks: int = 12, months: i
         return agg.where(F.col("gid") == F.lit(full ^ bit))
 
     def counted(name: str) -> DataFrame:
-        return level(name).where(F.col(name).isNotNull()).select(
-            F.col(name).alias("label"), "cnt"
-        )
+        rows = level(name)
+        # Blank locations and seniority levels were turned into NULL above and
+        # are left out; a NULL status or company is a label of its own.
+        if name in ("location", "seniority"):
+            rows = rows.where(F.col(name).isNotNull())
+        return rows.select(F.col(name).alias("label"), "cnt")
 
     def as_section(name: str, rows: DataFrame) -> DataFrame:
         return rows.select(

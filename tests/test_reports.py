@@ -166,3 +166,15 @@ def test_staleness(apps):
 def test_display_fields(apps):
     shown = {r.id: r.display_status for r in L.display_fields(apps).collect()}
     assert shown[8] == "Withdrawn" and shown[2] == "Interviewing"
+
+
+def test_report_sections_equal_their_own_queries_with_null_labels(spark, apps):
+    # A NULL status and a NULL company are labels in their own queries, so they are in the report too.
+    extra = apps.limit(1).withColumn("id", F.lit(99).cast("long")).withColumn("status", F.lit(None).cast("string"))
+    extra = extra.withColumn("company", F.lit(None).cast("string"))
+    table = apps.unionByName(extra)
+    report = T.analytics_report(table, AS_OF)
+    for section, own in (("status", R.status_counts(table)), ("companies", R.top_companies(table))):
+        got = sorted((r.pos, r.label, r.value) for r in report.where(F.col("section") == section).collect())
+        want = sorted((r.pos, r.label, float(r.cnt)) for r in own.collect())
+        assert got == want
