@@ -361,7 +361,7 @@ def run_export_applications_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the CSV export under the shared folder; returns the rows as written."""
     rows = export.export_rows(_apps(spark, root))
     folder = new_state_folder(spark, "export")
-    export.write_csv(rows, f"{folder}/csv")
+    export.write_csv(rows, f"{folder}/csv", in_order=True)
     return rows
 
 

@@ -59,10 +59,16 @@ def export_rows(apps: DataFrame) -> DataFrame:
     return ordered.select("pos", *values)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``export_rows`` output as ordered CSV part files under display headers."""
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ordered = rows.repartitionByRange(n, "pos").sortWithinPartitions("pos")
+def write_csv(rows: DataFrame, path: str, in_order: bool = False) -> None:
+    """Write rows with ``pos`` as ordered CSV part files under display headers.
+
+    ``export_rows`` output is already range-partitioned by position (each
+    partition holds a contiguous, ascending block), so with ``in_order`` it
+    is written as it is, without a second shuffle; other rows are first
+    range-partitioned by ``pos``.
+    """
+    ordered = rows if in_order else rows.repartitionByRange("pos")
+    ordered = ordered.sortWithinPartitions("pos")
     ordered.select(*[F.col(c).alias(h) for h, c in CSV_COLUMNS]).write.mode("errorifexists").options(
         **CSV_OPTIONS
     ).csv(path)
@@ -71,7 +77,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def export_csv(apps: DataFrame, path: str) -> DataFrame:
     """Export every stored row to ``path`` and return the rows written."""
     rows = export_rows(apps)
-    write_csv(rows, path)
+    write_csv(rows, path, in_order=True)
     return rows
 
 

@@ -87,3 +87,16 @@ def test_append_gives_new_ids_and_defaults(spark):
     assert out.count() == apps.count() + 1
     assert (new.id, new.status, new.starred, new.notes, new.location) == (10**9 + 3, "Applied", 0, "", "")
     assert new.created_at == dt.datetime(2025, 1, 1)
+
+
+def test_csv_in_any_partitioning_is_written_in_order(spark, scratch):
+    apps = read_table(spark, data_dir("odd"), "applications")
+    rows = export.export_rows(apps)
+    shuffled = rows.repartition(5)
+    path = f"{scratch}/shuffled"
+    export.write_csv(shuffled, path)
+    parts = sorted(p for p in os.listdir(path) if p.startswith("part-"))
+    back = []
+    for part in parts:
+        back.extend(tuple(r) for r in export.read_csv(spark, f"{path}/{part}").collect())
+    assert back == [tuple(r)[1:] for r in rows.orderBy("pos").collect()]
