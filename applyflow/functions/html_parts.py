@@ -236,25 +236,26 @@ def _serialize_leaf(leaf: Leaf) -> str:
 
 
 def sanitized_html(node: Element) -> str:
-    """``node`` and its content with attributes dropped and tags outside KEEP_TAGS unwrapped."""
-    out: list[str] = []
+    """``node`` and its content with attributes dropped and tags outside KEEP_TAGS unwrapped.
 
-    def walk(item) -> None:
-        if isinstance(item, Leaf):
+    Iterative, so deeply nested pages do not exhaust the call stack.
+    """
+    out: list[str] = []
+    todo: list = [node]
+    while todo:
+        item = todo.pop()
+        if isinstance(item, str):
+            out.append(item)
+        elif isinstance(item, Leaf):
             out.append(_serialize_leaf(item))
-            return
-        keep = item.name in KEEP_TAGS
-        if keep and item.name in VOID_TAGS and not item.children:
+        elif item.name in KEEP_TAGS and item.name in VOID_TAGS and not item.children:
             out.append("<" + item.name + "/>")
-            return
-        if keep:
-            out.append("<" + item.name + ">")
-        for child in item.children:
-            walk(child)
-        if keep:
-            out.append("</" + item.name + ">")
-
-    walk(node)
+        else:
+            keep = item.name in KEEP_TAGS
+            if keep:
+                out.append("<" + item.name + ">")
+                todo.append("</" + item.name + ">")
+            todo.extend(reversed(item.children))
     return "".join(out)
 
 

@@ -242,3 +242,10 @@ def test_attach_pages_takes_the_latest_fetch(spark):
     rows = spark.createDataFrame([(10, "u1"), (11, "u3")], "id BIGINT, linkedin_url STRING")
     got = {r.id: (r.page_id, r.http_status) for r in X.attach_pages(rows, pages).collect()}
     assert got == {10: (2, 404), 11: (None, None)}
+
+
+def test_deeply_nested_page_still_parses(spark):
+    deep = "<div>" * 5000 + "<p>deep $1 - $2</p>" + "</div>" * 5000
+    pages = pages_of(spark, [f'<title>T - C | x</title><div class="description__text">{deep}</div>'])
+    row = X.extract_postings(pages).first()
+    assert (row.title, row.description, row.salary) == ("T", "<p>deep $1 - $2</p>", "$1 - $2")
