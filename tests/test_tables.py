@@ -5,6 +5,8 @@ import os
 
 from pyspark.sql import functions as F
 
+from applyflow.plans import jobs
+from applyflow.plans.store import VersionedTable
 from applyflow.schema import APPLICATION_COLUMNS, APPLICATIONS_SCHEMA
 from applyflow.sources import export
 from applyflow.sources.tables import (
@@ -100,3 +102,17 @@ def test_csv_in_any_partitioning_is_written_in_order(spark, scratch):
     for part in parts:
         back.extend(tuple(r) for r in export.read_csv(spark, f"{path}/{part}").collect())
     assert back == [tuple(r)[1:] for r in rows.orderBy("pos").collect()]
+
+
+def test_load_job_quarantines_rule_breakers(spark, scratch):
+    good_row = {c: None for c in APPLICATIONS_SCHEMA.fieldNames()}
+    good_row.update(id=1, linkedin_url="u1", job_title="t", company="c", date_applied=dt.date(2024, 1, 1), status="Applied")
+    missing_title = dict(good_row, id=2, job_title=None)
+    twin_a = dict(good_row, id=3)
+    twin_b = dict(good_row, id=3, linkedin_url="u3b")
+    df = spark.createDataFrame([good_row, missing_title, twin_a, twin_b], APPLICATIONS_SCHEMA)
+    loaded = jobs.load_with_quarantine(spark, f"{scratch}/load", df)
+    assert [r.id for r in loaded.collect()] == [1]
+    meta = VersionedTable(spark, f"{scratch}/load").latest()[1]
+    held = spark.read.parquet(meta["quarantine"])
+    assert sorted((r.id, r.violation) for r in held.collect()) == [(2, "null:job_title"), (3, "repeated_id"), (3, "repeated_id")]
