@@ -28,7 +28,7 @@ NOT_RESPONDED = ("Rejected", "Withdrawn")
 HASH_FEATURES = 1 << 12
 # L2 strength of each model.
 SENIORITY_REG = 0.05
-RESPONSE_REG = 0.1
+RESPONSE_REG = 0.01
 AMOUNT_PATTERN = r"(?U)\$[\d,]+(?:\.\d+)?"
 
 
@@ -50,16 +50,14 @@ def _amount(i: int) -> Column:
 def feature_frame(apps: DataFrame, target: str) -> DataFrame:
     """Tokens and numbers describing each row, never the column to predict.
 
-    Seniority is read from title words, employment type and pay; the
-    response model from the starred flag, whether pay was posted, employment
-    type and how late the row was entered.
+    Seniority is read from title words, employment type and pay. The answer
+    from an employer is read from three flags that carry most of its signal:
+    whether the row is starred, whether pay was posted, and whether the job
+    is a contract; a small model keeps small tables from overfitting.
     """
-    if target == "seniority_level":
-        tokens = [_words(F.col("job_title"), "t:"), _tag(F.col("employment_type"), "e:")]
-    else:
-        tokens = [_tag(F.col("employment_type"), "e:")]
     lag = F.coalesce(F.datediff(F.to_date("created_at"), F.col("date_applied")), F.lit(0))
     salary = F.coalesce(F.col("salary"), F.lit(""))
+    tokens = [_words(F.col("job_title"), "t:"), _tag(F.col("employment_type"), "e:")]
     return apps.select(
         "*",
         F.concat(*tokens).alias("_tokens"),
@@ -67,37 +65,39 @@ def feature_frame(apps: DataFrame, target: str) -> DataFrame:
         _amount(1).alias("_high"),
         (salary != F.lit("")).cast("double").alias("_has_salary"),
         F.coalesce(F.col("starred"), F.lit(0)).cast("double").alias("_starred"),
+        F.coalesce((F.col("employment_type") == F.lit("Contract")).cast("double"), F.lit(0.0)).alias("_contract"),
         F.log1p(F.greatest(lag, F.lit(0))).cast("double").alias("_lag"),
     )
 
 
-NUMERIC_FEATURES = ("_low", "_high", "_has_salary", "_starred", "_lag")
+SENIORITY_FEATURES = ("_hashed", "_low", "_high", "_has_salary", "_starred", "_lag")
+RESPONSE_FEATURES = ("_starred", "_has_salary", "_contract")
 
 
-def _stages(label_col: str, label_values: tuple[str, ...] | None, reg: float) -> list:
-    hashed = HashingTF(inputCol="_tokens", outputCol="_hashed", numFeatures=HASH_FEATURES)
-    assembled = VectorAssembler(inputCols=["_hashed", *NUMERIC_FEATURES], outputCol="_features")
-    model = LogisticRegression(
-        featuresCol="_features", labelCol="_label", maxIter=100, regParam=reg, elasticNetParam=0.0
-    )
-    stages = [hashed, assembled]
+def _stages(label_values: tuple[str, ...] | None, features: tuple[str, ...], reg: float) -> list:
+    stages = []
     if label_values is not None:
-        stages.insert(
-            0,
+        stages.append(
             StringIndexer(
-                inputCol=label_col,
+                inputCol="seniority_level",
                 outputCol="_label",
                 stringOrderType="alphabetAsc",
                 handleInvalid="keep",
-            ),
+            )
         )
-    return [*stages, model]
+    if "_hashed" in features:
+        stages.append(HashingTF(inputCol="_tokens", outputCol="_hashed", numFeatures=HASH_FEATURES))
+    stages.append(VectorAssembler(inputCols=list(features), outputCol="_features"))
+    stages.append(
+        LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=100, regParam=reg, elasticNetParam=0.0)
+    )
+    return stages
 
 
 def fit_seniority(labelled: DataFrame) -> PipelineModel:
     """Fit the seniority model on rows whose level is one of the seven known ones."""
     rows = feature_frame(labelled, "seniority_level").where(F.col("seniority_level").isin(*SENIORITY_LEVELS))
-    return Pipeline(stages=_stages("seniority_level", SENIORITY_LEVELS, SENIORITY_REG)).fit(rows)
+    return Pipeline(stages=_stages(SENIORITY_LEVELS, SENIORITY_FEATURES, SENIORITY_REG)).fit(rows)
 
 
 def score_seniority(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def fit_response(labelled: DataFrame) -> PipelineModel:
     """Fit the response model on rows with a decided outcome."""
     rows = feature_frame(labelled, "status").withColumn("_label", response_label(F.col("status")))
     rows = rows.where(F.col("_label").isNotNull())
-    return Pipeline(stages=_stages("_label", None, RESPONSE_REG)).fit(rows)
+    return Pipeline(stages=_stages(None, RESPONSE_FEATURES, RESPONSE_REG)).fit(rows)
 
 
 def score_response(model: PipelineModel, rows: DataFrame) -> DataFrame:

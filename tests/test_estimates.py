@@ -53,25 +53,25 @@ def test_quantiles_within_rank_error(apps):
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
 
 
-@pytest.fixture(scope="module")
-def large(spark):
-    return read_applications(spark, data_dir("sf0.1")).cache()
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
+def labelled(spark, request):
+    return read_applications(spark, data_dir(request.param)).cache()
 
 
-def test_seniority_beats_majority_on_held_out_rows(large):
+def test_seniority_beats_majority_on_held_out_rows(labelled):
     held = F.col("id") % 10 == 0
-    model = M.fit_seniority(large.where(~held))
-    test = large.where(held & F.col("seniority_level").isin(*M.SENIORITY_LEVELS))
+    model = M.fit_seniority(labelled.where(~held))
+    test = labelled.where(held & F.col("seniority_level").isin(*M.SENIORITY_LEVELS))
     scored = M.score_seniority(model, test).join(test.select("id", "seniority_level"), "id")
     accuracy = scored.agg(F.avg((F.col("predicted") == F.col("seniority_level")).cast("double"))).first()[0]
     majority = test.groupBy("seniority_level").count().agg(F.max("count")).first()[0] / test.count()
     assert accuracy >= majority + 0.05
 
 
-def test_response_auc_on_held_out_rows(large):
+def test_response_auc_on_held_out_rows(labelled):
     held = F.col("id") % 10 == 0
-    model = M.fit_response(large.where(~held))
-    test = large.where(held).withColumn("_y", M.response_label(F.col("status"))).where(F.col("_y").isNotNull())
+    model = M.fit_response(labelled.where(~held))
+    test = labelled.where(held).withColumn("_y", M.response_label(F.col("status"))).where(F.col("_y").isNotNull())
     scored = M.score_response(model, test).join(test.select("id", "_y"), "id")
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_response", labelCol="_y").evaluate(scored)
     assert auc >= 0.6
