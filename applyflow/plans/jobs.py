@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from applyflow.functions.ordering import with_position
 from applyflow.operators.changes import apply_requests
 from applyflow.operators.ingest import ingest_rows, validate_submissions
-from applyflow.plans.store import VersionedTable, bootstrap, max_or
+from applyflow.plans.store import APPLICATIONS_LAYOUT, VersionedTable, bootstrap, max_or
 from applyflow.schema import APPLICATION_COLUMNS
 from applyflow.sources.tables import split_violations
 
@@ -25,10 +25,16 @@ def _frame(spark: SparkSession, table: DataFrame | str) -> DataFrame:
     return spark.read.parquet(table) if isinstance(table, str) else table
 
 
-def write_version(spark: SparkSession, root: str, table: DataFrame, meta: dict | None = None) -> DataFrame:
+def write_version(
+    spark: SparkSession,
+    root: str,
+    table: DataFrame,
+    meta: dict | None = None,
+    sort_within: tuple[str, ...] = (),
+) -> DataFrame:
     """Write ``table`` as the next committed version under ``root`` and read it back."""
     store = VersionedTable(spark, root)
-    version = store.commit(table, meta or {})
+    version = store.commit(table, meta or {}, sort_within=sort_within)
     return store.read(version)
 
 
@@ -40,7 +46,7 @@ def load_with_quarantine(spark: SparkSession, root: str, apps: DataFrame) -> Dat
     version = 0 if last is None else last[0] + 1
     quarantine = store.side_path("quarantine", version)
     bad.write.parquet(quarantine)
-    store.commit(good, {"source": "load", "quarantine": quarantine}, version=version)
+    store.commit(good, {"source": "load", "quarantine": quarantine}, version=version, sort_within=APPLICATIONS_LAYOUT)
     return store.read(version)
 
 
@@ -84,6 +90,7 @@ def ingest_job(
         current.unionByName(added.select(*APPLICATION_COLUMNS)),
         {"high_water": new_hw, "last_seq": batch_top, "quarantine": quarantine, "added": added_path},
         version=next_version,
+        sort_within=APPLICATIONS_LAYOUT,
     )
     return added.select(*APPLICATION_COLUMNS), new_hw
 
@@ -104,7 +111,12 @@ def apply_requests_job(
     top = max_or(pending, "seq", -1)
     if top < 0:
         return current
-    nxt = store.commit(apply_requests(current, pending, pages), {"applied_seq": top}, version=version + 1)
+    nxt = store.commit(
+        apply_requests(current, pending, pages),
+        {"applied_seq": top},
+        version=version + 1,
+        sort_within=APPLICATIONS_LAYOUT,
+    )
     return store.read(nxt)
 
 
@@ -149,5 +161,7 @@ def replay_job(
         part = logged.where(F.col("batch") == F.lit(batch))
         top = max_or(part, "seq", -1)
         nxt = apply_requests(store.read(version), part, pages)
-        version = store.commit(nxt, {"batch": batch, "last_seq": top}, version=version + 1)
+        version = store.commit(
+            nxt, {"batch": batch, "last_seq": top}, version=version + 1, sort_within=APPLICATIONS_LAYOUT
+        )
     return store.read(version)

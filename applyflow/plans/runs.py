@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from applyflow.operators import approx, changes, extraction, ingest, listing, models, quality, reports, trends
 from applyflow.plans import jobs
-from applyflow.plans.store import max_or, new_state_folder
+from applyflow.plans.store import APPLICATIONS_LAYOUT, max_or, new_state_folder
 from applyflow.schema import TABLE_SCHEMAS
 from applyflow.streaming import jobs as streams
 from applyflow.sources import export
@@ -303,7 +303,7 @@ def run_ingest_submissions(spark: SparkSession, root: str, now: dt.datetime = NO
 
 
 def _changed(spark: SparkSession, job: str, table: DataFrame) -> DataFrame:
-    return jobs.write_version(spark, new_state_folder(spark, job), table)
+    return jobs.write_version(spark, new_state_folder(spark, job), table, sort_within=APPLICATIONS_LAYOUT)
 
 
 def run_apply_status_changes(spark: SparkSession, root: str) -> DataFrame:

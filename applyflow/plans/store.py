@@ -113,12 +113,19 @@ class VersionedTable:
         meta: dict,
         version: int | None = None,
         partition_by: tuple[str, ...] = (),
+        sort_within: tuple[str, ...] = (),
     ) -> int:
-        """Write ``df`` as the next version, then its commit record; returns the version."""
+        """Write ``df`` as the next version, then its commit record; returns the version.
+
+        ``sort_within`` sorts each written file (no shuffle), so Parquet
+        row-group statistics on those columns let later filters skip data.
+        """
         if version is None:
             last = self.latest()
             version = 0 if last is None else last[0] + 1
         path = self.version_path(version)
+        if sort_within:
+            df = df.sortWithinPartitions(*sort_within)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -126,6 +133,11 @@ class VersionedTable:
         return self._record(version, {**meta, PATH_KEY: path})
 
 
+# Layout of stored-table versions: files sorted by application date, so the
+# date-range reports skip row groups outside their range.
+APPLICATIONS_LAYOUT = ("date_applied", "id")
+
+
 def bootstrap(store: VersionedTable, initial: DataFrame | str, meta: dict) -> tuple[int, dict]:
     """Make ``initial`` version 0 when the store is empty; return the latest commit.
 
