@@ -1,5 +1,6 @@
 """Reports, trends and listing orders on a small hand-made table."""
 
+import calendar
 import datetime as dt
 
 import pytest
@@ -178,3 +179,17 @@ def test_report_sections_equal_their_own_queries_with_null_labels(spark, apps):
         got = sorted((r.pos, r.label, r.value) for r in report.where(F.col("section") == section).collect())
         want = sorted((r.pos, r.label, float(r.cnt)) for r in own.collect())
         assert got == want
+
+
+@pytest.mark.parametrize("year, month", [(2021, 2), (2024, 2), (2023, 1), (2023, 12), (2022, 5), (2025, 6)])
+def test_calendar_shape_matches_python_calendar(apps, year, month):
+    cells = T.calendar_grid(apps, AS_OF, year, month).orderBy("week_row", "weekday").collect()
+    expected = [d or None for week in calendar.monthcalendar(year, month) for d in week]
+    assert [c.day for c in cells] == expected
+    first = dt.date(year, month, 1)
+    prev = first - dt.timedelta(days=1)
+    nxt = first.replace(day=calendar.monthrange(year, month)[1]) + dt.timedelta(days=1)
+    assert (cells[0].prev_year, cells[0].prev_month, cells[0].next_year, cells[0].next_month) == (
+        prev.year, prev.month, nxt.year, nxt.month
+    )
+    assert cells[0].month_name == calendar.month_name[month]
