@@ -10,7 +10,8 @@ from applyflow.functions.ordering import rank_within_groups, with_position
 from applyflow.operators import listing as L
 from applyflow.operators import reports as R
 from applyflow.operators import trends as T
-from applyflow.sources.tables import apply_defaults
+from applyflow.sources.tables import apply_defaults, read_applications
+from tests.conftest import data_dir
 
 AS_OF = dt.date(2023, 3, 15)
 D = dt.date.fromisoformat
@@ -193,3 +194,28 @@ def test_calendar_shape_matches_python_calendar(apps, year, month):
         prev.year, prev.month, nxt.year, nxt.month
     )
     assert cells[0].month_name == calendar.month_name[month]
+
+
+@pytest.mark.parametrize("as_of", [dt.date(2023, 3, 15), dt.date(2024, 2, 29), dt.date(2025, 1, 5), dt.date(2022, 12, 31)])
+def test_series_match_plain_python(spark, as_of):
+    odd = read_applications(spark, data_dir("odd"))
+    dates = [r.date_applied for r in odd.select("date_applied").collect() if r.date_applied is not None]
+    weeks = T.weekly_activity(odd, as_of).collect()
+    for w in weeks:
+        end = as_of - dt.timedelta(days=7 * (12 - w.pos))
+        start = end - dt.timedelta(days=6)
+        assert (w.start_date, w.end_date, w.label) == (start, end, start.strftime("%b %d"))
+        assert w.cnt == sum(1 for d in dates if start <= d <= end)
+    first = as_of.replace(day=1)
+    for mode in ("calendar", "stride30"):
+        months = T.monthly_trend(odd, as_of, mode=mode).collect()
+        for m in months:
+            back = 6 - m.pos
+            if mode == "calendar":
+                y, mo = divmod(first.year * 12 + first.month - 1 - back, 12)
+                start = dt.date(y, mo + 1, 1)
+            else:
+                start = (first - dt.timedelta(days=30 * back)).replace(day=1)
+            end = start.replace(day=calendar.monthrange(start.year, start.month)[1])
+            assert (m.start_date, m.end_date, m.label) == (start, end, start.strftime("%b %Y"))
+            assert m.cnt == sum(1 for d in dates if start <= d <= end)
