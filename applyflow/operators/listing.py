@@ -112,7 +112,19 @@ def group_by_date(apps: DataFrame, sort: str = "date", keep: tuple[str, ...] = (
     """
     needed = list(dict.fromkeys(["id", "date_applied", *keep, *_key_columns(sort)]))
     flat = with_position(apps.select(*needed), sort_keys(sort))
-    ranked = rank_within_groups(flat, ["date_applied"], first_col="group_first_pos")
+    if sort in SORTS and sort != "date":
+        ranked = rank_within_groups(flat, ["date_applied"], first_col="group_first_pos")
+    else:
+        # The date order keeps each date's rows contiguous, so a row's place in
+        # its group is its distance from the group's first position: one small
+        # aggregate per date instead of a window over the rows.
+        per_date = flat.groupBy("date_applied").agg(
+            F.min("pos").alias("group_first_pos"), F.count(F.lit(1)).alias("group_size")
+        )
+        ranked = flat.join(
+            checked_broadcast(per_date.withColumnRenamed("date_applied", "_d")),
+            F.col("date_applied").eqNullSafe(F.col("_d")),
+        ).withColumn("pos_in_group", (F.col("pos") - F.col("group_first_pos") + 1).cast("int")).drop("_d")
     groups = ranked.select("date_applied", "group_first_pos").distinct()
     numbered = with_position(groups, [F.col("group_first_pos").asc()], pos_col="group_pos").select(
         F.col("date_applied").alias("_gdate"), "group_pos"
