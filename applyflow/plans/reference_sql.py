@@ -35,6 +35,8 @@ def _ranked(counts: str, limit: str = "") -> str:
     )
 
 
+TOTAL_COUNT_SQL = "SELECT count(*) AS cnt FROM applications"
+
 STATUS_COUNTS_SQL = _ranked("SELECT status AS label, count(*) AS cnt FROM applications GROUP BY status")
 
 STATUS_STAGE_COUNTS_SQL = f"""

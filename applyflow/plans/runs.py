@@ -54,6 +54,10 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
 # Reports.
 
 
+def run_total_count(spark: SparkSession, root: str) -> DataFrame:
+    return reports.total_count(_apps(spark, root))
+
+
 def run_status_counts(spark: SparkSession, root: str) -> DataFrame:
     return reports.status_counts(_apps(spark, root))
 
