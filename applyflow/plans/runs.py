@@ -432,7 +432,13 @@ def run_predict_response(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    return streams.stream_table(spark, root, TABLE_SCHEMAS[name], f"{name}.parquet", files_per_trigger)
+    """A table as a stream: its folder of part files, or the one file among the folder's tables."""
+    path = table_path(root, name)
+    files = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path).inputFiles()
+    single_file = bool(files) and all(f.rstrip("/").endswith(f"/{name}.parquet") for f in files)
+    if single_file:
+        return streams.stream_table(spark, root, TABLE_SCHEMAS[name], f"{name}.parquet", files_per_trigger)
+    return streams.stream_table(spark, path, TABLE_SCHEMAS[name], None, files_per_trigger)
 
 
 def run_stream_status_change_counts(spark: SparkSession, root: str) -> DataFrame:
