@@ -1,6 +1,7 @@
 """Property tests on small generated tables (all values are generated for the tests)."""
 
 import datetime as dt
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from applyflow.functions.ordering import rank_within_groups, with_position
 from applyflow.operators import changes as C
+from applyflow.operators.listing import search_applications
 from applyflow.schema import APPLICATION_COLUMNS, APPLICATIONS_SCHEMA, EDITS_SCHEMA, POSTING_PAGES_SCHEMA
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
@@ -110,3 +112,26 @@ def test_edit_schema_matches_request_log(spark):
     edits = spark.createDataFrame([(1, 1, "t", "c", None, None, None)], EDITS_SCHEMA)
     log = C.request_log(edits=edits)
     assert log.columns == ["kind", "seq", "id", "status", "job_title", "company", "location", "notes"]
+
+
+def like_python(text, term):
+    """'%term%' with % any run, _ one character, ASCII-only case folding, everything else literal."""
+    fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    pattern = "".join(".*" if c == "%" else "." if c == "_" else re.escape(c) for c in term.translate(fold))
+    return text is not None and re.search(pattern, text.translate(fold), re.S) is not None
+
+
+ALPHABET = st.sampled_from(["a", "A", "b", "%", "_", "\\", "é", "É", " ", "z"])
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    texts=st.lists(st.tuples(st.text(ALPHABET, max_size=6), st.text(ALPHABET, max_size=6)), min_size=1, max_size=12),
+    term=st.text(ALPHABET, max_size=4),
+)
+def test_search_matches_like_semantics(spark, texts, term):
+    rows = [(i, c, t) for i, (c, t) in enumerate(texts)]
+    df = spark.createDataFrame(rows, "id BIGINT, company STRING, job_title STRING")
+    got = sorted(r.id for r in search_applications(df, term).collect())
+    expected = sorted(i for i, c, t in rows if not term or like_python(c, term) or like_python(t, term))
+    assert got == expected
