@@ -51,8 +51,8 @@ def utc_day(ts: Column) -> Column:
 
 
 def parse_iso_date(text: Column) -> Column:
-    """A DATE from text that is exactly ``yyyy-MM-dd`` naming a real day, else NULL."""
-    shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    """A DATE from text that is exactly ``yyyy-MM-dd`` naming a real day (years 0001-9999), else NULL."""
+    shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & ~text.startswith("0000")
     return F.when(shaped, F.try_to_date(text, "yyyy-MM-dd"))
 
 

@@ -368,6 +368,7 @@ FROM (
   FROM (
     SELECT DISTINCT seq, linkedin_url, date_applied AS raw_date, job_title, company, location, notes,
            CASE WHEN regexp_full_match(coalesce(date_applied, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     AND NOT starts_with(date_applied, '0000')
                 THEN CAST(try_strptime(date_applied, '%Y-%m-%d') AS DATE) END AS parsed
     FROM submissions
   ) d

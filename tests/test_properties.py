@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from applyflow.functions.dates import parse_iso_date
 from applyflow.functions.ordering import rank_within_groups, with_position
 from applyflow.operators import changes as C
 from applyflow.operators.listing import search_applications
@@ -135,3 +136,35 @@ def test_search_matches_like_semantics(spark, texts, term):
     got = sorted(r.id for r in search_applications(df, term).collect())
     expected = sorted(i for i, c, t in rows if not term or like_python(c, term) or like_python(t, term))
     assert got == expected
+
+
+DATE_CHARS = st.sampled_from(list("0123456789-/ "))
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    texts=st.lists(
+        st.one_of(
+            st.builds(
+                lambda y, m, d: f"{y:04d}-{m:02d}-{d:02d}",
+                st.integers(0, 9999), st.integers(0, 13), st.integers(0, 32),
+            ),
+            st.text(DATE_CHARS, max_size=11),
+        ),
+        min_size=1,
+        max_size=15,
+    )
+)
+def test_date_parsing_matches_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t STRING")
+    got = [r.d for r in df.select(parse_iso_date(F.col("t")).alias("d")).collect()]
+
+    def expected(t):
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", t):
+            return None
+        try:
+            return dt.date(int(t[:4]), int(t[5:7]), int(t[8:]))
+        except ValueError:
+            return None
+
+    assert got == [expected(t) for t in texts]
