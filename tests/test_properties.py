@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from applyflow.functions.dates import parse_iso_date
 from applyflow.functions.ordering import rank_within_groups, with_position
 from applyflow.operators import changes as C
+from applyflow.operators import extraction as X
 from applyflow.operators.listing import search_applications
 from applyflow.schema import APPLICATION_COLUMNS, APPLICATIONS_SCHEMA, EDITS_SCHEMA, POSTING_PAGES_SCHEMA
 
@@ -168,3 +169,24 @@ def test_date_parsing_matches_python(spark, texts):
             return None
 
     assert got == [expected(t) for t in texts]
+
+
+SALARY_CHARS = st.sampled_from(list("$0123456789,.-–— tokK/ "))
+NOISE_CHARS = st.sampled_from(list("0123456789 OoVvAaCcLlIiKkSsPpNnTtEeWwR "))
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    salaries=st.lists(st.text(SALARY_CHARS, max_size=24), min_size=1, max_size=20),
+    noises=st.lists(st.text(NOISE_CHARS, max_size=16), min_size=1, max_size=20),
+)
+def test_patterns_behave_like_python_regex(spark, salaries, noises):
+    # The Java patterns without their inline flags are the Python patterns.
+    salary_py = re.compile(X.SALARY_PATTERN.replace("(?U)", ""))
+    noise_py = re.compile(X.NOISE_PATTERN.replace("(?iU)", ""), re.IGNORECASE)
+    df = spark.createDataFrame([(t,) for t in salaries], "t STRING")
+    got = [r.s for r in df.select(X.salary_field(F.col("t")).alias("s")).collect()]
+    assert got == [(m.group(0) if (m := salary_py.search(t)) else "") for t in salaries]
+    df = spark.createDataFrame([(t,) for t in noises], "t STRING")
+    got = [r.n for r in df.select(X.is_noise(F.col("t")).alias("n")).collect()]
+    assert got == [bool(noise_py.search(t)) or t.lower().startswith("over ") for t in noises]
