@@ -15,4 +15,5 @@ Layout:
   change jobs.
 """
 
+__version__ = "0.1.0"
 __all__ = ["schema"]
