@@ -190,3 +190,27 @@ def test_patterns_behave_like_python_regex(spark, salaries, noises):
     df = spark.createDataFrame([(t,) for t in noises], "t STRING")
     got = [r.n for r in df.select(X.is_noise(F.col("t")).alias("n")).collect()]
     assert got == [bool(noise_py.search(t)) or t.lower().startswith("over ") for t in noises]
+
+
+TITLE_TOKENS = st.sampled_from(["Acme", "hiring", "in", "Test", "x", " ", "  ", "\t", "\xa0", " - ", " | ", "-", "|"])
+
+
+def split_title(text):
+    """The title rules in Python: cut at ' | ', strip, then 'C hiring T in L', else 'T - C', else all title."""
+    raw = text.split(" | ")[0].strip()
+    found = re.match(X.HIRING_PATTERN.replace("(?dU)", ""), raw)
+    if found:
+        return found.group(2).strip(), found.group(1).strip(), found.group(3).strip()
+    if " - " in raw:
+        title, company = raw.split(" - ", 1)
+        return title.strip(), company.strip(), ""
+    return raw, "", ""
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=list(HealthCheck))
+@given(titles=st.lists(st.lists(TITLE_TOKENS, max_size=9).map("".join), min_size=1, max_size=20))
+def test_title_rules_behave_like_python(spark, titles):
+    df = spark.createDataFrame([(t,) for t in titles], "title_text STRING")
+    cols = X.title_fields(df)
+    got = [tuple(r) for r in df.select(cols["title"], cols["company"], cols["location"]).collect()]
+    assert got == [split_title(t) for t in titles]
