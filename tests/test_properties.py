@@ -214,3 +214,22 @@ def test_title_rules_behave_like_python(spark, titles):
     cols = X.title_fields(df)
     got = [tuple(r) for r in df.select(cols["title"], cols["company"], cols["location"]).collect()]
     assert got == [split_title(t) for t in titles]
+
+
+HTML_TOKENS = st.sampled_from(
+    ["<!--", "-->", "<br>", "<br/>", "<br />", "<p>", "</p>", "<li>", "</li>", "<span>", "</span>", " ", "\n", "a", "\xa0", "\t"]
+)
+
+
+def clean_python(html):
+    for pattern, replacement in X.CLEAN_STEPS:
+        html = re.sub(pattern.replace("(?d)", "").replace("(?U)", ""), replacement, html)
+    return html.strip()[: X.DESCRIPTION_LIMIT]
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=list(HealthCheck))
+@given(htmls=st.lists(st.lists(HTML_TOKENS, max_size=14).map("".join), min_size=1, max_size=20))
+def test_description_cleanup_behaves_like_python(spark, htmls):
+    df = spark.createDataFrame([(h,) for h in htmls], "h STRING")
+    got = [r.d for r in df.select(X.description_field(F.col("h")).alias("d")).collect()]
+    assert got == [clean_python(h) for h in htmls]
