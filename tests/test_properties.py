@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from applyflow.functions.dates import parse_iso_date
 from applyflow.functions.ordering import rank_within_groups, with_position
+from applyflow.functions.text import strip
 from applyflow.operators import changes as C
 from applyflow.operators import extraction as X
 from applyflow.operators.listing import search_applications
@@ -233,3 +234,13 @@ def test_description_cleanup_behaves_like_python(spark, htmls):
     df = spark.createDataFrame([(h,) for h in htmls], "h STRING")
     got = [r.d for r in df.select(X.description_field(F.col("h")).alias("d")).collect()]
     assert got == [clean_python(h) for h in htmls]
+
+
+SPACE_CHARS = st.sampled_from(["a", " ", "\t", "\n", "\x0b", "\x1c", "\x1f", "\x85", "\xa0", " ", "​", "　", " "])
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=list(HealthCheck))
+@given(texts=st.lists(st.text(SPACE_CHARS, max_size=8), min_size=1, max_size=20))
+def test_strip_matches_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t STRING")
+    assert [r.s for r in df.select(strip(F.col("t")).alias("s")).collect()] == [t.strip() for t in texts]
