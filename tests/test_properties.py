@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from applyflow.functions.dates import parse_iso_date
 from applyflow.functions.ordering import rank_within_groups, with_position
-from applyflow.functions.text import strip
+from applyflow.functions.text import percent_rounded, round_one_decimal, strip
 from applyflow.operators import changes as C
 from applyflow.operators import extraction as X
 from applyflow.operators.listing import search_applications
@@ -244,3 +244,18 @@ SPACE_CHARS = st.sampled_from(["a", " ", "\t", "\n", "\x0b", "\x1c", "\x1f", "\x
 def test_strip_matches_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t STRING")
     assert [r.s for r in df.select(strip(F.col("t")).alias("s")).collect()] == [t.strip() for t in texts]
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(pairs=st.lists(st.tuples(st.integers(0, 5000), st.integers(-50, 3000)), min_size=1, max_size=40))
+def test_rounding_matches_python(spark, pairs):
+    rows = [(n, d) for n, d in pairs]
+    df = spark.createDataFrame(rows, "n BIGINT, d INT")
+    per_week = F.col("n").cast("double") / F.greatest(F.col("d") / F.lit(7.0), F.lit(1.0))
+    got = df.select(
+        round_one_decimal(per_week).alias("w"),
+        percent_rounded(F.least(F.col("n"), F.abs(F.col("d"))), F.col("n")).alias("r"),
+    ).collect()
+    for (n, d), r in zip(rows, got):
+        assert r.w == round(n / max(d / 7, 1), 1)
+        assert r.r == (0 if n == 0 else round(min(n, abs(d)) / n * 100))
