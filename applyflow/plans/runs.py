@@ -87,10 +87,12 @@ def run_activity_rate(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
 
 
 def run_top_companies(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent company values, blank included."""
     return reports.top_companies(_apps(spark, root), k)
 
 
 def run_top_locations(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """The ``k`` most frequent locations, blanks excluded."""
     return reports.top_locations(_apps(spark, root), k)
 
 
@@ -118,6 +120,7 @@ def run_stale_by_company(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
 
 
 def run_daily_counts(spark: SparkSession, root: str, year: int = DAY.year, month: int = DAY.month) -> DataFrame:
+    """Rows per day of the month ``year``-``month``."""
     return trends.daily_counts(_apps(spark, root), year, month)
 
 
@@ -144,6 +147,7 @@ def run_monthly_trend_stride30(spark: SparkSession, root: str, as_of: dt.date =
 def run_calendar_grid(
     spark: SparkSession, root: str, as_of: dt.date = AS_OF, year: int = 0, month: int = 0
 ) -> DataFrame:
+    """The month grid of ``year``-``month``; 0 takes the year or month of ``as_of``."""
     return trends.calendar_grid(_apps(spark, root), as_of, year, month)
 
 
@@ -155,16 +159,19 @@ def run_analytics_report(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
 
 
 def run_search_applications(spark: SparkSession, root: str, term: str = SEARCH) -> DataFrame:
+    """Ids of rows whose company or title contains ``term`` (LIKE rules, ASCII case folded)."""
     return listing.search_applications(_apps(spark, root), term).select("id")
 
 
 def run_filter_status(spark: SparkSession, root: str, status: str = STATUS) -> DataFrame:
+    """Ids of rows whose status is exactly ``status``."""
     return listing.filter_status(_apps(spark, root), status).select("id")
 
 
 def run_filter_date_range(
     spark: SparkSession, root: str, start: dt.date = RANGE[0], end: dt.date | None = RANGE[1]
 ) -> DataFrame:
+    """Rows with ``start <= date_applied <= end``; ``end=None`` keeps later dates too."""
     return trends.filter_date_range(_apps(spark, root), start, end).select("id", "date_applied")
 
 
@@ -181,6 +188,7 @@ def run_display_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_group_by_date(spark: SparkSession, root: str, sort: str = "company") -> DataFrame:
+    """The flat order of ``sort`` (date, company, status or starred) grouped by application date."""
     return listing.group_by_date(_apps(spark, root), sort)
 
 
@@ -208,10 +216,12 @@ def run_list_applications(
     search: str = "",
     sort: str = "date",
 ) -> DataFrame:
+    """The listing: ``status`` ("" for any), ``search`` ("" for none), ``sort`` (date, company, status, starred)."""
     return listing.list_applications(_apps(spark, root), as_of, status, search, sort)
 
 
 def run_applications_on_day(spark: SparkSession, root: str, day: dt.date = DAY) -> DataFrame:
+    """``(pos, id)`` of one day's rows, most recently created first."""
     return listing.applications_on(_apps(spark, root), day)
 
 
@@ -343,6 +353,7 @@ def run_apply_all_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_replay_request_batches(spark: SparkSession, root: str, batch_size: int = REPLAY_BATCH) -> DataFrame:
+    """Apply the request log in seq-ordered batches of ``batch_size``, one committed version per batch."""
     log = changes.request_log(**_requests(spark, root))
     return jobs.replay_job(
         spark, new_state_folder(spark, "replay"), table_path(root, "applications"), log, _pages(spark, root), batch_size
