@@ -14,7 +14,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +62,27 @@ class PairTable:
         return out
 
 
+class Units:
+    """Splits texts into units that no piece of a vocabulary crosses."""
+
+    def __init__(self, pieces: Iterable[str]) -> None:
+        self.apart = not any("\n" in p for p in pieces)  # then a line feed begins a unit as well
+        self.pattern = re.compile(" +[^ \n]*|\n[^ \n]*" if self.apart else " +[^ ]*")
+
+    def split(self, text: str) -> list[str]:
+        """The units of the text with a space before it. One that begins with neither space nor line feed lacks its space."""
+        text = text.replace(SPACE, " ")
+        if self.apart:
+            spaced = text.replace("\n", " \n")
+            if text and "  " not in spaced and spaced[0] != " " and spaced[-1] != " ":
+                return spaced.split(" ")
+        return self.pattern.findall(" " + text) if text else []
+
+    @staticmethod
+    def whole(unit: str) -> str:
+        return unit if unit[0] in " \n" else " " + unit
+
+
 class PieceModel:
     """The vocabulary of a SentencePiece BPE model, ready for encoding and decoding.
 
@@ -97,8 +118,7 @@ class PieceModel:
         self.table = PairTable(np.array(list(pairs), np.int64), np.array(list(pairs.values()), np.int32))
         self.bytes = [bytes([int(p[1:-1], 16)]) if model.is_byte(i) else b"" if special[i] else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         self.bytes[model.unk_id()] = " ⁇ ".encode()
-        self.apart = not any("\n" in p for p in normal)
-        self.unit = re.compile(" +[^ \n]*|\n[^ \n]*" if self.apart else " +[^ ]*")
+        self.units = Units(normal)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k not in ("known", "by_char")}
@@ -114,27 +134,18 @@ class PieceModel:
         while at < len(texts):
             group, size = [], 0
             while at < len(texts) and (not group or size + len(texts[at]) <= _GROUP_CHARS):
-                units = self._units(texts[at])
+                units = self.units.split(texts[at])
                 group.append((units, list(map(known.get, units))))
                 size += len(texts[at])
                 at += 1
             missing = {u for units, ids in group if None in ids for u, x in zip(units, ids) if x is None}
-            new = dict(zip(missing, self.encode_units([u if u[0] in " \n" else " " + u for u in missing])))
+            new = dict(zip(missing, self.encode_units(list(map(Units.whole, missing)))))
             out += [b"".join([new[u] if x is None else x for u, x in zip(units, ids)] if None in ids else ids) for units, ids in group]
             if len(known) > REMEMBERED_UNITS:
                 known.clear()
             known.update(new)
         return out
 
-    def _units(self, text: str) -> list[str]:
-        """The units of the text with a space before it. A unit that begins with neither space nor line feed stands for a space and itself."""
-        text = text.replace(SPACE, " ")
-        if self.apart:
-            spaced = text.replace("\n", " \n")  # a line feed begins a unit, as no piece has one
-            if text and "  " not in spaced and spaced[0] != " " and spaced[-1] != " ":
-                return spaced.split(" ")
-        return self.unit.findall(" " + text) if text else []
-
     def encode_units(self, units: list[str]) -> list[bytes]:
         """The ids of each unit, by rounds of merges over all units together."""
         long = {i: self._encode_long(x) for i, x in enumerate(units) if len(x) > LONG_UNIT}
