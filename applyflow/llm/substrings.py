@@ -26,6 +26,10 @@ from applyflow.llm.tables import table, written
 WINDOW_WORDS = 13
 #: Bytes of text whose suffixes share a part of the tree.
 PART_BYTES = 16 << 20
+#: The tree has at least 2**6 parts, so that a small corpus is spread over many tasks, too.
+LEAST_BITS = 6
+#: Suffixes that a task deals out at a time.
+_DEALT_SUFFIXES = 1_000_000
 #: Bytes of a path kept within a part; the part's number stands for the first bits.
 _PATH_BYTES = 7
 
@@ -51,6 +55,24 @@ def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _dealt(docs: np.ndarray, parts: np.ndarray, paths: np.ndarray) -> pa.RecordBatch:
+    """A row for each part: its documents, how many suffixes each has there, and the paths of these in order."""
+    order = np.argsort(parts.astype(np.uint16) if parts.max() < 1 << 16 else parts, kind="stable")
+    docs, parts, paths = docs[order], parts[order], paths[order]
+    runs = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (parts[1:] != parts[:-1])))
+    sizes = np.diff(np.append(runs, len(docs))).astype(np.int32)
+    first = np.flatnonzero(np.append(True, parts[runs][1:] != parts[runs][:-1]))
+    edges = np.append(first, len(runs)).astype(np.int32)
+    cuts = np.append(runs, len(docs))[edges].tolist()
+    columns = [
+        pa.array(parts[runs][first], pa.int64()),
+        pa.ListArray.from_arrays(edges, docs[runs]),
+        pa.ListArray.from_arrays(edges, sizes),
+        pa.array([_pack(paths[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["part", "docs", "sizes", "paths"])
+
+
 def repeated_suffixes(docs: DataFrame, bits: int, window: int = WINDOW_WORDS) -> DataFrame:
     """The suffixes whose first words are also in a document with a smaller id.
 
@@ -61,29 +83,16 @@ def repeated_suffixes(docs: DataFrame, bits: int, window: int = WINDOW_WORDS) ->
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            found = []
+            found, n = [], 0
             for at, block in blocks(batch["text"]):
                 text, _, parts, paths = _suffixes(block, window, bits)
-                found.append((text + at, parts, paths))
-            if not sum(len(x[0]) for x in found):
-                continue
-            text, parts, paths = (np.concatenate(x) for x in zip(*found))
-            order = np.argsort(parts.astype(np.uint16 if bits <= 16 else np.int64), kind="stable")
-            text, parts, paths = text[order], parts[order], paths[order]
-            runs = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (parts[1:] != parts[:-1])))
-            sizes = np.diff(np.append(runs, len(text))).astype(np.int32)
-            first = np.flatnonzero(np.append(True, parts[runs][1:] != parts[runs][:-1]))
-            edges = np.append(first, len(runs)).astype(np.int32)
-            cuts = np.append(runs, len(text))[edges].tolist()
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(parts[runs][first], pa.int64()),
-                    pa.ListArray.from_arrays(edges, ids[text[runs]]),
-                    pa.ListArray.from_arrays(edges, sizes),
-                    pa.array([_pack(paths[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                ],
-                ["part", "docs", "sizes", "paths"],
-            )
+                found.append((ids[text + at], parts, paths))
+                n += len(text)
+                if n >= _DEALT_SUFFIXES:
+                    yield _dealt(*(np.concatenate(x) for x in zip(*found)))
+                    found, n = [], 0
+            if n:
+                yield _dealt(*(np.concatenate(x) for x in zip(*found)))
 
     def subtree(part: pa.Table) -> pa.Table:
         docs, sizes = (np.concatenate([x.values.to_numpy() for x in part[c]]) for c in ("docs", "sizes"))
@@ -110,7 +119,7 @@ def repeated_suffixes(docs: DataFrame, bits: int, window: int = WINDOW_WORDS) ->
 def part_bits(docs: DataFrame, part_bytes: int = PART_BYTES) -> int:
     """How long the prefixes must be, in bits, for parts of about this many bytes of text."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return int(total // part_bytes).bit_length()
+    return max(LEAST_BITS, int(total // part_bytes).bit_length())
 
 
 def cut_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, part_bytes: int = PART_BYTES) -> DataFrame:
