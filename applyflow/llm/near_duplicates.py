@@ -188,7 +188,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, shares: np.ndarray, rules:
     texts = written(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "near_duplicates")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 200) for b in batches for at in range(0, b.num_rows, 200)):
             bags = []
             for column in ("left_text", "right_text"):
                 found = []
