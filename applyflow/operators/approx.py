@@ -25,7 +25,8 @@ KLL_K = 800
 
 def approx_distinct_companies(apps: DataFrame) -> DataFrame:
     """An estimate of the number of distinct company values ('' included)."""
-    sketch = apps.agg(F.hll_sketch_agg(F.col("company"), HLL_LG_K).alias("_s"))
+    # The sketch skips empty strings, so every value gets a prefix.
+    sketch = apps.agg(F.hll_sketch_agg(F.concat(F.lit("="), F.col("company")), HLL_LG_K).alias("_s"))
     return sketch.select(F.hll_sketch_estimate("_s").cast("double").alias("cnt"))
 
 

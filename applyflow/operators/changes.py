@@ -122,6 +122,17 @@ def refresh_postings(apps: DataFrame, requests: DataFrame, pages: DataFrame) ->
     return _ordered(joined.withColumns(updates))
 
 
+def refresh_report(apps: DataFrame, requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per stored row that a refresh names: which of the nine posting fields the refresh changes."""
+    fields = refreshed_fields(apps, requests, pages)
+    changed = []
+    for field in POSTING_FIELDS:
+        column, new = POSTING_TO_COLUMN[field], F.col(f"x_{field}")
+        differs = _filled(new) & ~new.eqNullSafe(F.col(column))
+        changed.append(F.coalesce(differs, F.lit(False)).alias(f"{column}_changed"))
+    return apps.join(fields, "id").select("id", *changed)
+
+
 def request_log(
     status_changes: DataFrame | None = None,
     star_toggles: DataFrame | None = None,

@@ -241,14 +241,16 @@ def latest_pages(pages: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """The fetch with the highest ``page_id`` per URL, optionally only for ``urls``.
 
     ``urls`` is broadcast when its checked size allows, so the page table is
-    filtered as it is scanned instead of being shuffled. Aggregated with ``max_by``, which keeps one candidate per URL in each task
-    before the shuffle, so a URL fetched very often costs one row per task.
+    filtered as it is scanned instead of being shuffled. The newest ``page_id`` of
+    each URL is found first, without the pages' text; the whole rows are then
+    taken by that unique id. So no page is sorted or aggregated, and a URL
+    fetched very often costs one small row per task.
     """
     if urls is not None:
         pages = pages.join(checked_broadcast(urls.select(F.col("url")).distinct()), "url", "left_semi")
     cols = [c for c in ("page_id", "http_status", "html") if c in pages.columns]
-    latest = pages.groupBy("url").agg(F.max_by(F.struct(*cols), F.col("page_id")).alias("_p"))
-    return latest.select("url", *[F.col(f"_p.{c}").alias(c) for c in cols])
+    newest = pages.groupBy("url").agg(F.max("page_id").alias("page_id")).select("page_id")
+    return pages.join(checked_broadcast(newest, beyond="shuffle_hash"), "page_id", "left_semi").select("url", *cols)
 
 
 def attach_pages(rows: DataFrame, pages: DataFrame, url_col: str = "linkedin_url") -> DataFrame:

@@ -17,6 +17,7 @@ from applyflow.functions.dates import days_since, display_status, stale_level
 from applyflow.functions.joins import checked_broadcast
 from applyflow.functions.ordering import rank_within_groups, with_position
 from applyflow.functions.text import matches_term
+from applyflow.schema import APPLICATION_COLUMNS
 
 SORTS = ("date", "company", "status", "starred")
 
@@ -129,7 +130,7 @@ def group_by_date(apps: DataFrame, sort: str = "date", keep: tuple[str, ...] = (
     numbered = with_position(groups, [F.col("group_first_pos").asc()], pos_col="group_pos").select(
         F.col("date_applied").alias("_gdate"), "group_pos"
     )
-    joined = ranked.join(numbered, F.col("date_applied").eqNullSafe(F.col("_gdate")))
+    joined = ranked.join(checked_broadcast(numbered), F.col("date_applied").eqNullSafe(F.col("_gdate")))
     return joined.select(
         "id",
         "date_applied",
@@ -166,6 +167,25 @@ def list_applications(
     )
 
 
+def listing_with_display(
+    apps: DataFrame, as_of: dt.date, status: str = "", search: str = "", sort: str = "date"
+) -> DataFrame:
+    """The listing as users see it: whole stored rows with place, age, shown status and date added, in order.
+
+    Only the ids and keys are sorted and numbered; the rows' texts then move once, to their places.
+    """
+    places = list_applications(apps, as_of, status, search, sort).drop("date_applied")
+    shown = display_fields(apps).select("id", "display_status", "date_added")
+    rows = apps.select(*APPLICATION_COLUMNS).join(places, "id").join(shown, "id")
+    extra = ("group_pos", "pos_in_group", "group_size", "days_since", "stale_level", "display_status", "date_added")
+    return rows.select(*APPLICATION_COLUMNS, *extra).orderBy("group_pos", "pos_in_group")
+
+
+def edit_form_rows(apps: DataFrame, edits: DataFrame) -> DataFrame:
+    """The whole stored row for each distinct id that an edit names, as the edit form opens with it."""
+    return lookup_by_id(apps, edits, tuple(c for c in APPLICATION_COLUMNS if c != "id"))
+
+
 def applications_on(apps: DataFrame, day: dt.date) -> DataFrame:
     """One day's rows as ``(pos, id)``, most recently created first."""
     rows = apps.where(F.col("date_applied") == F.lit(day)).select("id", "created_at")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from applyflow.functions.dates import utc_day
+from applyflow.functions.components import connected_components
+from applyflow.functions.joins import checked_broadcast
 from applyflow.functions.ordering import with_position
 from applyflow.operators.changes import request_log
 from applyflow.operators.extraction import usable_page
@@ -48,15 +50,16 @@ def orphan_requests(
     first; only requests for the unmatched ids are then kept.
     """
     log = request_log(status_changes, star_toggles, edits, refresh_requests, deletions).select("kind", "seq", "id")
-    orphan_ids = log.select("id").distinct().join(apps.select("id"), "id", "left_anti")
+    orphan_ids = checked_broadcast(log.select("id").distinct().join(apps.select("id"), "id", "left_anti"))
     return log.join(orphan_ids, "id", "left_semi").dropDuplicates(["kind", "seq"]).select("kind", "seq", "id")
 
 
 def page_coverage(apps: DataFrame, pages: DataFrame) -> DataFrame:
     """Per stored row: fetches of its URL, the latest fetch and whether it is usable."""
-    per_url = pages.groupBy("url").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.max_by(F.struct(F.col("page_id"), usable_page(pages).alias("ok")), F.col("page_id")).alias("_l"),
+    # Only a flag of each page is aggregated, never its text.
+    fetches = pages.select("url", "page_id", usable_page(pages).alias("ok"))
+    per_url = fetches.groupBy("url").agg(
+        F.count(F.lit(1)).alias("pages"), F.max("page_id").alias("latest_page_id"), F.max_by("ok", "page_id").alias("latest_ok")
     )
     joined = apps.select("id", "linkedin_url").join(
         per_url, F.col("linkedin_url") == F.col("url"), "left"
@@ -64,8 +67,8 @@ def page_coverage(apps: DataFrame, pages: DataFrame) -> DataFrame:
     return joined.select(
         "id",
         F.coalesce(F.col("pages"), F.lit(0)).cast("long").alias("pages"),
-        F.col("_l.page_id").alias("latest_page_id"),
-        F.col("_l.ok").alias("latest_ok"),
+        "latest_page_id",
+        "latest_ok",
     )
 
 
@@ -78,7 +81,8 @@ def status_transitions(apps: DataFrame, changes: DataFrame) -> DataFrame:
     does not put its whole history into one task. Only each id's first
     change needs the stored status, one row per id.
     """
-    stored = apps.select("id", F.col("status").alias("_stored"))
+    requested = checked_broadcast(changes.select("id").distinct())
+    stored = checked_broadcast(apps.join(requested, "id", "left_semi").select("id", F.col("status").alias("_stored")))
     moves = (
         changes.select("seq", "id", "status")
         .dropDuplicates(["seq"])
@@ -147,41 +151,6 @@ def company_links(*tables: DataFrame) -> DataFrame:
     return edges.select("company", "anchor").distinct()
 
 
-def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    """``(node, label)`` for every edge endpoint; label is the component's smallest node.
-
-    Labels start as the node itself. Each round gives every node the smallest
-    label among itself and its neighbours, then jumps each label to its own
-    label (pointer jumping), which roughly halves path lengths. Rounds repeat
-    until no label changes. Each round's labels are checkpointed, which cuts
-    the lineage and lets the change test read the written labels.
-    """
-    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).checkpoint(eager=True)
-    nodes = links.select(F.col("a").alias("node")).unionByName(links.select(F.col("b").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label"))
-    while True:
-        ends = links.join(labels.withColumnRenamed("node", "a").withColumnRenamed("label", "la"), "a").join(
-            labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b"
-        )
-        low = F.least(F.col("la"), F.col("lb"))
-        offers = ends.select(F.col("a").alias("node"), low.alias("label")).unionByName(
-            ends.select(F.col("b").alias("node"), low.alias("label"))
-        )
-        own = labels.select("node", "label", F.col("label").alias("_prev"))
-        merged = own.unionByName(offers.withColumn("_prev", F.lit(None).cast("string"))).groupBy("node").agg(
-            F.min("label").alias("label"), F.min("_prev").alias("_prev")
-        )
-        up = merged.select(F.col("node").alias("_to"), F.col("label").alias("_up"))
-        jumped = (
-            merged.join(up, merged["label"] == up["_to"], "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("_up"), F.col("label"))).alias("label"), "_prev")
-            .checkpoint(eager=True)
-        )
-        labels = jumped.select("node", "label")
-        if jumped.where(F.col("label") != F.col("_prev")).limit(1).count() == 0:
-            return labels
-
-
 def company_name_groups(apps: DataFrame, legacy: DataFrame) -> DataFrame:
     """Per linked company value: the smallest company value of its group."""
     edges = company_links(apps, legacy)

@@ -3,7 +3,9 @@
 Each job reads the latest committed version of a ``VersionedTable``, applies
 what it has not applied yet, writes the next version to a new path and
 commits its progress. Running a job again after a stop, or with input it
-has already seen, applies nothing twice.
+has already seen, applies nothing twice. Requests may arrive in any order: each
+commit names the requests it handled, so one with a low seq that comes late
+is still new.
 """
 
 from __future__ import annotations
@@ -50,6 +52,12 @@ def load_with_quarantine(spark: SparkSession, root: str, apps: DataFrame) -> Dat
     return store.read(version)
 
 
+def handled(spark: SparkSession, store: VersionedTable, key: str) -> DataFrame | None:
+    """All rows that earlier commits of ``store`` wrote under the record's ``key``; None before the first."""
+    paths = [meta[key] for _, meta in store.commits() if meta.get(key)]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def ingest_job(
     spark: SparkSession,
     root: str,
@@ -62,17 +70,18 @@ def ingest_job(
     """Ingest one batch of submissions into the store at ``root``.
 
     Version 0 is ``apps`` (a path is adopted without copying). Rejected submissions go to ``quarantine`` with
-    their reason. Each commit records the high-water id and the highest
-    submission seq seen; a rerun of a batch already committed changes
-    nothing. Returns the new rows and the high-water id to carry forward.
+    their reason. Each commit records the high-water id, the highest submission
+    seq seen and where the handled seqs are; a rerun of a batch already committed
+    changes nothing. A form that arrives after later ones is added if its URL is
+    still new. Returns the new rows and the high-water id to carry forward.
     """
     store = VersionedTable(spark, root)
     if high_water is None:
         high_water = max_or(_frame(spark, apps), "id", 0)
     version, meta = bootstrap(store, apps, {"high_water": high_water, "last_seq": None})
     current = store.read(version)
-    seen = meta.get("last_seq")
-    pending = subs if seen is None else subs.where(F.col("seq") > F.lit(seen))
+    seen = handled(spark, store, "seqs")
+    pending = subs if seen is None else subs.join(seen, "seq", "left_anti").select(subs.columns)
     batch_top = max_or(pending, "seq", -1)
     if batch_top < 0:
         return current.limit(0), int(meta["high_water"])
@@ -82,13 +91,21 @@ def ingest_job(
     rejects = validate_submissions(pending).where(F.col("reject_reason").isNotNull())
     quarantine = store.side_path("quarantine", next_version)
     rejects.write.parquet(quarantine)
+    seqs = store.side_path("seqs", next_version)
+    pending.select("seq").distinct().write.parquet(seqs)
     added_path = store.side_path("added", next_version)
     new.write.parquet(added_path)
     added = spark.read.parquet(added_path)
     new_hw = max(hw, max_or(added, "id", hw))
     store.commit(
         current.unionByName(added.select(*APPLICATION_COLUMNS)),
-        {"high_water": new_hw, "last_seq": batch_top, "quarantine": quarantine, "added": added_path},
+        {
+            "high_water": new_hw,
+            "last_seq": max(batch_top, -1 if meta["last_seq"] is None else int(meta["last_seq"])),
+            "quarantine": quarantine,
+            "added": added_path,
+            "seqs": seqs,
+        },
         version=next_version,
         sort_within=APPLICATIONS_LAYOUT,
     )
@@ -98,22 +115,31 @@ def ingest_job(
 def apply_requests_job(
     spark: SparkSession, root: str, apps: DataFrame | str, log: DataFrame, pages: DataFrame
 ) -> DataFrame:
-    """Apply every request of ``log`` above the last committed seq and commit the result.
+    """Apply every request of ``log`` that no earlier commit applied, and commit the result.
 
-    The commit records the highest seq applied, so a restart after a stop
-    resumes without applying any request twice.
+    Each commit keeps the requests it applied and records the highest seq, so a
+    restart after a stop applies none twice. If all new requests have higher seqs
+    than those before, they are applied to the latest version. If some come late,
+    all requests so far are applied to version 0, in seq order; the table is then
+    the same as if they had come in order.
     """
     store = VersionedTable(spark, root)
     version, meta = bootstrap(store, apps, {"applied_seq": None})
     current = store.read(version)
     done = meta.get("applied_seq")
-    pending = log if done is None else log.where(F.col("seq") > F.lit(done))
-    top = max_or(pending, "seq", -1)
-    if top < 0:
+    earlier = handled(spark, store, "requests")
+    pending = log if earlier is None else log.join(earlier.select("kind", "seq"), ["kind", "seq"], "left_anti").select(log.columns)
+    requests = store.side_path("requests", version + 1)
+    pending.write.parquet(requests)
+    pending = spark.read.schema(log.schema).parquet(requests)
+    first, top = pending.agg(F.min("seq"), F.max("seq")).first()
+    if top is None:
         return current
+    if done is not None and first < done:
+        current, pending = store.read(0), pending.unionByName(earlier)
     nxt = store.commit(
         apply_requests(current, pending, pages),
-        {"applied_seq": top},
+        {"applied_seq": top if done is None else max(top, done), "requests": requests},
         version=version + 1,
         sort_within=APPLICATIONS_LAYOUT,
     )

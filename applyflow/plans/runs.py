@@ -35,7 +35,7 @@ DAY = dt.date(2023, 9, 5)
 STATUS = "Interviewing"
 SEARCH = "data"
 RANGE = (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
-REPLAY_BATCH = 2000
+REPLAY_BATCH = 20_000
 
 
 def _apps(spark: SparkSession, root: str) -> DataFrame:
@@ -220,6 +220,22 @@ def run_list_applications(
     return listing.list_applications(_apps(spark, root), as_of, status, search, sort)
 
 
+def run_listing_with_display(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = AS_OF,
+    status: str = "",
+    search: str = "",
+    sort: str = "date",
+) -> DataFrame:
+    """The listing with whole rows and shown columns, in display order; parameters as in ``run_list_applications``."""
+    return listing.listing_with_display(_apps(spark, root), as_of, status, search, sort)
+
+
+def run_edit_form_rows(spark: SparkSession, root: str) -> DataFrame:
+    return listing.edit_form_rows(_apps(spark, root), read_table(spark, root, "edits"))
+
+
 def run_applications_on_day(spark: SparkSession, root: str, day: dt.date = DAY) -> DataFrame:
     """``(pos, id)`` of one day's rows, most recently created first."""
     return listing.applications_on(_apps(spark, root), day)
@@ -340,6 +356,10 @@ def run_refresh_postings(spark: SparkSession, root: str) -> DataFrame:
     return _changed(spark, "refresh", out)
 
 
+def run_refresh_report(spark: SparkSession, root: str) -> DataFrame:
+    return changes.refresh_report(_apps(spark, root), read_table(spark, root, "refresh_requests"), _pages(spark, root))
+
+
 def run_delete_applications(spark: SparkSession, root: str) -> DataFrame:
     out = changes.delete_applications(_apps(spark, root), read_table(spark, root, "deletions"))
     return _changed(spark, "deletions", out)
@@ -479,7 +499,7 @@ def run_stream_extract_postings(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def run_stream_ingest_submissions(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
+def run_stream_ingest_submissions(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
     return streams.stream_ingest_submissions(
         spark,
         _apps(spark, root),
