@@ -10,7 +10,7 @@ one with negligible probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -163,6 +163,13 @@ def covered(n: int, begins: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(edges)[:n] > 0
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in pieces of at most so many rows, so that what is made of them stays small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, Block]]:
     """The texts in blocks of at most `most` bytes or one text, each with the place of its first text."""
     if texts.null_count:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applyflow.llm.flat import ALNUM, blocks
+from applyflow.llm.flat import ALNUM, blocks, slices
 from applyflow.llm.tables import table
 
 _TOKEN = re.compile(
@@ -284,12 +284,9 @@ def main_texts(pages: DataFrame, model: Labeller | None = None) -> DataFrame:
     known = pages.sparkSession.sparkContext.broadcast(model or train_on(pages))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts: list[str] = []
-            for at in range(0, batch.num_rows, 256):
-                read = [page_blocks(x.as_py() or "") for x in batch["html"][at : at + 256]]
-                labels = known.value.label(read)
-                texts += ["\n".join(x.text for x, main in zip(leaves, some) if main) for leaves, some in zip(read, labels)]
+        for batch in slices(batches, 256):
+            read = [page_blocks(x.as_py() or "") for x in batch["html"]]
+            texts = ["\n".join(x.text for x, main in zip(leaves, some) if main) for leaves, some in zip(read, known.value.label(read))]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     rows = pages.select("page_id", "url", "html")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from applyflow.functions.components import connected_components
-from applyflow.llm.flat import NOT_SPACE, Block, blocks, mix, windows
+from applyflow.llm.flat import NOT_SPACE, Block, blocks, mix, slices, windows
 from applyflow.llm.tables import table, written
 
 #: Cells of the table of document frequencies. Shingles that share a cell by chance add less than
@@ -63,7 +63,7 @@ def shingle_shares(docs: DataFrame, rules: NearDuplicateRules = NearDuplicateRul
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(cells, np.int64), 0
-        for batch in batches:
+        for batch in slices(batches):
             n += batch.num_rows
             for _, block in blocks(batch["text"]):
                 total += np.bincount(_cell(_bag(block, rules.shingle_words)[1]), minlength=cells)
@@ -148,7 +148,7 @@ def signatures(docs: DataFrame, shares: np.ndarray, rules: NearDuplicateRules =
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler(rules.bands * rules.samples_per_band)
-        for batch in batches:
+        for batch in slices(batches):
             for at, block in blocks(batch["text"]):
                 text, shingles, times = _bag(block, rules.shingle_words)
                 text, samples = sampler.sample(text, shingles, _weights(shingles, times, known.value))
@@ -188,7 +188,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, shares: np.ndarray, rules:
     texts = written(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "near_duplicates")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, 200) for b in batches for at in range(0, b.num_rows, 200)):
+        for batch in slices(batches, 200):
             bags = []
             for column in ("left_text", "right_text"):
                 found = []

@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from applyflow.llm.flat import slices
 from applyflow.llm.tables import table
 
 SPACE = "▁"
 #: The model's file in the folder named by TOKENIZER_DIR.
 MODEL_FILE = "piece_bpe_32k.model"
 #: Units that a worker remembers; it starts afresh when they are more.
-REMEMBERED_UNITS = 1_000_000
+REMEMBERED_UNITS = 600_000
 #: Longer units merge one pair at a time from a heap, as rounds over the whole unit would take quadratic time.
 LONG_UNIT = 512
 _GROUP_CHARS = 4_000_000
@@ -62,6 +64,19 @@ class PairTable:
         return out
 
 
+#: What this process remembers, and of which vocabulary.
+_remembered: dict[str, dict] = {}
+
+
+def remembered(vocabulary: str) -> dict:
+    """The units met so far with what was found for them; those of another vocabulary are forgotten, and all once they are many."""
+    known = _remembered.get(vocabulary)
+    if known is None or len(known) > REMEMBERED_UNITS:
+        _remembered.clear()
+        known = _remembered[vocabulary] = {}
+    return known
+
+
 class Units:
     """Splits texts into units that no piece of a vocabulary crosses."""
 
@@ -119,19 +134,20 @@ class PieceModel:
         self.bytes = [bytes([int(p[1:-1], 16)]) if model.is_byte(i) else b"" if special[i] else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         self.bytes[model.unk_id()] = " ⁇ ".encode()
         self.units = Units(normal)
+        self.name = f"ids {zlib.crc32(repr((pieces, scores.tolist())).encode())}"
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("known", "by_char")}
+        return {k: v for k, v in self.__dict__.items() if k != "by_char"}
 
     def _key(self, left, right):
         return left * (self.unknown + 1) + right
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids, as 32-bit integers end to end."""
-        known: dict[str, bytes] = self.__dict__.setdefault("known", {})
         out: list[bytes] = []
         at = 0
         while at < len(texts):
+            known: dict[str, bytes] = remembered(self.name)
             group, size = [], 0
             while at < len(texts) and (not group or size + len(texts[at]) <= _GROUP_CHARS):
                 units = self.units.split(texts[at])
@@ -141,8 +157,6 @@ class PieceModel:
             missing = {u for units, ids in group if None in ids for u, x in zip(units, ids) if x is None}
             new = dict(zip(missing, self.encode_units(list(map(Units.whole, missing)))))
             out += [b"".join([new[u] if x is None else x for u, x in zip(units, ids)] if None in ids else ids) for units, ids in group]
-            if len(known) > REMEMBERED_UNITS:
-                known.clear()
             known.update(new)
         return out
 
@@ -248,7 +262,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = model.value.encode([x or "" for x in batch["text"].to_pylist()])
             edges = np.append(0, np.cumsum([len(x) // 4 for x in found])).astype(np.int32)
             ids = pa.ListArray.from_arrays(edges, np.frombuffer(b"".join(found), np.int32))
@@ -262,7 +276,7 @@ def decode_documents(tokens: DataFrame, path: str) -> DataFrame:
     model = tokens.sparkSession.sparkContext.broadcast(PieceModel(path))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             ids = batch["token_ids"].fill_null([]) if batch["token_ids"].null_count else batch["token_ids"]
             edges, flat = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False)
             texts = [model.value.decode(flat[a:b]) for a, b in zip(edges, edges[1:])]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applyflow.llm.flat import ALNUM, NOT_SPACE, Block, Spans, blocks, byte_class, covered, mix, windows
+from applyflow.llm.flat import ALNUM, NOT_SPACE, Block, Spans, blocks, byte_class, covered, mix, slices, windows
 from applyflow.llm.tables import table
 
 #: The most common words of each language that has a reference.
@@ -138,7 +138,7 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = _Measure(rules)
-        for batch in batches:
+        for batch in slices(batches):
             names = np.array([x or "" for x in batch["lang"].to_pylist()], object)
             total: dict[str, np.ndarray] = {}
             for at, block in blocks(batch["text"]):
@@ -197,7 +197,7 @@ def quality_report(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = _Measure(rules)
-        for batch in batches:
+        for batch in slices(batches):
             if batch.num_rows:
                 found = _verdicts(batch["text"], batch["lang"].to_pylist(), references, rules, measure)
                 columns = [pa.array(found[x].astype(np.int64)) for x in _MEASURES]
@@ -216,7 +216,7 @@ def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFram
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = _Measure(rules)
-        for batch in batches:
+        for batch in slices(batches):
             if batch.num_rows:
                 kept = _verdicts(batch["text"], batch["lang"].to_pylist(), references, rules, measure)["kept"]
                 yield batch.filter(pa.array(kept))

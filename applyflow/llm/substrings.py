@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applyflow.llm.flat import NOT_SPACE, Block, blocks, covered, windows
+from applyflow.llm.flat import NOT_SPACE, Block, blocks, covered, slices, windows
 from applyflow.llm.tables import table, written
 
 WINDOW_WORDS = 13
@@ -135,7 +135,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, part_byte
     texts = docs.select("doc_id", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             n_words, n_removed, kept = [], [], []
             replies = batch["found"]
             for at, block in blocks(batch["text"]):

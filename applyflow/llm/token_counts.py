@@ -10,13 +10,15 @@ piece and counts as its UTF-8 bytes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from applyflow.llm.pieces import REMEMBERED_UNITS, SPACE, Units, model_path
+from applyflow.llm.flat import slices
+from applyflow.llm.pieces import SPACE, Units, model_path, remembered
 from applyflow.llm.tables import table
 
 UNKNOWN_COST = 10.0
@@ -28,10 +30,11 @@ class TokenCounter:
     def __init__(self, pieces: dict[str, float]) -> None:
         self.pieces = {p.replace(SPACE, " "): s for p, s in pieces.items()}
         self.units = Units(pieces)
+        self.name = f"counts {zlib.crc32(repr(sorted(pieces.items())).encode())}"
         self.unknown = min(self.pieces.values(), default=0.0) - UNKNOWN_COST
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("known", "automaton")}
+        return {k: v for k, v in self.__dict__.items() if k != "automaton"}
 
     @classmethod
     def read(cls, path: str) -> TokenCounter:
@@ -71,9 +74,7 @@ class TokenCounter:
 
     def count(self, text: str) -> tuple[int, float]:
         """Tokens and score of a text with a space put before it; an empty one has none."""
-        known = self.__dict__.setdefault("known", {})
-        if len(known) > REMEMBERED_UNITS:
-            known.clear()
+        known = remembered(self.name)
         units = self.units.split(text)
         found = list(map(known.get, units))
         if None in found:
@@ -89,7 +90,7 @@ def token_counts(docs: DataFrame, path: str) -> DataFrame:
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter.read(path))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [counter.value.count(x.as_py() or "") for x in batch["text"]]
             counts, scores = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts, pa.int64()), pa.array(scores, pa.float64())], ["doc_id", "n_tokens", "score"])

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applyflow.llm.flat import ALNUM, Block, blocks
+from applyflow.llm.flat import ALNUM, Block, blocks, slices
 from applyflow.llm.tables import table
 
 _SIZES = (3, 4, 5)
@@ -200,7 +200,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
     model = docs.sparkSession.sparkContext.broadcast(train_on(docs, labels, rules))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(model.value.score(batch["text"]), pa.float64())], ["doc_id", "score"])
 
     scored = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
