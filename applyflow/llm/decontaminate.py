@@ -3,7 +3,7 @@
 A test item is searched as windows of ten consecutive words; an item of fewer words is one
 window. Words are runs of letters, digits and characters beyond ASCII, with A-Z lower-cased.
 
-Each shard of documents (an Arrow batch) gets an FM-index. Words that no test item has
+Each shard of documents (a piece of an Arrow batch) gets an FM-index. Words that no test item has
 cannot take part in a match: they end a stretch, and stretches shorter than the shortest
 window are left out, so the index holds only what can match. All windows are searched
 backwards together, through the ranks of a wavelet matrix over the Burrows-Wheeler
@@ -16,11 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from applyflow.llm.flat import ALNUM, blocks
+from applyflow.llm.flat import ALNUM, blocks, slices
 from applyflow.llm.tables import table, written
 
 WINDOW_WORDS = 10
@@ -28,6 +29,7 @@ WINDOW_WORDS = 10
 PASS_BYTES = 64 << 20
 #: Every so many positions of a shard are kept for locating finds.
 SAMPLE_EVERY = 8
+SHARD_DOCUMENTS = 2000
 
 
 class WaveletMatrix:
@@ -205,7 +207,7 @@ def _with_finds(docs: DataFrame, benchmark: DataFrame, window: int, pass_bytes:
         schema = StructType([*docs.drop(name).schema.fields, StructField(name, _FOUND)])
 
         def search(batches: Iterator[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in slices(batches, SHARD_DOCUMENTS):
                 if batch.num_rows:
                     n_words, words, items = phrases.value.find(batch["text"])
                     if name in batch.schema.names:
@@ -251,8 +253,8 @@ def cut_test_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     columns = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = batch[name].field("words")
+        for batch in slices(batches):
+            words = pc.struct_field(batch[name], "words")
             rows = np.flatnonzero(np.diff(words.offsets.to_numpy())) if batch.num_rows else []
             texts = batch["text"]
             if len(rows):

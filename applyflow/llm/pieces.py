@@ -30,10 +30,10 @@ SPACE = "▁"
 #: The model's file in the folder named by TOKENIZER_DIR.
 MODEL_FILE = "piece_bpe_32k.model"
 #: Units that a worker remembers; it starts afresh when they are more.
-REMEMBERED_UNITS = 600_000
+REMEMBERED_UNITS = 200_000
 #: Longer units merge one pair at a time from a heap, as rounds over the whole unit would take quadratic time.
 LONG_UNIT = 512
-_GROUP_CHARS = 4_000_000
+_GROUP_CHARS = 1_000_000
 _NONE = np.int64(1 << 30)
 
 
