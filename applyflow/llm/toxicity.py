@@ -30,8 +30,8 @@ _SIZES = (3, 4, 5)
 class ToxicityTraining:
     """The sample that the model learns from: at most so many documents of each label, none longer than max_chars."""
 
-    max_toxic: int = 1000
-    max_clean: int = 2000
+    max_toxic: int = 800
+    max_clean: int = 1600
     max_chars: int = 5000
     passage_words: int = 1
     bucket_bits: int = 17
@@ -182,11 +182,13 @@ def held_out(doc_id: str = "doc_id"):
 
 def train_on(docs: DataFrame, labels: DataFrame, rules: ToxicityTraining = ToxicityTraining()) -> ToxicityModel:
     """Train on a bounded sample of the labelled documents that are not held out, the same in every run."""
-    rows = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where("toxic in (0, 1)"), "doc_id")
-    rows = rows.where(~held_out() & (F.length("text") <= rules.max_chars)).select("text", "toxic", F.xxhash64("doc_id").alias("h"))
-    sample = []
-    for label, most in ((1, rules.max_toxic), (0, rules.max_clean)):
-        sample += rows.where(F.col("toxic") == label).orderBy("h", "text").limit(most).collect()
+    sizes = docs.select("doc_id", F.length("text").alias("chars")).where((F.col("chars") <= rules.max_chars) & ~held_out())
+    rows = sizes.join(labels.select("doc_id", "toxic"), "doc_id").select("doc_id", "toxic", F.xxhash64("doc_id").alias("h"))
+    picked = [
+        rows.where(F.col("toxic") == label).orderBy("h", "doc_id").limit(most) for label, most in ((1, rules.max_toxic), (0, rules.max_clean))
+    ]
+    # Only ids are sorted and joined to labels; the few that are picked then fetch their texts.
+    sample = docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").collect()
     sample.sort(key=lambda r: (r.h, r.text))
     return train([r.text for r in sample], [r.toxic for r in sample], rules)
 
