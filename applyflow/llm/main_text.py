@@ -272,8 +272,10 @@ def train(pages: list[str], rounds: int = 400, at_once: int = 32, seed: int = 0)
 def train_on(pages: DataFrame, most: int = 500, max_chars: int = 50_000) -> Labeller:
     """Train on a bounded sample: at most so many pages with explicit markup, none longer than max_chars; the same in every run."""
     explicit = pages.where((F.length("html") <= max_chars) & F.col("html").rlike("(?i)<(article|main)[ >]"))
-    sample = explicit.select("html", F.xxhash64("html").alias("h")).orderBy("h", "html").limit(most)
-    return train([r.html for r in sample.collect()])
+    picked = explicit.select("page_id", F.xxhash64("page_id").alias("h")).orderBy("h", "page_id").limit(most)
+    # Only ids are sorted; the few that are picked then fetch their pages.
+    sample = pages.select("page_id", "html").join(F.broadcast(picked), "page_id").collect()
+    return train([r.html for r in sorted(sample, key=lambda r: (r.h, r.html or ""))])
 
 
 def main_texts(pages: DataFrame, model: Labeller | None = None) -> DataFrame:
