@@ -60,6 +60,46 @@ def with_position(
     )
 
 
+def running_in_groups(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    last: Sequence[str] = (),
+    highest: Sequence[str] = (),
+    chunk: int = 1_000_000,
+) -> DataFrame:
+    """Carry values forward inside each group, in the order of a unique whole number.
+
+    Adds, for each column of ``last``, ``last_<column>``: its last non-NULL value in
+    the group's earlier rows; and for each of ``highest``, ``highest_<column>``: its
+    largest non-NULL value up to and including the row. A group may hold a large
+    share of all rows, so each window covers at most ``chunk`` consecutive numbers
+    of one group; what earlier chunks pass on is one row per group and chunk.
+    """
+    keys = [*group_cols, "_chunk"]
+    chunked = df.withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk)))
+    ends = chunked.groupBy(*keys).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_col))).alias(f"_end_{c}") for c in last],
+        *[F.max(c).alias(f"_top_{c}") for c in highest],
+    )
+    earlier = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    passed_on = ends.select(
+        *keys,
+        *[F.last(f"_end_{c}", ignorenulls=True).over(earlier).alias(f"_end_{c}") for c in last],
+        *[F.max(f"_top_{c}").over(earlier).alias(f"_top_{c}") for c in highest],
+    )
+    in_chunk = Window.partitionBy(*keys).orderBy(order_col)
+    before, so_far = (in_chunk.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.currentRow))
+    return (
+        chunked.join(passed_on, keys)
+        .withColumns(
+            {f"last_{c}": F.coalesce(F.last(c, ignorenulls=True).over(before), F.col(f"_end_{c}")) for c in last}
+            | {f"highest_{c}": F.greatest(F.max(c).over(so_far), F.col(f"_top_{c}")) for c in highest}
+        )
+        .drop("_chunk", *[f"_end_{c}" for c in last], *[f"_top_{c}" for c in highest])
+    )
+
+
 def rank_within_groups(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -54,18 +54,37 @@ def validate_submissions(subs: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
-def first_new_submissions(subs: DataFrame, apps: DataFrame) -> DataFrame:
+def _after_deletions(valid: DataFrame, apps: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Submissions whose URL no stored row holds any more when their turn comes."""
+    urls = checked_broadcast(valid.select("linkedin_url").distinct())
+    removed = checked_broadcast(deletions.groupBy("id").agg(F.min("seq").alias("_gone")))
+    holders = apps.select("id", "linkedin_url").join(urls, "linkedin_url", "left_semi").join(removed, "id", "left")
+    # The seq that frees the URL; NULL while a row that is never deleted holds it.
+    held = holders.groupBy("linkedin_url").agg(
+        F.when(F.count_if(F.col("_gone").isNull()) == 0, F.max("_gone")).alias("_free"), F.lit(True).alias("_held")
+    )
+    joined = valid.join(checked_broadcast(held), "linkedin_url", "left")
+    return joined.where(F.col("_held").isNull() | (F.col("seq") > F.col("_free"))).drop("_held", "_free")
+
+
+def first_new_submissions(subs: DataFrame, apps: DataFrame, deletions: DataFrame | None = None) -> DataFrame:
     """Valid submissions whose URL is not stored, the lowest seq per URL.
 
+    With ``deletions`` (``id`` and ``seq``), stored rows go in seq order among the
+    submissions: once all rows of a URL are deleted, the next form for it counts.
     The per-URL aggregate keeps one candidate per URL in each task before the
     shuffle, so a URL posted in every batch costs one row per task.
     """
     valid = validate_submissions(subs, dedupe=False).where(F.col("reject_reason").isNull())
+    if deletions is not None:
+        valid = _after_deletions(valid, apps, deletions)
     payload = ["seq", "date_applied", *TYPED_FIELDS]
     firsts = valid.groupBy("linkedin_url").agg(
         F.min_by(F.struct(*payload), F.col("seq")).alias("_s")
     )
     firsts = checked_broadcast(firsts.select("linkedin_url", *[F.col(f"_s.{c}").alias(c) for c in payload]))
+    if deletions is not None:
+        return firsts
     # Stored URLs among the candidates: the stored table is filtered as it is
     # scanned (candidates broadcast when small) rather than shuffled.
     stored = apps.select("linkedin_url").join(firsts.select("linkedin_url"), "linkedin_url", "left_semi")
@@ -114,9 +133,10 @@ def ingest_rows(
     pages: DataFrame,
     high_water: int,
     now: dt.datetime,
+    deletions: DataFrame | None = None,
 ) -> DataFrame:
     """New stored rows (16 columns) plus the ``seq`` of the submission each came from."""
-    firsts = first_new_submissions(subs, apps)
+    firsts = first_new_submissions(subs, apps, deletions)
     postings = latest_postings(pages, firsts.select(F.col("linkedin_url").alias("url")))
     extracted = postings.select(
         F.col("url").alias("linkedin_url"), *[F.col(f).alias(f"x_{f}") for f in POSTING_FIELDS]

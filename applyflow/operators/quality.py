@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from applyflow.functions.dates import utc_day
 from applyflow.functions.components import connected_components
 from applyflow.functions.joins import checked_broadcast
-from applyflow.functions.ordering import with_position
-from applyflow.operators.changes import request_log
-from applyflow.operators.extraction import usable_page
+from applyflow.functions.ordering import rank_within_groups, running_in_groups, with_position
+from applyflow.operators.changes import request_log, valid_edit
+from applyflow.operators.extraction import extract_postings, usable_page
+from applyflow.operators.ingest import first_new_submissions, validate_submissions
+from applyflow.schema import POSTING_FIELDS
 
 RESPONSE_ANSWERS = ("Interviewing", "Offer", "Rejected")
 # Amounts inside salary text: '$', digits and commas, optionally '.' and digits.
@@ -107,6 +109,70 @@ def status_transitions(apps: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def status_history(apps: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per stored row: its stays in a status, in order, with the time each began and ended.
+
+    The first stay has the stored status and no known beginning. A change to the
+    status already held starts no stay. A request takes effect when it is handled,
+    in seq order, so a stay begins at the latest request time seen so far.
+    """
+    requested = checked_broadcast(changes.select("id").distinct())
+    stored = checked_broadcast(apps.join(requested, "id", "left_semi").select("id", F.col("status").alias("_stored")))
+    moves = changes.dropDuplicates(["seq"]).select("id", "seq", "status", "requested_at").join(stored, "id")
+    moves = running_in_groups(moves, ["id"], "seq", last=["status"], highest=["requested_at"])
+    held = F.coalesce("last_status", "_stored")
+    begun = moves.where(~held.eqNullSafe(F.col("status"))).select(
+        "id", "seq", "status", F.col("highest_requested_at").alias("valid_from")
+    )
+    ranked = rank_within_groups(begun.checkpoint(), ["id"], "seq")
+    later = ranked.select("id", (F.col("pos_in_group") + 1).alias("pos"), "status", "valid_from")
+    first = apps.select("id", F.lit(1).alias("pos"), "status", F.lit(None).cast("timestamp").alias("valid_from"))
+    ends = later.select("id", (F.col("pos") - 1).alias("pos"), F.col("valid_from").alias("valid_to"))
+    return first.unionByName(later).join(ends, ["id", "pos"], "left")
+
+
+def posting_changes(pages: DataFrame) -> DataFrame:
+    """Each posting field that a later fetch of the same URL shows with another text.
+
+    A field's known value is the last text found for it, so failed fetches and
+    pages without the field change nothing. Descriptions are not compared.
+    """
+    fields = [f for f in POSTING_FIELDS if f != "description"]
+    postings = extract_postings(pages, keep=("page_id", "url", "fetched_at"))
+    found = postings.select("page_id", "url", "fetched_at", *[F.nullif(F.col(f), F.lit("")).alias(f) for f in fields])
+    # Written once: the values are read for each chunk's end and for each page.
+    known = running_in_groups(found.checkpoint(), ["url"], "page_id", last=fields)
+    pairs = F.array(
+        *[F.struct(F.lit(f).alias("field"), F.col(f"last_{f}").alias("old_value"), F.col(f).alias("new_value")) for f in fields]
+    )
+    rows = known.select("page_id", "url", "fetched_at", F.inline(pairs))
+    # A comparison with NULL is not true, so unknown and missing values give no row.
+    return rows.where(F.col("old_value") != F.col("new_value")).select(
+        "page_id", "field", "url", "fetched_at", "old_value", "new_value"
+    )
+
+
+def request_outcomes(apps: DataFrame, subs: DataFrame, log: DataFrame) -> DataFrame:
+    """What became of each form and change request when all are handled in seq order.
+
+    A form is applied, a duplicate, or rejected for its reason; a change is applied, invalid, or
+    finds no row, be it unknown or deleted before. ``log`` has the five kinds of change request.
+    """
+    forms = validate_submissions(subs).select("seq", "reject_reason")
+    added = first_new_submissions(subs, apps, log.where(F.col("kind") == "deletion")).select("seq", F.lit("applied").alias("_added"))
+    form_rows = forms.join(added, "seq", "left").select(
+        "seq", F.lit("submission").alias("kind"), F.coalesce("reject_reason", "_added", F.lit("duplicate")).alias("outcome")
+    )
+    requested = log.groupBy("id").agg(F.min(F.when(F.col("kind") == "deletion", F.col("seq"))).alias("_deleted"))
+    stored = checked_broadcast(checked_broadcast(requested).join(apps.select("id"), "id", "left_semi").withColumn("_stored", F.lit(True)))
+    there = F.col("_stored").isNotNull() & (F.col("_deleted").isNull() | (F.col("seq") <= F.col("_deleted")))
+    invalid = (F.col("kind") == "edit") & ~valid_edit(F.col("job_title"), F.col("company"))
+    change_rows = log.dropDuplicates(["seq"]).join(stored, "id", "left").select(
+        "seq", "kind", F.when(invalid, "invalid").when(there, "applied").otherwise("not_found").alias("outcome")
+    )
+    return form_rows.unionByName(change_rows)
+
+
 def days_to_first_response(apps: DataFrame, changes: DataFrame) -> DataFrame:
     """Per application with an answer: the earliest answer and its delay in days."""
     answers = changes.where(

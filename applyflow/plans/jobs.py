@@ -146,6 +146,60 @@ def apply_requests_job(
     return store.read(nxt)
 
 
+def update_job(
+    spark: SparkSession,
+    root: str,
+    apps: DataFrame | str,
+    subs: DataFrame,
+    log: DataFrame,
+    pages: DataFrame,
+    now: dt.datetime,
+    high_water: int | None = None,
+) -> tuple[DataFrame, int]:
+    """Handle every new form and change request in one seq order, and commit the result.
+
+    A form is added unless a row with its URL is in the table when its turn comes, so a
+    URL may be added again after its rows are deleted. Rejected forms go to ``quarantine``
+    with their reason. Each commit keeps the forms and requests it handled, so a rerun
+    handles none twice. If some come late, all so far are applied to version 0 in seq
+    order, which numbers the added rows anew. Returns the table and the high-water id.
+    """
+    store = VersionedTable(spark, root)
+    if high_water is None:
+        high_water = max_or(_frame(spark, apps), "id", 0)
+    version, meta = bootstrap(store, apps, {"high_water": high_water, "last_seq": None})
+    paths, rows, earlier, ends = {}, {}, {}, []
+    for name, given in (("forms", subs), ("requests", log)):
+        earlier[name] = handled(spark, store, name)
+        new = given if earlier[name] is None else given.join(earlier[name].select("seq"), "seq", "left_anti").select(given.columns)
+        paths[name] = store.side_path(name, version + 1)
+        new.write.parquet(paths[name])
+        rows[name] = spark.read.schema(given.schema).parquet(paths[name])
+        ends += [seq for seq in rows[name].agg(F.min("seq"), F.max("seq")).first() if seq is not None]
+    if not ends:
+        return store.read(version), int(meta["high_water"])
+    quarantine = store.side_path("quarantine", version + 1)
+    validate_submissions(rows["forms"]).where(F.col("reject_reason").isNotNull()).write.parquet(quarantine)
+    last = meta["last_seq"]
+    current, issued = store.read(version), int(meta["high_water"])
+    if last is not None and min(ends) < last:
+        first_version, first_meta = store.commits()[0]
+        current, issued = store.read(first_version), int(first_meta["high_water"])
+        rows = {name: new.unionByName(earlier[name]) for name, new in rows.items()}
+    deletions = rows["requests"].where(F.col("kind") == "deletion").select("id", "seq")
+    added_path = store.side_path("added", version + 1)
+    ingest_rows(current, rows["forms"], pages, issued, now, deletions).select(*APPLICATION_COLUMNS).write.parquet(added_path)
+    added = spark.read.parquet(added_path)
+    issued = max_or(added, "id", issued)
+    nxt = store.commit(
+        apply_requests(current, rows["requests"], pages).unionByName(added),
+        {"high_water": issued, "last_seq": max(ends + [last or 0]), "quarantine": quarantine, "added": added_path, **paths},
+        version=version + 1,
+        sort_within=APPLICATIONS_LAYOUT,
+    )
+    return store.read(nxt), issued
+
+
 def numbered_log(log: DataFrame, batch_size: int) -> DataFrame:
     """Distinct requests with their batch number in seq order (``batch`` from 0)."""
     distinct = log.dropDuplicates(["kind", "seq"])

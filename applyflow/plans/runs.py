@@ -372,6 +372,26 @@ def run_apply_all_requests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_full_update(spark: SparkSession, root: str, now: dt.datetime = NOW) -> DataFrame:
+    """Apply every posted form and change request to the stored table in one seq order."""
+    updated, _ = jobs.update_job(
+        spark,
+        new_state_folder(spark, "update"),
+        table_path(root, "applications"),
+        read_table(spark, root, "submissions"),
+        changes.request_log(**_requests(spark, root)),
+        _pages(spark, root),
+        now,
+        high_water=high_water_id(spark, root),
+    )
+    return updated
+
+
+def run_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    log = changes.request_log(**_requests(spark, root))
+    return quality.request_outcomes(_apps(spark, root), read_table(spark, root, "submissions"), log)
+
+
 def run_replay_request_batches(spark: SparkSession, root: str, batch_size: int = REPLAY_BATCH) -> DataFrame:
     """Apply the request log in seq-ordered batches of ``batch_size``, one committed version per batch."""
     log = changes.request_log(**_requests(spark, root))
@@ -419,6 +439,14 @@ def run_status_transitions(spark: SparkSession, root: str) -> DataFrame:
     return quality.status_transitions(_apps(spark, root), read_table(spark, root, "status_changes"))
 
 
+def run_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return quality.status_history(_apps(spark, root), read_table(spark, root, "status_changes"))
+
+
+def run_posting_changes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.posting_changes(_pages(spark, root))
+
+
 def run_days_to_first_response(spark: SparkSession, root: str) -> DataFrame:
     return quality.days_to_first_response(_apps(spark, root), read_table(spark, root, "status_changes"))
 
@@ -493,6 +521,13 @@ def run_stream_apply_status_changes(spark: SparkSession, root: str) -> DataFrame
     )
 
 
+def run_stream_apply_all_requests(spark: SparkSession, root: str) -> DataFrame:
+    log = changes.request_log(**{name: _stream(spark, root, name) for name in _requests(spark, root)})
+    return streams.stream_apply_requests(
+        spark, table_path(root, "applications"), log, _pages(spark, root), new_state_folder(spark, "stream_requests")
+    )
+
+
 def run_stream_extract_postings(spark: SparkSession, root: str) -> DataFrame:
     return streams.stream_extract_postings(
         spark, _stream(spark, root, "posting_pages"), new_state_folder(spark, "stream_postings")
