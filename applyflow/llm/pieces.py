@@ -16,6 +16,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from applyflow.llm.tables import table
 SPACE = "▁"
 #: The model's file in the folder named by TOKENIZER_DIR.
 MODEL_FILE = "piece_bpe_32k.model"
-#: Units that a worker remembers; it starts afresh when they are more.
+#: Units that a worker remembers; it forgets half of them when they are more.
 REMEMBERED_UNITS = 200_000
 #: Longer units merge one pair at a time from a heap, as rounds over the whole unit would take quadratic time.
 LONG_UNIT = 512
@@ -69,11 +70,16 @@ _remembered: dict[str, dict] = {}
 
 
 def remembered(vocabulary: str) -> dict:
-    """The units met so far with what was found for them; those of another vocabulary are forgotten, and all once they are many."""
+    """The units met so far with what was found for them; those of another vocabulary are forgotten.
+
+    Once they are many, the later half goes: common units are met early.
+    """
     known = _remembered.get(vocabulary)
     if known is None or len(known) > REMEMBERED_UNITS:
+        kept = islice((known or {}).items(), REMEMBERED_UNITS // 2)
+        known = dict(kept)
         _remembered.clear()
-        known = _remembered[vocabulary] = {}
+        _remembered[vocabulary] = known
     return known
 
 

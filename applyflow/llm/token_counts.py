@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +22,7 @@ from applyflow.llm.pieces import SPACE, Units, model_path, remembered
 from applyflow.llm.tables import table
 
 UNKNOWN_COST = 10.0
+_NEVER = float("-inf")
 
 
 class TokenCounter:
@@ -29,6 +30,7 @@ class TokenCounter:
 
     def __init__(self, pieces: dict[str, float]) -> None:
         self.pieces = {p.replace(SPACE, " "): s for p, s in pieces.items()}
+        self.single = {p for p in self.pieces if len(p) == 1}
         self.units = Units(pieces)
         self.name = f"counts {zlib.crc32(repr(sorted(pieces.items())).encode())}"
         self.unknown = min(self.pieces.values(), default=0.0) - UNKNOWN_COST
@@ -52,25 +54,21 @@ class TokenCounter:
 
             automaton = self.automaton = ahocorasick.Automaton()
             for piece, score in self.pieces.items():
-                automaton.add_word(piece, (len(piece), score))
+                automaton.add_word(piece, (len(piece), score, 1))
             automaton.make_automaton()
-        scores, counts = [0.0], [0]
-        matches = automaton.iter(text) if self.pieces else iter(())
-        end, found = next(matches, (-1, None))
-        for at, char in enumerate(text):
-            best, count, single = -np.inf, 0, False
-            while end == at:  # longest piece first
-                length, score = found
-                score += scores[at + 1 - length]
-                single |= length == 1
-                if score > best:
-                    best, count = score, counts[at + 1 - length] + 1
-                end, found = next(matches, (-1, None))
-            if not single and scores[at] + self.unknown > best:
-                best, count = scores[at] + self.unknown, counts[at] + len(char.encode("utf-8", "replace"))
-            scores.append(best)
-            counts.append(count)
-        return counts[-1], scores[-1]
+        matches = automaton.iter(text) if self.pieces else ()  # by their ends, the longest first
+        if not self.single.issuperset(text):
+            foreign = [(i, (1, self.unknown, len(c.encode("utf-8", "replace")))) for i, c in enumerate(text) if c not in self.single]
+            matches = sorted([*matches, *foreign], key=itemgetter(0))
+        # What is known up to each place; -1, the last, stands for the place before the text.
+        scores, counts = [_NEVER] * len(text) + [0.0], [0] * (len(text) + 1)
+        for end, (length, score, tokens) in matches:
+            begin = end - length
+            score += scores[begin]
+            if score > scores[end]:
+                scores[end] = score
+                counts[end] = counts[begin] + tokens
+        return counts[len(text) - 1], scores[len(text) - 1]
 
     def count(self, text: str) -> tuple[int, float]:
         """Tokens and score of a text with a space put before it; an empty one has none."""
