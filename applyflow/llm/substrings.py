@@ -17,6 +17,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,65 +56,108 @@ def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def _dealt(docs: np.ndarray, parts: np.ndarray, paths: np.ndarray) -> pa.RecordBatch:
-    """A row for each part: its documents, how many suffixes each has there, and the paths of these in order."""
+def _repeats(owner: np.ndarray, paths: np.ndarray) -> np.ndarray:
+    """Which suffixes have the path of another one whose document has a smaller id."""
+    order = np.argsort(paths)
+    ordered, owners = paths[order], owner[order]
+    nodes = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    earliest = np.minimum.reduceat(owners, nodes)
+    out = np.empty(len(owner), bool)
+    out[order] = owners > np.repeat(earliest, np.diff(np.append(nodes, len(owner))))
+    return out
+
+
+def _packed(flags: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The runs of flags with any set, and the bits of each of these runs."""
+    some = np.flatnonzero(np.add.reduceat(flags, begins, dtype=np.int64))
+    ends = np.append(begins[1:], len(flags))
+    return some, [np.packbits(flags[a:b]).tobytes() for a, b in zip(begins[some].tolist(), ends[some].tolist())]
+
+
+_DEALT = pa.schema(
+    [("part", pa.int64()), ("turn", pa.int64()), ("docs", pa.list_(pa.int64())), ("marks", pa.list_(pa.int32()))]
+    + [("sizes", pa.list_(pa.int32())), ("paths", pa.binary()), ("known", pa.list_(pa.binary()))]
+)
+
+
+def _dealt(ids: np.ndarray, marks: np.ndarray, row: np.ndarray, parts: np.ndarray, paths: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A row for each part: its documents, how many suffixes each has there, and the paths of these in order.
+
+    A suffix that repeats a smaller document's among those given is known to go, so it stays out of the tree. A passage
+    of a large share of all documents thus costs its part one suffix a turn. One more row carries what is known.
+    """
+    turn = int(paths[0] ^ np.uint64(len(paths))) >> 1
+    known = _repeats(ids[row], paths)
+    begins = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+    some, flags = _packed(known, begins)
+    if len(some):
+        of = row[begins[some]]
+        columns = [[int(parts[0])], [turn], [ids[of]], [marks[of]], [None], [None], [flags]]
+        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, _DEALT.types)], schema=_DEALT)
+    row, parts, paths = row[~known], parts[~known], paths[~known]
     order = np.argsort(parts.astype(np.uint16) if parts.max() < 1 << 16 else parts, kind="stable")
-    docs, parts, paths = docs[order], parts[order], paths[order]
-    runs = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (parts[1:] != parts[:-1])))
-    sizes = np.diff(np.append(runs, len(docs))).astype(np.int32)
+    row, parts, paths = row[order], parts[order], paths[order]
+    runs = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (parts[1:] != parts[:-1])))
+    sizes = np.diff(np.append(runs, len(row))).astype(np.int32)
     first = np.flatnonzero(np.append(True, parts[runs][1:] != parts[runs][:-1]))
     edges = np.append(first, len(runs)).astype(np.int32)
-    cuts = np.append(runs, len(docs))[edges].tolist()
+    cuts = np.append(runs, len(row))[edges].tolist()
     columns = [
         pa.array(parts[runs][first], pa.int64()),
-        pa.ListArray.from_arrays(edges, docs[runs]),
+        pa.array(np.full(len(first), turn), pa.int64()),
+        pa.ListArray.from_arrays(edges, ids[row[runs]]),
+        pa.ListArray.from_arrays(edges, marks[row[runs]]),
         pa.ListArray.from_arrays(edges, sizes),
         pa.array([_pack(paths[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        pa.nulls(len(first), pa.list_(pa.binary())),
     ]
-    return pa.RecordBatch.from_arrays(columns, ["part", "docs", "sizes", "paths"])
+    yield pa.RecordBatch.from_arrays(columns, schema=_DEALT)
+
+
+def _marked(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and a mark that tells texts with the same doc_id apart."""
+    return docs.select("doc_id", "text", F.hash("text").alias("mark"))
 
 
 def repeated_suffixes(docs: DataFrame, bits: int, window: int = WINDOW_WORDS) -> DataFrame:
     """The suffixes whose first words are also in a document with a smaller id.
 
-    A row (doc_id, part, flags) for each document and part with such a suffix; flags has a bit for each
-    suffix of the document in this part, in order. There are 2**bits parts.
+    Flags have a bit for each suffix, in order. A row with part -1 flags suffixes of a whole document; rows with other
+    parts flag those that are left, for each of the 2**bits parts that has any. Rows of one turn belong together.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+            ids, marks = (batch[x].to_numpy(zero_copy_only=False) for x in ("doc_id", "mark"))
             found, n = [], 0
             for at, block in blocks(batch["text"]):
                 text, _, parts, paths = _suffixes(block, window, bits)
-                found.append((ids[text + at], parts, paths))
+                found.append((text + at, parts, paths))
                 n += len(text)
                 if n >= _DEALT_SUFFIXES:
-                    yield _dealt(*(np.concatenate(x) for x in zip(*found)))
+                    yield from _dealt(ids, marks, *(np.concatenate(x) for x in zip(*found)))
                     found, n = [], 0
             if n:
-                yield _dealt(*(np.concatenate(x) for x in zip(*found)))
-
-    def subtree(part: pa.Table) -> pa.Table:
-        docs, sizes = (np.concatenate([x.values.to_numpy() for x in part[c]]) for c in ("docs", "sizes"))
-        paths = _unpack(part["paths"])
-        owner = np.repeat(docs, sizes)
-        order = np.argsort(paths)
-        paths = paths[order]
-        nodes = np.flatnonzero(np.append(True, paths[1:] != paths[:-1]))
-        owner = owner[order]
-        earliest = np.minimum.reduceat(owner, nodes)
-        repeated = np.empty(len(owner), bool)
-        repeated[order] = owner > np.repeat(earliest, np.diff(np.append(nodes, len(owner))))
-        begins = np.cumsum(sizes) - sizes
-        some = np.flatnonzero(np.add.reduceat(repeated, begins, dtype=np.int64))
-        flags = [np.packbits(repeated[a : a + n]).tobytes() for a, n in zip(begins[some].tolist(), sizes[some].tolist())]
-        number = pa.array(np.full(len(some), part["part"][0].as_py()), pa.int64())
-        return pa.table([pa.array(docs[some], pa.int64()), number, pa.array(flags, pa.binary())], ["doc_id", "part", "flags"])
-
-    dealt = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    dealt = dealt.mapInArrow(deal, "part long, docs array<long>, sizes array<int>, paths binary")
-    return dealt.groupBy("part").applyInArrow(subtree, "doc_id long, part long, flags binary")
+                yield from _dealt(ids, marks, *(np.concatenate(x) for x in zip(*found)))
+
+    def subtree(rows: pa.Table) -> pa.Table:
+        flat = lambda some, name: some[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        turns = lambda some: np.repeat(some["turn"].to_numpy(), pc.list_value_length(some["docs"]).to_numpy())
+        known, tree = rows.filter(pc.is_valid(rows["known"])), rows.filter(pc.is_null(rows["known"]))
+        docs, marks, turn = flat(known, "docs"), flat(known, "marks"), turns(known)
+        part, flags = np.full(len(docs), -1), flat(known, "known").tolist()
+        if tree.num_rows:
+            owner, sizes = flat(tree, "docs"), flat(tree, "sizes")
+            some, more = _packed(_repeats(np.repeat(owner, sizes), _unpack(tree["paths"])), np.cumsum(sizes) - sizes)
+            docs, marks = np.append(docs, owner[some]), np.append(marks, flat(tree, "marks")[some])
+            turn, part = np.append(turn, turns(tree)[some]), np.append(part, np.full(len(some), tree["part"][0].as_py()))
+            flags += more
+        columns = [pa.array(x, t) for x, t in ((docs, pa.int64()), (marks, pa.int32()), (turn, pa.int64()), (part, pa.int64()), (flags, pa.binary()))]
+        return pa.table(columns, ["doc_id", "mark", "turn", "part", "flags"])
+
+    dealt = _marked(docs.where(F.col("doc_id").isNotNull())).withColumn("doc_id", F.col("doc_id").cast("long"))
+    dealt = dealt.mapInArrow(deal, "part long, turn long, docs array<long>, marks array<int>, sizes array<int>, paths binary, known array<binary>")
+    return dealt.groupBy("part").applyInArrow(subtree, "doc_id long, mark int, turn long, part long, flags binary")
 
 
 def part_bits(docs: DataFrame, part_bytes: int = PART_BYTES) -> int:
@@ -127,12 +171,11 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, part_byte
 
     ``docs`` has doc_id (a whole number) and text; other columns are ignored. A word goes if a window that
     covers it also begins in a document with a smaller id; a repeat within one document stays. A null text
-    has no words; rows that share an id are one document to each other, and a null id has no earlier one.
+    has no words; rows that share an id do not repeat each other, and a null id has no earlier one.
     """
     bits = part_bits(docs, part_bytes)
     found = written(repeated_suffixes(docs, bits, window), "substrings")
-    found = found.groupBy("doc_id").agg(F.collect_list(F.struct("part", "flags")).alias("found"))
-    texts = docs.select("doc_id", "text")
+    found = found.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("turn", "part", "flags")).alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -154,19 +197,25 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, part_byte
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "text"])
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_removed long, text string"
-    return texts.join(found, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(cut, schema)
+    return _marked(docs).join(found, ["doc_id", "mark"], "left").select("doc_id", "text", "found").mapInArrow(cut, schema)
 
 
-def _flagged(parts: np.ndarray, reply: pa.StructScalar) -> np.ndarray:
-    """The suffixes of one document whose bit is set."""
-    order = np.argsort(parts, kind="stable")
-    ordered = parts[order]
-    out = []
+def _flagged(parts: np.ndarray, reply: pa.ListScalar) -> np.ndarray:
+    """The suffixes of one document whose bit is set. Of repeated rows, any one's turn tells all."""
     rows = reply.values
-    for part, flags in zip(rows.field("part").to_pylist(), rows.field("flags").to_pylist()):
-        a, b = np.searchsorted(ordered, [part, part + 1])
-        out.append(order[a:b][np.unpackbits(np.frombuffer(flags, np.uint8), count=b - a).view(bool)])
-    return np.concatenate(out)
+    turns = rows.field("turn").to_numpy()
+    rows = rows.filter(pa.array(turns == turns.min()))
+    replies = sorted(zip(rows.field("part").to_pylist(), rows.field("flags").to_pylist()))
+    bits = lambda flags, n: np.unpackbits(np.frombuffer(flags, np.uint8), count=n).view(bool)
+    gone = bits(replies[0][1], len(parts)) if replies[0][0] < 0 else np.zeros(len(parts), bool)
+    left = np.flatnonzero(~gone)
+    left = left[np.argsort(parts[left], kind="stable")]
+    ordered = parts[left]
+    for part, flags in replies:
+        if part >= 0:
+            a, b = np.searchsorted(ordered, [part, part + 1])
+            gone[left[a:b]] = bits(flags, b - a)
+    return np.flatnonzero(gone)
 
 
 def substring_report(docs: DataFrame, window: int = WINDOW_WORDS, part_bytes: int = PART_BYTES) -> DataFrame:

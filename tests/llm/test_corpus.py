@@ -128,6 +128,18 @@ def test_substrings_by_brute_force(spark, texts):
         assert (r.n_words, r.n_removed, r.kept_sha256) == (len(w), len(gone), sha(" ".join(x for j, x in enumerate(w) if j not in gone)))
 
 
+def test_substrings_where_ids_repeat(spark):
+    shared = [prose(20) for _ in range(3)]
+    rows = [(1, shared[0]), (1, f"{prose(5)} {shared[1]}"), (2, f"{shared[1]} {prose(30)} {shared[2]}"), (2, f"{prose(3)} {shared[0]}"), (2, f"{prose(3)} {shared[2]}")]
+    rows = [(i, x, len(x.split())) for i, x in rows for _ in range(3)]  # each row three times
+    removed = {rows[6][1]: 20, rows[9][1]: 20}
+    for partitions in (1, 7):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, n int").repartition(partitions)
+        for window in (13, 4):
+            found = sorted((r.doc_id, r.n_words, r.n_removed) for r in substrings.cut_repeated_passages(docs, window, part_bytes=100).collect())
+            assert found == sorted((i, n, removed.get(x, 0)) for i, x, n in rows)
+
+
 @pytest.mark.parametrize("pass_bytes", [64 << 20, 150])
 def test_contamination_by_brute_force(spark, texts, pass_bytes):
     items = [("b", texts[12][60:400]), ("a", "É, ü"), ("a", "E f! G"), ("c", None), ("d", ""), (None, "k L m"), ("e", prose(30)), ("é", "日本")]
