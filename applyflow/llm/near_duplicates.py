@@ -8,7 +8,9 @@ Candidates come from improved consistent weighted sampling: each of its samples
 two texts with the probability of their similarity. Texts that agree on all samples of a band
 share a bucket. Each bucket is compared with its most central text only, the one that shares
 the most buckets overall, so the work is linear in a bucket's size, however many copies of one
-text there are. Exact copies count as one text until the end.
+text there are. Where that leaves a bucket in several classes, all of it is also compared with
+the most central text of another class, which finds texts that resemble a member but not the
+centre. Exact copies count as one text until the end.
 """
 
 from __future__ import annotations
@@ -165,20 +167,34 @@ def signatures(docs: DataFrame, shares: np.ndarray, rules: NearDuplicateRules =
     return rows.mapInArrow(sign, schema)
 
 
-def candidate_pairs(texts: DataFrame, bands: list[str]) -> DataFrame:
-    """(text, centre): each text with the most central text of each of its buckets."""
+def bucket_members(texts: DataFrame, bands: list[str]) -> DataFrame:
+    """(band, bucket, text_id, centrality) for buckets of several texts; central texts share many buckets with many others."""
     members = written(texts.select("text_id", F.posexplode(F.array(*bands)).alias("band", "bucket")), "near_duplicates")
     sizes = members.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = members.join(sizes, ["band", "bucket"])
-    shared = written(shared, "near_duplicates")
-    central = shared.groupBy("text_id").agg(F.sum(F.log2("n")).alias("centrality"))
-    centres = (
-        shared.join(central, "text_id")
-        .groupBy("band", "bucket")
-        .agg(F.max(F.struct(F.round("centrality", 6).alias("centrality"), (-F.col("text_id")).alias("first"))).alias("top"))
-        .select("band", "bucket", (-F.col("top.first")).alias("centre"))
-    )
-    return shared.join(centres, ["band", "bucket"]).where("text_id != centre").select("text_id", "centre").distinct()
+    shared = written(members.join(sizes, ["band", "bucket"]), "near_duplicates")
+    central = shared.groupBy("text_id").agg(F.round(F.sum(F.log2("n")), 6).alias("centrality"))
+    return written(shared.drop("n").join(central, "text_id"), "near_duplicates")
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """The most central text of each bucket, with its class; of equally central ones the first."""
+    top = F.max(F.struct("centrality", (-F.col("text_id")).alias("first"), "class")).alias("top")
+    return members.groupBy("band", "bucket").agg(top).select("band", "bucket", (-F.col("top.first")).alias("centre"), F.col("top.class").alias("centre_class"))
+
+
+def candidate_pairs(members: DataFrame, classes: DataFrame | None = None) -> DataFrame:
+    """(text_id, centre): each text with the most central text of each of its buckets.
+
+    With ``classes`` (node, label) found so far, each text with the most central text outside the class of that
+    centre instead, unless both are in one class already.
+    """
+    if classes is None:
+        members = members.withColumn("class", F.col("text_id"))
+        centres = _centres(members)
+    else:
+        members = members.join(classes, members["text_id"] == classes["node"], "left").withColumn("class", F.coalesce("label", "text_id")).drop("node", "label")
+        centres = _centres(members.join(_centres(members), ["band", "bucket"]).where("class != centre_class"))
+    return members.join(centres, ["band", "bucket"]).where("class != centre_class").select("text_id", "centre").distinct()
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, shares: np.ndarray, rules: NearDuplicateRules = NearDuplicateRules()) -> DataFrame:
@@ -224,9 +240,10 @@ def near_duplicate_classes(docs: DataFrame, rules: NearDuplicateRules = NearDupl
     signed = written(signatures(rows.where("doc_id is not null"), shares, rules), "near_duplicates")
     texts = signed.groupBy("digest").agg(F.min("doc_id").alias("text_id"), *(F.min(x).alias(x) for x in bands))
     texts = written(texts, "near_duplicates")
-    pairs = written(candidate_pairs(texts, bands), "near_duplicates")
-    links = similar_pairs(pairs, rows, shares, rules)
-    labels = connected_components(links, "text_id", "centre")
+    members = bucket_members(texts, bands)
+    links = written(similar_pairs(written(candidate_pairs(members), "near_duplicates"), rows, shares, rules), "near_duplicates")
+    pairs = written(candidate_pairs(members, connected_components(links, "text_id", "centre")), "near_duplicates")
+    labels = connected_components(links.unionByName(similar_pairs(pairs, rows, shares, rules)), "text_id", "centre")
     classes = texts.select("digest", "text_id").join(labels, texts["text_id"] == labels["node"], "left")
     classes = classes.select("digest", F.coalesce("label", "text_id").alias("class_id"))
     members = signed.select("doc_id", "digest").join(classes, "digest").select("doc_id", "class_id").distinct()
