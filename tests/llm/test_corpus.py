@@ -106,6 +106,14 @@ def test_near_duplicates_by_brute_force(spark):
     assert near_duplicates.keep_one_of_each(table(spark, texts)).columns == table(spark, []).columns
 
 
+def test_buckets_in_several_classes_get_a_second_centre(spark):
+    members = [(0, 7, 1, 3.0), (0, 7, 2, 2.0), (0, 7, 3, 1.0), (0, 7, 4, 1.0), (1, 9, 1, 3.0), (1, 9, 2, 2.0)]
+    members = spark.createDataFrame(members, "band int, bucket long, text_id long, centrality double")
+    pairs = lambda *classes: {tuple(r) for r in near_duplicates.candidate_pairs(members, *classes).collect()}
+    assert pairs() == {(2, 1), (3, 1), (4, 1)}
+    assert pairs(spark.createDataFrame([(1, 1), (2, 1)], "node long, label long")) == {(1, 3), (2, 3), (4, 3)}
+
+
 def test_weighted_samples_agree_as_often_as_bags_are_similar():
     shingles = RNG.integers(0, 2**63, 300).astype(np.uint64)
     u, v = RNG.uniform(0.5, 3, 200), RNG.uniform(0.5, 3, 200)
