@@ -59,8 +59,15 @@ def test_filters_and_columns_reach_the_scan(spark):
 
 def test_report_scans_the_table_once(spark):
     apps = read_applications(spark, data_dir("sf0.001"))
-    plan = plan_of(analytics_report(apps, runs.AS_OF))
-    assert plan.count("Scan parquet") == 0
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    assert analytics_report(apps.mapInArrow(counted, apps.schema), runs.AS_OF).count() > 0
+    assert read.value == apps.count()
 
 
 def test_change_batches_do_not_shuffle_the_stored_table(spark):

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from applyflow.functions.ordering import rank_within_groups, with_position
+from applyflow.operators import ingest as I
 from applyflow.operators import listing as L
+from applyflow.operators import quality as Q
 from applyflow.operators import reports as R
 from applyflow.operators import trends as T
 from applyflow.sources.tables import apply_defaults, read_applications
@@ -219,3 +221,88 @@ def test_series_match_plain_python(spark, as_of):
             end = start.replace(day=calendar.monthrange(start.year, start.month)[1])
             assert (m.start_date, m.end_date, m.label) == (start, end, start.strftime("%b %Y"))
             assert m.cnt == sum(1 for d in dates if start <= d <= end)
+
+
+def rows_of(df, *columns):
+    return sorted((tuple(r) for r in df.select(*columns or df.columns).collect()), key=repr)
+
+
+def test_company_reports(apps):
+    assert rows_of(R.company_funnel(apps)) == sorted(
+        [
+            # company, total, applied, interviewing, offer, rejected, withdrawn, other, response rate
+            ("Acme", 2, 1, 0, 0, 0, 0, 1, 0),
+            ("Zinc", 1, 0, 1, 0, 0, 0, 0, 100),
+            ("acme", 1, 0, 0, 0, 1, 0, 0, 0),
+            ("Birch", 2, 2, 0, 0, 0, 0, 0, 0),
+            ("École", 1, 1, 0, 0, 0, 0, 0, 0),
+            ("", 1, 1, 0, 0, 0, 0, 0, 0),
+        ],
+        key=repr,
+    )
+    stale = R.stale_by_company(apps, AS_OF)
+    assert rows_of(stale, "company", "warning", "critical") == [("", 0, 1), ("Birch", 1, 0), ("École", 1, 0)]
+
+
+def test_criteria_breakdown(apps):
+    contract = F.when(F.col("id") <= 2, "Contract").when(F.col("id") == 3, "Full-time").otherwise("")
+    table = apps.withColumn("employment_type", contract)
+    for c in ("job_function", "industries"):
+        table = table.withColumn(c, F.lit(None).cast("string"))
+    assert rows_of(R.criteria_breakdown(table), "field", "pos", "value", "cnt") == [
+        ("employment_type", 1, "Contract", 2),
+        ("employment_type", 2, "Full-time", 1),
+        ("seniority_level", 1, "Entry level", 3),
+        ("seniority_level", 2, "Associate", 2),
+        ("seniority_level", 3, "Director", 1),
+    ]
+
+
+def test_weekly_status_mix_and_cohorts(apps):
+    mix = T.weekly_status_mix(apps, AS_OF).where("cnt > 0")
+    assert rows_of(mix, "pos", "status", "cnt") == [
+        (10, "Applied", 2), (11, "Applied", 1), (11, "Rejected", 1), (12, "Applied", 1), (12, "Interviewing", 1), (9, "Applied", 1)
+    ]
+    cohorts = R.cohort_response_rates(apps)
+    assert rows_of(cohorts, "month", "total", "responded", "rejected", "response_rate") == [(D("2023-02-01"), 2, 0, 0, 0), (D("2023-03-01"), 6, 1, 1, 17)]
+
+
+def test_follow_ups_days_and_lookups(spark, apps):
+    queue = L.follow_up_queue(apps, AS_OF)
+    assert rows_of(queue, "pos", "id", "days_since", "stale_level") == [(1, 7, 21, "critical"), (2, 6, 20, "warning"), (3, 5, 14, "warning")]
+    assert rows_of(L.applications_on(apps, AS_OF), "pos", "id") == [(1, 2), (2, 1)]
+    ids = spark.createDataFrame([(2,), (2,), (99,)], "id BIGINT")
+    assert rows_of(L.lookup_by_id(apps, ids)) == [(2, True, AS_OF, "u2"), (99, False, None, None)]
+
+
+def test_duplicates_show_the_first_stored_row(spark, apps):
+    table = apps.withColumn("linkedin_url", F.when(F.col("id").isin(3, 8), "u3").otherwise(F.col("linkedin_url")))
+    subs = spark.createDataFrame([("u3",), ("u3",), ("",), (None,), ("new",)], "linkedin_url STRING")
+    assert rows_of(I.find_duplicates(subs, table)) == [("u3", 3, "ML Engineer", "acme", "Rejected", D("2023-03-08"))]
+    assert rows_of(Q.duplicate_url_report(table)) == [("u3", 2, [3, 8])]
+
+
+def test_first_answers(spark, apps):
+    changes = spark.createDataFrame(
+        [
+            (1, 1, "Withdrawn", "2023-03-16 08:00:00"),  # no answer from the employer
+            (5, 1, "Rejected", "2023-03-18 10:00:00"),
+            (3, 1, "Interviewing", "2023-03-18 10:00:00"),  # the same time, but an earlier request
+            (2, 3, "Offer", None),
+            (4, 2, "Offer", "2023-03-14 23:59:59"),
+            (6, 99, "Offer", "2023-03-14 23:59:59"),
+        ],
+        "seq BIGINT, id BIGINT, status STRING, requested_at STRING",
+    ).withColumn("requested_at", F.col("requested_at").cast("timestamp"))
+    assert rows_of(Q.days_to_first_response(apps, changes)) == [(1, "Interviewing", 3), (2, "Offer", -1)]
+
+
+def test_orphans_pages_and_pay(spark, apps):
+    deletions = spark.createDataFrame([(1, 3), (2, 50), (2, 50), (3, 50), (4, None)], "seq BIGINT, id BIGINT")
+    assert rows_of(Q.orphan_requests(apps, None, None, None, None, deletions.where("id IS NOT NULL"))) == [("deletion", 2, 50), ("deletion", 3, 50)]
+    pages = spark.createDataFrame(
+        [(1, "u1", "<p>", 200), (5, "u1", "<p>", 500), (2, "u2", None, 200), (3, "u2", "<p>", 204)], "page_id BIGINT, url STRING, html STRING, http_status INT"
+    )
+    assert rows_of(Q.page_coverage(apps.where("id <= 3"), pages)) == [(1, 2, 5, False), (2, 2, 3, True), (3, 0, None, None)]
+    pay = [(1, "$50,000.00/yr - $70,000.50/yr"), (2, "$20/hr"), (3, ""), (4, None), (5, "$, to $1")]
+    assert rows_of(Q.salary_bounds(spark.createDataFrame(pay, "id BIGINT, salary STRING"))) == [(1, 50000.0, 70000.5), (2, None, None), (5, None, 1.0)]
