@@ -6,11 +6,13 @@ duplicates if the weighted Jaccard similarity of their bags is at least 0.8.
 
 Candidates come from improved consistent weighted sampling: each of its samples is equal for
 two texts with the probability of their similarity. Texts that agree on all samples of a band
-share a bucket. Each bucket is compared with its most central text only, the one that shares
+share a bucket. Each bucket is first compared with its most central text, the one that shares
 the most buckets overall, so the work is linear in a bucket's size, however many copies of one
 text there are. Where that leaves a bucket in several classes, all of it is also compared with
 the most central text of another class, which finds texts that resemble a member but not the
-centre. Exact copies count as one text until the end.
+centre. Texts of buckets that are in several classes even then may resemble each other but no
+centre, as letters from one template do. Their remaining pairs are found exactly: two similar
+texts have one of their rarest shingles in common. Exact copies count as one text until the end.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from applyflow.llm.tables import table, written
 #: Cells of the table of document frequencies. Shingles that share a cell by chance add less than
 #: a thousandth of all documents to its share at any corpus size, for documents of usual length.
 SHARE_BITS = 20
+#: Slack for sums of weights that are rounded differently.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -227,6 +231,59 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, shares: np.ndarray, rules:
     return both.select("text_id", "centre", "left_text", "right_text").mapInArrow(compare, "text_id long, centre long, similarity double")
 
 
+def divided_texts(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """(text_id, class) of the texts that share a bucket with a text of another class; ``classes`` (node, label) are those found so far."""
+    members = members.join(classes, members["text_id"] == classes["node"], "left").select("band", "bucket", "text_id", F.coalesce("label", "text_id").alias("class"))
+    divided = members.groupBy("band", "bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
+    return members.join(divided, ["band", "bucket"]).select("text_id", "class").distinct()
+
+
+def rare_shingles(texts: DataFrame, docs: DataFrame, shares: np.ndarray, rules: NearDuplicateRules = NearDuplicateRules()) -> DataFrame:
+    """(text_id, class, shingle, weight, before): the rarest shingles of each text, one of which every similar text has too.
+
+    ``weight`` is that of the whole text and ``before`` that of its rarer shingles. All texts order their shingles alike.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(shares)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            for at, block in blocks(batch["text"]):
+                text, shingles, times = _bag(block, rules.shingle_words)
+                order = np.lexsort((shingles, known.value[_cell(shingles)], text))
+                text, shingles, weights = text[order], shingles[order], _weights(shingles, times, known.value)[order]
+                starts = np.flatnonzero(np.append(True, text[1:] != text[:-1])[: len(text)])
+                sizes = np.diff(np.append(starts, len(text)))
+                whole = np.repeat(np.add.reduceat(weights, starts) if len(starts) else weights, sizes)
+                sums = np.cumsum(weights) - weights
+                before = sums - np.repeat(sums[starts], sizes)
+                rare = np.flatnonzero(before <= (1 - rules.min_similarity + _ROUNDING) * whole)
+                rows = pa.array(text[rare] + at)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["text_id"].take(rows), batch["class"].take(rows), pa.array(shingles[rare].view(np.int64)), pa.array(whole[rare]), pa.array(before[rare])],
+                    ["text_id", "class", "shingle", "weight", "before"],
+                )
+
+    rows = docs.join(texts.withColumnRenamed("text_id", "doc_id"), "doc_id").select(F.col("doc_id").alias("text_id"), "class", "text")
+    return rows.mapInArrow(pick, "text_id long, class long, shingle long, weight double, before double")
+
+
+def remaining_pairs(rare: DataFrame, rules: NearDuplicateRules = NearDuplicateRules()) -> DataFrame:
+    """(text_id, centre): all pairs of texts of different classes that can be similar enough, by their rarest common shingle.
+
+    What two texts have in common weighs at most what follows that shingle in either, itself included.
+    """
+    least = rules.min_similarity / (1 + rules.min_similarity)  # of both texts' weight, in common
+    rare = written(rare, "near_duplicates")
+    several = rare.groupBy("shingle").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most").select("shingle")
+    rare = written(rare.join(several, "shingle"), "near_duplicates")
+    light = rare.where(F.col("before") <= (1 - 2 * least + _ROUNDING) * F.col("weight")).toDF("shingle", *(f"light_{x}" for x in rare.columns[1:]))
+    common = F.least(F.col("weight") - F.col("before"), F.col("light_weight") - F.col("light_before"))
+    fits = (F.col("class") != F.col("light_class")) & (F.struct("light_weight", "light_text_id") < F.struct("weight", "text_id"))
+    fits &= common >= (least - _ROUNDING) * (F.col("weight") + F.col("light_weight"))
+    both = rare.join(light, (rare["shingle"] == light["shingle"]) & fits)
+    return both.select("text_id", F.col("light_text_id").alias("centre")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, rules: NearDuplicateRules = NearDuplicateRules()) -> DataFrame:
     """Per document: class_id, the smallest doc_id among its near duplicates and theirs, itself included.
 
@@ -243,6 +300,9 @@ def near_duplicate_classes(docs: DataFrame, rules: NearDuplicateRules = NearDupl
     members = bucket_members(texts, bands)
     links = written(similar_pairs(written(candidate_pairs(members), "near_duplicates"), rows, shares, rules), "near_duplicates")
     pairs = written(candidate_pairs(members, connected_components(links, "text_id", "centre")), "near_duplicates")
+    links = written(links.unionByName(similar_pairs(pairs, rows, shares, rules)), "near_duplicates")
+    apart = written(divided_texts(members, connected_components(links, "text_id", "centre")), "near_duplicates")
+    pairs = written(remaining_pairs(rare_shingles(apart, rows, shares, rules), rules), "near_duplicates")
     labels = connected_components(links.unionByName(similar_pairs(pairs, rows, shares, rules)), "text_id", "centre")
     classes = texts.select("digest", "text_id").join(labels, texts["text_id"] == labels["node"], "left")
     classes = classes.select("digest", F.coalesce("label", "text_id").alias("class_id"))

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +115,27 @@ def test_buckets_in_several_classes_get_a_second_centre(spark):
     assert pairs(spark.createDataFrame([(1, 1), (2, 1)], "node long, label long")) == {(1, 3), (2, 3), (4, 3)}
 
 
+def test_close_pairs_within_a_family_of_similar_texts(spark):
+    def edited(words, n):
+        words = list(words)
+        for k in RNG.choice(len(words), n, replace=False):
+            words[k] = f"e{RNG.integers(10**12)}"
+        return words
+
+    template = prose(400).split()
+    texts = [" ".join(edited(base, 3)) for base in (edited(template, 3) for _ in range(200)) for _ in range(2)]
+    texts += [prose(12) for _ in range(600)]
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()}
+    bags = [{tuple(x.split()[k : k + 5]) for k in range(len(x.split()) - 4)} for x in texts]
+    times = Counter(s for bag in bags for s in bag)
+    weight = lambda bag: sum(1 / (1 + times[s] / len(texts)) for s in bag)
+    similar = lambda a, b: weight(bags[a] & bags[b]) / weight(bags[a] | bags[b])
+    close = [(i, i + 1) for i in range(0, 400, 2) if similar(i, i + 1) > 0.801]
+    assert len(close) > 100 and similar(0, 2) < 0.78
+    assert [(a, b) for a, b in close if found[a] != found[b]] == []
+    assert len({found[i] for i in range(400)}) > 100
+
+
 def test_weighted_samples_agree_as_often_as_bags_are_similar():
     shingles = RNG.integers(0, 2**63, 300).astype(np.uint64)
     u, v = RNG.uniform(0.5, 3, 200), RNG.uniform(0.5, 3, 200)
