@@ -279,7 +279,7 @@ def train_on(pages: DataFrame, most: int = 500, max_chars: int = 50_000) -> Labe
 
 
 def main_texts(pages: DataFrame, model: Labeller | None = None) -> DataFrame:
-    """Per page: page_id, url, its main text (blocks joined by line feeds) and the number of its characters.
+    """Per page: page_id, url, its main text (blocks joined by two line feeds) and the number of its characters.
 
     ``pages`` has page_id, url and html. A null or empty page, or one without main text, gives an empty text.
     """
@@ -288,7 +288,7 @@ def main_texts(pages: DataFrame, model: Labeller | None = None) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 256):
             read = [page_blocks(x.as_py() or "") for x in batch["html"]]
-            texts = ["\n".join(x.text for x, main in zip(leaves, some) if main) for leaves, some in zip(read, known.value.label(read))]
+            texts = ["\n\n".join(x.text for x, main in zip(leaves, some) if main) for leaves, some in zip(read, known.value.label(read))]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     rows = pages.select("page_id", "url", "html")

@@ -257,12 +257,14 @@ def test_toxicity_on_held_out_texts():
 
 
 def test_main_text_of_explicit_and_plain_pages(spark):
+    bodies = [prose(30) for _ in range(60)]
+
     def page(i, plain):
         own, menu = ('<div class="post body">', '<div class="menu">') if plain else ("<article>", "<nav>")
         ends = ("</div>", "</div>") if plain else ("</article>", "</nav>")
         return (
             f"<html><head><title>t</title><style>p{{}}</style></head><body>{menu}<ul><li><a href='/a>b'>{prose(1)}</a><li><a>{prose(1)}</a></ul>{ends[1]}"
-            f"{own}<h1>Title {i} &amp;lt;</h1><p>First <b>bo</b>ld<br>line &eacute;\n x<p>{prose(30)}</p><script>if (a<b) '</p>'</script>{ends[0]}"
+            f"{own}<h1>Title {i} &amp;lt;</h1><p>First <b>bo</b>ld<br>line &eacute;\n x<p>{bodies[i]}</p><script>if (a<b) '</p>'</script>{ends[0]}"
             f"<div class='comments'><p>{prose(12)}</p></div><footer>&copy; {prose(5)}</footer>"
         )
 
@@ -270,9 +272,8 @@ def test_main_text_of_explicit_and_plain_pages(spark):
     html = [page(i, i % 2 == 1) for i in range(40)]
     rows = spark.createDataFrame([*((i, "u", x, 1) for i, x in enumerate(html)), (40, None, None, 1), (41, "u", "", 1)], "page_id long, url string, html string, text int")
     for r in main_text.main_texts(rows, model).collect():
-        lines = r.text.split("\n")
         assert r.n_chars == len(r.text)
-        assert r.text == "" if r.page_id >= 40 else lines[:2] == [f"Title {r.page_id} &lt;", "First bold line é x"] and len(lines) == 3
+        assert r.text == ("" if r.page_id >= 40 else f"Title {r.page_id} &lt;\n\nFirst bold line é x\n\n{bodies[r.page_id]}")
 
 
 def test_url_rules_and_aliases(spark):
