@@ -246,6 +246,17 @@ def test_terms_that_stand_with_one_entity_only_disclose_it(spark):
     assert clean[36] is None and clean[37] == "plain" and "Zarquon" not in "".join(clean[i] for i in range(36)) and "@" not in clean[0]
 
 
+def test_disclosing_terms_are_masked_in_the_whole_document(spark):
+    # Made-up letters: the name stands in the heading and in the text, far from the address at the end.
+    texts = [f"Zarquon {prose(16)} Zarquon {prose(16)} z@example.com" for _ in range(6)]
+    texts += [f"{prose(34)} p{i}@example.com" for i in range(30)]
+    rows = {r.doc_id: r.spans for r in privacy.privacy_report(table(spark, texts)).collect()}
+    for i in range(6):
+        places = {tuple(map(int, x.split(":")[1:])) for x in rows[i].split(",") if x.startswith("term:")}
+        assert {m.span() for m in re.finditer("Zarquon", texts[i])} <= places
+    assert not any("Zarquon" in r.text for r in privacy.remove_personal_data(table(spark, texts)).collect())
+
+
 def test_toxicity_on_held_out_texts():
     # "gromlik" and its forms stand for an insult.
     make = lambda bad: f"{prose(30)} {'gromlik' + str(RNG.choice(['', 's', 'ing', 'er'])) if bad else prose(1)} {prose(30)}"
