@@ -170,6 +170,18 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.R
             yield batch.slice(at, rows)
 
 
+def portions(batches: Iterable[pa.RecordBatch], *columns: str, most: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in pieces whose texts in these columns take at most so many bytes, or of one row."""
+    for batch in batches:
+        sizes = sum(pc.fill_null(pc.binary_length(batch[x]), 0).to_numpy().astype(np.int64) for x in columns)
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        at = 0
+        while at < batch.num_rows:
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] + most, "right")) - 1)
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, Block]]:
     """The texts in blocks of at most `most` bytes or one text, each with the place of its first text."""
     if texts.null_count:

@@ -26,12 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from applyflow.functions.components import connected_components
-from applyflow.llm.flat import NOT_SPACE, Block, blocks, mix, slices, windows
+from applyflow.llm.flat import blocks, mix, portions, slices
+from applyflow.llm.shingles import bag, cells, shingle_shares
 from applyflow.llm.tables import table, written
 
-#: Cells of the table of document frequencies. Shingles that share a cell by chance add less than
-#: a thousandth of all documents to its share at any corpus size, for documents of usual length.
-SHARE_BITS = 20
 #: Slack for sums of weights that are rounded differently.
 _ROUNDING = 1e-6
 
@@ -44,69 +42,8 @@ class NearDuplicateRules:
     samples_per_band: int = 4
 
 
-def _bag(block: Block, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct shingles of each text of a block: text, shingle, how often. Fewer words than a shingle's make one shingle."""
-    words = block.spans(NOT_SPACE)
-    hashes = block.hashes(words, block.sums())
-    shingles, whole = windows(hashes, words.text, size)
-    text, shingles = words.text[: len(shingles)][whole], shingles[whole]
-    starts = block.starts(words)
-    short = np.flatnonzero((np.diff(starts) > 0) & (np.diff(starts) < size))
-    if len(short):
-        alone = np.array([mix(np.bitwise_xor.reduce(mix(hashes[starts[i] : starts[i + 1]] + np.arange(starts[i + 1] - starts[i], dtype=np.uint64)), keepdims=True))[0] for i in short])
-        text, shingles = np.concatenate([text, short]), np.concatenate([shingles, alone])
-    order = np.argsort(shingles)
-    order = order[np.argsort(text[order], kind="stable")]
-    text, shingles = text[order], shingles[order]
-    new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (shingles[1:] != shingles[:-1]))[: len(text)])
-    return text[new], shingles[new], np.diff(np.append(new, len(text)))
-
-
-def shingle_shares(docs: DataFrame, rules: NearDuplicateRules = NearDuplicateRules()) -> np.ndarray:
-    """The share of all documents that has a shingle of each cell: one table of fixed size for any corpus."""
-    cells = 1 << SHARE_BITS
-    piece = 1 << 14
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, n = np.zeros(cells, np.int64), 0
-        for batch in slices(batches):
-            n += batch.num_rows
-            for _, block in blocks(batch["text"]):
-                total += np.bincount(_cell(_bag(block, rules.shingle_words)[1]), minlength=cells)
-        if n:
-            total = total.reshape(-1, piece)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(total), dtype=np.int32)), pa.array([x.astype("<i8").tobytes() for x in total]), pa.array([n] + [0] * (len(total) - 1))],
-                ["piece", "counts", "n"],
-            )
-
-    def add(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        n = 0
-        for batch in pieces:
-            n += sum(batch["n"].to_pylist())
-            for at, counts in zip(batch["piece"].to_pylist(), batch["counts"]):
-                sums[at] = sums.get(at, 0) + np.frombuffer(counts.as_buffer(), "<i8")
-        if sums:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()]), pa.array([n] + [0] * (len(sums) - 1))], ["piece", "counts", "n"]
-            )
-
-    schema = "piece int, counts binary, n long"
-    added = docs.select("text").mapInArrow(count, schema).repartition("piece").mapInArrow(add, schema)
-    out, n = np.zeros((cells // piece, piece), np.float32), 0
-    for row in added.collect():  # the table's fixed size
-        out[row.piece] = np.frombuffer(row.counts, "<i8")
-        n += row.n
-    return out.ravel() / np.float32(max(n, 1))
-
-
-def _cell(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - SHARE_BITS)).astype(np.int64)
-
-
 def _weights(shingles: np.ndarray, times: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    return times / (1 + shares[_cell(shingles)])
+    return times / (1 + shares[cells(shingles)])
 
 
 class Sampler:
@@ -156,7 +93,7 @@ def signatures(docs: DataFrame, shares: np.ndarray, rules: NearDuplicateRules =
         sampler = Sampler(rules.bands * rules.samples_per_band)
         for batch in slices(batches):
             for at, block in blocks(batch["text"]):
-                text, shingles, times = _bag(block, rules.shingle_words)
+                text, shingles, times = bag(block, rules.shingle_words)
                 text, samples = sampler.sample(text, shingles, _weights(shingles, times, known.value))
                 bands = np.zeros((len(text), rules.bands), np.uint64)
                 for k in range(rules.samples_per_band):
@@ -208,12 +145,12 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, shares: np.ndarray, rules:
     texts = written(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "near_duplicates")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 200):
+        for batch in portions(batches, "left_text", "right_text"):
             bags = []
             for column in ("left_text", "right_text"):
                 found = []
                 for at, block in blocks(batch[column]):
-                    text, shingles, times = _bag(block, rules.shingle_words)
+                    text, shingles, times = bag(block, rules.shingle_words)
                     found.append((text + at, shingles, _weights(shingles, times, known.value)))
                 bags.append([np.concatenate(x) for x in zip(*found)])
             (left, a, u), (right, b, v) = bags
@@ -248,8 +185,8 @@ def rare_shingles(texts: DataFrame, docs: DataFrame, shares: np.ndarray, rules:
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             for at, block in blocks(batch["text"]):
-                text, shingles, times = _bag(block, rules.shingle_words)
-                order = np.lexsort((shingles, known.value[_cell(shingles)], text))
+                text, shingles, times = bag(block, rules.shingle_words)
+                order = np.lexsort((shingles, known.value[cells(shingles)], text))
                 text, shingles, weights = text[order], shingles[order], _weights(shingles, times, known.value)[order]
                 starts = np.flatnonzero(np.append(True, text[1:] != text[:-1])[: len(text)])
                 sizes = np.diff(np.append(starts, len(text)))
@@ -292,7 +229,7 @@ def near_duplicate_classes(docs: DataFrame, rules: NearDuplicateRules = NearDupl
     class is null).
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    shares = shingle_shares(rows, rules)
+    shares = shingle_shares(rows, rules.shingle_words)
     bands = [f"band_{i}" for i in range(rules.bands)]
     signed = written(signatures(rows.where("doc_id is not null"), shares, rules), "near_duplicates")
     texts = signed.groupBy("digest").agg(F.min("doc_id").alias("text_id"), *(F.min(x).alias(x) for x in bands))
