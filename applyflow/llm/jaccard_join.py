@@ -6,14 +6,15 @@ Instead every rare shingle makes a region: the documents that have it among thei
 shingles. Two documents within the wanted distance always have such a shingle in common (all
 order theirs alike), so they meet in a region; a document near the border of several lies in each.
 
-The pivot of a region is its document with the smallest id. Every member's exact distance to it
-is measured. Those within reach link to the pivot, which settles the region if all are linked.
-Otherwise the triangle inequality cuts the region into windows: two documents that are near each
-other are about equally far from the pivot. A document goes to the window of its own distance
-and, as a border copy, to the next. Windows that still hold documents of different components
-are joined again with new pivots, as many as a fixed number or all, and more in each turn, until
-each document has been a pivot or has nobody left to find. No link is lost, and no pair inside a
-component is compared for its own sake. Equal sets count as one document.
+The pivot of a region is its document with the smallest id. Members that can be within reach
+of it are measured, and link to it if they are. That settles the region if all its members are
+connected now. If not, and if it is large, the triangle inequality cuts it into windows: two
+documents that are near each other are about equally far from the pivot. A document goes to the
+window of its own distance and, as a border copy, to the next. Regions and windows that still
+hold documents of different components are joined again with new pivots: all members of small
+ones, a fixed number in large ones, and more in each turn, until each document has been a pivot
+or has nobody left to find. No link between components is lost, and pairs inside one are not
+compared. Equal sets count as one document.
 """
 
 from __future__ import annotations
@@ -106,6 +107,12 @@ def _pivot(turn: int, size: Column, rules: JoinRules) -> Column:
     return F.pmod(F.xxhash64("id", F.lit(turn)), size) < rules.pivots * 8**turn
 
 
+def _may_link(rules: JoinRules) -> Column:
+    """Whether a document and a pivot can link: from their first common shingle on, either has enough left for both."""
+    common = F.least(F.col("n") - F.col("rank"), F.col("p_n") - F.col("p_rank"))
+    return (100 + rules.min_percent) * common >= rules.min_percent * (F.col("n") + F.col("p_n"))
+
+
 def _divided(rows: DataFrame, found: DataFrame, *group: str) -> DataFrame:
     """The rows of groups whose documents are in several components of the links found, with label and the group's size."""
     labels = connected_components(found, "a", "b").withColumnRenamed("node", "id")
@@ -119,14 +126,22 @@ def links(sets: DataFrame, docs: DataFrame, rules: JoinRules = JoinRules()) -> D
     width = 1 - rules.min_percent / 100
     rows = sets.select("id", "n", F.posexplode("rare").alias("rank", "shingle"))
     regions = rows.groupBy("shingle").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot != last").drop("last")
-    members = written(rows.join(regions, "shingle").where("id != pivot"), "jaccard_join")
-    known = written(measured(members.select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), docs, rules), "jaccard_join")
+    members = written(rows.join(regions, "shingle"), "jaccard_join")
+    pivots = members.where("id = pivot").select("shingle", F.col("n").alias("p_n"), F.col("rank").alias("p_rank"))
+    members = members.where("id != pivot")
+    pairs = members.join(pivots, "shingle").where(_may_link(rules)).select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+    known = written(measured(written(pairs, "jaccard_join"), docs, rules), "jaccard_join")
     found = known.where("linked").select("a", "b")
 
-    rows = _divided(members, found, "shingle").drop("size", "label")
-    rows = rows.join(known.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "distance"), ["id", "pivot"])
+    open_regions = _divided(members, found, "shingle")
+    whole, large = F.col("size") <= rules.pivots, F.col("size") > rules.pivots
+    pairs = open_regions.where(large).select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+    pairs = written(pairs.join(known, ["a", "b"], "left_anti"), "jaccard_join")
+    known = written(known.unionByName(measured(pairs, docs, rules)), "jaccard_join")
+    distances = known.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "distance")
     window = F.floor(F.col("distance") / width).cast("int")
-    rows = rows.select("shingle", "id", "n", "rank", "distance", F.posexplode(F.array(window, window + 1)).alias("copy", "window"))
+    rows = open_regions.where(large).join(distances, ["id", "pivot"]).select("shingle", "id", "n", "rank", "distance", F.posexplode(F.array(window, window + 1)).alias("copy", "window"))
+    rows = rows.unionByName(open_regions.where(whole).select("shingle", "id", "n", "rank", F.lit(0.0).alias("distance"), F.lit(0).alias("copy"), F.lit(0).alias("window")))
     for turn in count():
         rows = _divided(rows, found, "shingle", "window")
         if rows.isEmpty():
@@ -134,10 +149,7 @@ def links(sets: DataFrame, docs: DataFrame, rules: JoinRules = JoinRules()) -> D
         chosen = _pivot(turn, F.col("size"), rules)
         pivots = rows.where(chosen).select("shingle", "window", *(F.col(x).alias(f"p_{x}") for x in ("id", "n", "rank", "distance", "copy", "label")))
         near = (F.col("label") != F.col("p_label")) & (F.col("copy") + F.col("p_copy") < 2) & (F.abs(F.col("distance") - F.col("p_distance")) <= width + _ROUNDING)
-        # What follows the first common shingle, itself included, bounds what two sets have in common.
-        common = F.least(F.col("n") - F.col("rank"), F.col("p_n") - F.col("p_rank"))
-        near &= (100 + rules.min_percent) * common >= rules.min_percent * (F.col("n") + F.col("p_n"))
-        pairs = rows.join(pivots, ["shingle", "window"]).where(near).select(F.greatest("id", "p_id").alias("a"), F.least("id", "p_id").alias("b")).distinct()
+        pairs = rows.join(pivots, ["shingle", "window"]).where(near & _may_link(rules)).select(F.greatest("id", "p_id").alias("a"), F.least("id", "p_id").alias("b")).distinct()
         pairs = written(pairs.join(known, ["a", "b"], "left_anti"), "jaccard_join")
         known = written(known.unionByName(measured(pairs, docs, rules)), "jaccard_join")
         found = known.where("linked").select("a", "b")
