@@ -126,7 +126,8 @@ def links(sets: DataFrame, docs: DataFrame, rules: JoinRules = JoinRules()) -> D
     width = 1 - rules.min_percent / 100
     rows = sets.select("id", "n", F.posexplode("rare").alias("rank", "shingle"))
     regions = rows.groupBy("shingle").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot != last").drop("last")
-    members = written(rows.join(regions, "shingle"), "jaccard_join")
+    # Both sides grow with the corpus, so this join sorts and merges at any size.
+    members = written(rows.join(regions.hint("merge"), "shingle"), "jaccard_join")
     pivots = members.where("id = pivot").select("shingle", F.col("n").alias("p_n"), F.col("rank").alias("p_rank"))
     members = members.where("id != pivot")
     pairs = members.join(pivots, "shingle").where(_may_link(rules)).select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
