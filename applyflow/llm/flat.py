@@ -10,8 +10,10 @@ one with negligible probability.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -163,11 +165,24 @@ def covered(n: int, begins: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(edges)[:n] > 0
 
 
+@cache
+def _trim():
+    """The C library's call that returns freed memory, where it has one."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
+
+def give_back_memory() -> None:
+    """Return what earlier batches used to the system: a worker lives on for other stages, beside other workers."""
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """Arrow batches in pieces of at most so many rows, so that what is made of them stays small."""
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+        give_back_memory()
 
 
 def portions(batches: Iterable[pa.RecordBatch], *columns: str, most: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -180,6 +195,7 @@ def portions(batches: Iterable[pa.RecordBatch], *columns: str, most: int = 4 * B
             to = max(at + 1, int(np.searchsorted(ends, ends[at] + most, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+        give_back_memory()
 
 
 def blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, Block]]:

@@ -98,13 +98,13 @@ def measured(pairs: DataFrame, docs: DataFrame, rules: JoinRules = JoinRules())
                 [batch["a"], batch["b"], pa.array(1 - common / np.maximum(union, 1)), pa.array(100 * common >= rules.min_percent * union)], ["a", "b", "distance", "linked"]
             )
 
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    both = pairs.join(texts.toDF("a", "text_a").hint("merge"), "a").join(texts.toDF("b", "text_b").hint("merge"), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long, distance double, linked boolean")
 
 
 def _pivot(turn: int, size: Column, rules: JoinRules) -> Column:
     """Whether a document is one of its window's pivots in this turn: all in small windows, else about a fixed number."""
-    return F.pmod(F.xxhash64("id", F.lit(turn)), size) < rules.pivots * 8**turn
+    return F.pmod(F.xxhash64("id", F.lit(turn)), size) < rules.pivots ** (turn + 1)
 
 
 def _may_link(rules: JoinRules) -> Column:
@@ -113,47 +113,47 @@ def _may_link(rules: JoinRules) -> Column:
     return (100 + rules.min_percent) * common >= rules.min_percent * (F.col("n") + F.col("p_n"))
 
 
-def _divided(rows: DataFrame, found: DataFrame, *group: str) -> DataFrame:
-    """The rows of groups whose documents are in several components of the links found, with label and the group's size."""
-    labels = connected_components(found, "a", "b").withColumnRenamed("node", "id")
-    rows = rows.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+def _divided(rows: DataFrame, labels: DataFrame, *group: str) -> DataFrame:
+    """The rows of groups whose documents are in several components so far, with their label and the group's size."""
+    rows = rows.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
     several = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("size"), F.min("label").alias("least"), F.max("label").alias("most"))
     return written(rows.join(several.where("least != most").drop("least", "most"), [*group]), "jaccard_join")
 
 
-def links(sets: DataFrame, docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
-    """(a, b): links between different sets (id, n, rare), enough to connect all that are within reach of each other."""
+def set_components(sets: DataFrame, docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
+    """(node, label) for the different sets (id, n, rare) that link with any: the smallest id of each component."""
     width = 1 - rules.min_percent / 100
     rows = sets.select("id", "n", F.posexplode("rare").alias("rank", "shingle"))
     regions = rows.groupBy("shingle").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot != last").drop("last")
-    # Both sides grow with the corpus, so this join sorts and merges at any size.
     members = written(rows.join(regions.hint("merge"), "shingle"), "jaccard_join")
     pivots = members.where("id = pivot").select("shingle", F.col("n").alias("p_n"), F.col("rank").alias("p_rank"))
     members = members.where("id != pivot")
     pairs = members.join(pivots, "shingle").where(_may_link(rules)).select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
     known = written(measured(written(pairs, "jaccard_join"), docs, rules), "jaccard_join")
-    found = known.where("linked").select("a", "b")
+    labels = connected_components(known.where("linked"), "a", "b")
 
-    open_regions = _divided(members, found, "shingle")
+    open_regions = _divided(members, labels, "shingle")
     whole, large = F.col("size") <= rules.pivots, F.col("size") > rules.pivots
     pairs = open_regions.where(large).select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
     pairs = written(pairs.join(known, ["a", "b"], "left_anti"), "jaccard_join")
-    known = written(known.unionByName(measured(pairs, docs, rules)), "jaccard_join")
+    known = written(known.unionByName(measured(pairs, docs, rules)), "jaccard_join")  # none of these can link
     distances = known.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "distance")
     window = F.floor(F.col("distance") / width).cast("int")
     rows = open_regions.where(large).join(distances, ["id", "pivot"]).select("shingle", "id", "n", "rank", "distance", F.posexplode(F.array(window, window + 1)).alias("copy", "window"))
     rows = rows.unionByName(open_regions.where(whole).select("shingle", "id", "n", "rank", F.lit(0.0).alias("distance"), F.lit(0).alias("copy"), F.lit(0).alias("window")))
     for turn in count():
-        rows = _divided(rows, found, "shingle", "window")
+        rows = _divided(rows, labels, "shingle", "window")
         if rows.isEmpty():
-            return found
+            return labels
         chosen = _pivot(turn, F.col("size"), rules)
         pivots = rows.where(chosen).select("shingle", "window", *(F.col(x).alias(f"p_{x}") for x in ("id", "n", "rank", "distance", "copy", "label")))
         near = (F.col("label") != F.col("p_label")) & (F.col("copy") + F.col("p_copy") < 2) & (F.abs(F.col("distance") - F.col("p_distance")) <= width + _ROUNDING)
         pairs = rows.join(pivots, ["shingle", "window"]).where(near & _may_link(rules)).select(F.greatest("id", "p_id").alias("a"), F.least("id", "p_id").alias("b")).distinct()
         pairs = written(pairs.join(known, ["a", "b"], "left_anti"), "jaccard_join")
-        known = written(known.unionByName(measured(pairs, docs, rules)), "jaccard_join")
-        found = known.where("linked").select("a", "b")
+        more = written(measured(pairs, docs, rules), "jaccard_join")
+        known = known.unionByName(more)
+        if not more.where("linked").isEmpty():
+            labels = connected_components(known.where("linked"), "a", "b")
         rows = rows.where(~chosen).drop("size", "label")
 
 
@@ -169,12 +169,13 @@ def jaccard_components(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataF
     content = ["set_1", "set_2", "n_shingles"]
     first = described.where("n_shingles > 0 and doc_id is not null").groupBy(*content).agg(F.min("doc_id").alias("id"))
     first = written(first, "jaccard_join")
-    sets = described.join(first.withColumnRenamed("id", "doc_id"), ["doc_id", *content], "left_semi")
+    # What grows with the corpus on both sides is sorted and merged at any size.
+    sets = described.join(first.withColumnRenamed("id", "doc_id").hint("merge"), ["doc_id", *content], "left_semi")
     sets = written(sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "rare"), "jaccard_join")
-    labels = connected_components(links(sets, rows.where("doc_id is not null"), rules), "a", "b")
+    labels = set_components(sets, rows.where("doc_id is not null"), rules)
     named = first.join(labels, first["id"] == labels["node"], "left").select(*content, F.coalesce("label", "id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return described.join(named, content, "left").select("doc_id", "n_shingles", component.alias("component_id"))
+    return described.join(named.hint("merge"), content, "left").select("doc_id", "n_shingles", component.alias("component_id"))
 
 
 def run_jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
