@@ -551,3 +551,97 @@ FROM arrivals a JOIN v ON v.seq = a.seq GROUP BY a.day
 """
 
 STREAM_APPLY_STATUS_CHANGES_SQL = APPLY_STATUS_CHANGES_SQL
+
+SEARCH_RANKED_SQL = r"""
+WITH texts AS (
+  SELECT id, regexp_extract_all(lower(company || ' ' || job_title), '[\p{L}\p{Nd}]+') AS words FROM applications
+), totals AS (
+  SELECT count(*) AS n_rows, avg(len(words)) AS mean_len FROM texts
+), postings AS (
+  SELECT id, len(words) AS len, word, count(*) AS f FROM (SELECT id, words, unnest(words) AS word FROM texts)
+  WHERE word IN ('senior', 'data', 'engineer') GROUP BY ALL
+), holders AS (
+  SELECT word, count(*) AS n FROM postings GROUP BY word
+), scored AS (
+  SELECT id, sum(ln(1 + (n_rows - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * len / mean_len))) AS score
+  FROM postings JOIN holders USING (word), totals GROUP BY id
+)
+SELECT CAST(row_number() OVER (ORDER BY round(score, 9) DESC, id) AS INTEGER) AS pos, id, score
+FROM scored ORDER BY pos LIMIT 50
+"""
+
+RESPONSE_SURVIVAL_SQL = """
+WITH waits AS (
+  SELECT id, date_applied FROM applications WHERE status = 'Applied' AND date_applied <= DATE '2024-03-15'
+), changes AS (
+  SELECT DISTINCT seq, id, status, requested_at, CAST(timezone('UTC', requested_at) AS DATE) AS day
+  FROM status_changes WHERE status IN ('Interviewing', 'Offer', 'Rejected', 'Withdrawn') AND requested_at IS NOT NULL
+), ends AS (
+  SELECT w.id, c.day, c.status, row_number() OVER (PARTITION BY w.id ORDER BY c.requested_at, c.seq) AS rn
+  FROM waits w JOIN changes c ON c.id = w.id AND c.day BETWEEN w.date_applied AND DATE '2024-03-15'
+), lengths AS (
+  SELECT CAST(coalesce(e.day, DATE '2024-03-15') - w.date_applied AS INTEGER) AS days,
+         count(*) FILTER (e.status <> 'Withdrawn') AS answered, count(*) AS n
+  FROM waits w LEFT JOIN ends e ON e.id = w.id AND e.rn = 1 GROUP BY 1
+), waiting AS (
+  SELECT *, CAST(sum(n) OVER (ORDER BY days DESC) AS BIGINT) AS waiting FROM lengths
+)
+SELECT days, waiting, answered, n - answered AS unanswered,
+       1 - product(1 - answered / waiting) OVER (ORDER BY days) AS answer_chance
+FROM waiting
+"""
+
+APPLICATIONS_AS_OF_SQL = """
+WITH days AS (
+  SELECT unnest([DATE '2022-12-31', DATE '2023-06-30', DATE '2023-12-31', DATE '2024-03-15']) AS day
+), handled AS (
+  SELECT seq, id, status, max(requested_at) OVER (PARTITION BY id ORDER BY seq) AS since
+  FROM (SELECT DISTINCT * FROM status_changes)
+), latest AS (
+  SELECT d.day, h.id, arg_max(h.status, h.seq) AS status
+  FROM days d JOIN handled h ON h.since IS NULL OR CAST(timezone('UTC', h.since) AS DATE) <= d.day
+  GROUP BY ALL
+)
+SELECT d.day, a.id, coalesce(l.status, a.status) AS status
+FROM days d JOIN applications a ON a.date_applied <= d.day LEFT JOIN latest l ON l.id = a.id AND l.day = d.day
+"""
+
+APPLICATION_SPREES_SQL = """
+WITH forms AS (
+  SELECT DISTINCT seq, submitted_at,
+         linkedin_url IS NULL OR linkedin_url = '' OR date_applied IS NULL
+         OR NOT regexp_full_match(date_applied, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         OR TRY_CAST(date_applied AS DATE) IS NULL AS failed
+  FROM submissions
+), starts AS (
+  SELECT *, CASE WHEN submitted_at - lag(submitted_at) OVER (ORDER BY submitted_at, seq) <= INTERVAL 2 HOUR THEN 0 ELSE 1 END AS new
+  FROM forms
+), numbered AS (
+  SELECT *, sum(new) OVER (ORDER BY submitted_at, seq) AS sitting FROM starts
+)
+SELECT min(submitted_at) AS started_at, max(submitted_at) AS ended_at, count(*) AS forms,
+       count(*) FILTER (failed) AS rejected
+FROM numbered GROUP BY sitting
+"""
+
+STREAM_APPLICATION_SPREES_SQL = APPLICATION_SPREES_SQL
+
+_ENTERED = "arg_min({0}, id) FILTER ({0} <> {1})"
+MERGE_DUPLICATE_APPLICATIONS_SQL = f"""
+WITH keyed AS (
+  SELECT *, CASE WHEN linkedin_url = '' THEN 'row ' || id
+                 WHEN regexp_matches(linkedin_url, '/jobs/view/[0-9]+([/?#]|$)')
+                 THEN 'number ' || regexp_extract(linkedin_url, '/jobs/view/([0-9]+)([/?#]|$)', 1)
+                 ELSE 'url ' || linkedin_url END AS posting
+  FROM applications
+), merged AS (
+  SELECT min(id) AS id, {", ".join(f"{_ENTERED.format(c, d)} AS {c}" for c, d in [
+      *((c, "''") for c in ("job_title", "company", "location", "description")), ("status", "'Applied'"),
+      *((c, "''") for c in ("notes", "seniority_level", "employment_type", "job_function", "industries", "salary")), ("starred", "0")])}
+  FROM keyed GROUP BY posting
+)
+SELECT a.id, a.linkedin_url, {", ".join(f"coalesce(m.{c}, a.{c}) AS {c}" for c in ("job_title", "company", "location", "description"))},
+       a.date_applied, {", ".join(f"coalesce(m.{c}, a.{c}) AS {c}" for c in ("status", "notes", "seniority_level", "employment_type", "job_function", "industries", "salary", "starred"))},
+       a.created_at
+FROM merged m JOIN applications a USING (id)
+"""

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from applyflow.operators import approx, changes, extraction, ingest, listing, models, quality, reports, trends
+from applyflow.operators import approx, changes, company_names, extraction, history, ingest, listing, merging, models, pace, quality, reports, search, trends
 from applyflow.plans import jobs
 from applyflow.plans.store import APPLICATIONS_LAYOUT, max_or, new_state_folder
 from applyflow.schema import TABLE_SCHEMAS
@@ -36,6 +36,8 @@ STATUS = "Interviewing"
 SEARCH = "data"
 RANGE = (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
 REPLAY_BATCH = 20_000
+PAST_DAYS = (dt.date(2022, 12, 31), dt.date(2023, 6, 30), dt.date(2023, 12, 31), dt.date(2024, 3, 15))
+QUERY, BEST = "Senior Data Engineer", 50
 
 
 def _apps(spark: SparkSession, root: str) -> DataFrame:
@@ -420,9 +422,55 @@ def run_export_applications_csv(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+def run_restore_csv_backup(spark: SparkSession, root: str) -> DataFrame:
+    """Export the stored table, restore it from the files alone, and write it as a new version."""
+    folder = new_state_folder(spark, "restore")
+    export.export_csv(_apps(spark, root), f"{folder}/csv")
+    return jobs.write_version(spark, f"{folder}/store", export.restore_csv(spark, f"{folder}/csv"), sort_within=APPLICATIONS_LAYOUT)
+
+
+def run_merge_duplicate_applications(spark: SparkSession, root: str) -> DataFrame:
+    """Write the merged table as a new version, and the removed rows beside it."""
+    folder = new_state_folder(spark, "merge")
+    merged, removed = merging.merge_duplicate_applications(_apps(spark, root))
+    removed.write.parquet(f"{folder}/removed")
+    return jobs.write_version(spark, f"{folder}/store", merged, sort_within=APPLICATIONS_LAYOUT)
+
+
+def run_search_ranked(spark: SparkSession, root: str, query: str = QUERY, k: int = BEST) -> DataFrame:
+    """Write the word index under the shared folder, and search it."""
+    folder = new_state_folder(spark, "word_index")
+    search.write_word_index(_apps(spark, root), folder)
+    return search.search_index(spark, folder, query, k)
+
+
 # Quality and history.
 
 
+def run_applications_as_of(spark: SparkSession, root: str, days: tuple[dt.date, ...] = PAST_DAYS) -> DataFrame:
+    return history.applications_as_of(_apps(spark, root), read_table(spark, root, "status_changes"), days)
+
+
+def run_response_survival(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return history.response_survival(_apps(spark, root), read_table(spark, root, "status_changes"), as_of)
+
+
+def run_stage_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return history.stage_forecast(_apps(spark, root), read_table(spark, root, "status_changes"))
+
+
+def run_company_spellings(spark: SparkSession, root: str) -> DataFrame:
+    return company_names.company_spellings(_apps(spark, root))
+
+
+def run_application_sprees(spark: SparkSession, root: str) -> DataFrame:
+    return pace.application_sprees(read_table(spark, root, "submissions"))
+
+
+def run_activity_shifts(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return pace.activity_shifts(_apps(spark, root), as_of)
+
+
 def run_duplicate_url_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_url_report(_apps(spark, root))
 
@@ -512,6 +560,12 @@ def run_stream_daily_submissions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_stream_application_sprees(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_application_sprees(
+        spark, _stream(spark, root, "submissions"), new_state_folder(spark, "stream_sprees")
+    )
+
+
 def run_stream_apply_status_changes(spark: SparkSession, root: str) -> DataFrame:
     return streams.stream_apply_status_changes(
         spark,

@@ -9,10 +9,11 @@ part file starts with the header.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from applyflow.functions.ordering import with_position
+from applyflow.schema import APPLICATION_COLUMNS
 
 # Display header and stored column of each exported field, in file order.
 CSV_COLUMNS = (
@@ -81,8 +82,22 @@ def export_csv(apps: DataFrame, path: str) -> DataFrame:
     return rows
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, *more: Column) -> DataFrame:
     """Read an export back with the same dialect; every value as text, empty as ''."""
     schema = ", ".join(f"`{h}` STRING" for h, _ in CSV_COLUMNS)
     raw = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
-    return raw.select(*[F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(c) for h, c in CSV_COLUMNS])
+    return raw.select(*[F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(c) for h, c in CSV_COLUMNS], *more)
+
+
+def restore_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table that an export gives, with ids from 1 in record order.
+
+    A file is read by one task, in order, so its name and the place within it order the records.
+    What the export leaves out has the default of a new row.
+    """
+    rows = read_csv(spark, path, F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_at"))
+    typed = with_position(rows, [F.col("_file").asc(), F.col("_at").asc()], "id").withColumns(
+        {"date_applied": F.try_to_date("date_applied", "yyyy-MM-dd"), "created_at": F.nullif("created_at", F.lit("")).cast("timestamp_ntz")}
+    )
+    left_out = {"description": F.lit(""), "starred": F.lit(0)}
+    return typed.select(*[left_out.get(c, F.col(c)).alias(c) for c in APPLICATION_COLUMNS])
