@@ -57,12 +57,29 @@ def same_address(url: Column) -> Column:
     return F.when(host(url) != "", F.when(query != "", F.concat(key, F.lit("?"), query)).otherwise(key))
 
 
+def resolved(url: Column, target: Column) -> Column:
+    """The whole address that a link on the page at ``url`` means: ``//host/x``, ``/x``, ``x``, ``../x``, ``?x`` and ``#x`` are relative."""
+    site, folder = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1), F.regexp_extract(path(url), "(?s)^(.*/)", 1)
+    whole = (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(F.substring_index(url, "//", 1), target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path(url), target))
+        .when(target.startswith("#"), url)
+        .otherwise(F.concat(site, F.when(folder != "", folder).otherwise("/"), target))
+    )
+    steps = F.split(path(whole), "/")
+    up, here = F.lit(".."), F.lit(".")
+    walked = F.aggregate(steps, F.array().cast("array<string>"), lambda out, x: F.when(x == up, F.slice(out, 1, F.greatest(F.size(out) - 1, F.lit(1)))).when(x == here, out).otherwise(F.concat(out, F.array(x))))
+    end = F.when(F.element_at(steps, -1).isin("..", "."), "/").otherwise("")
+    return F.concat(F.regexp_extract(whole, r"(?s)^(.*?://[^/?#]*)", 1), F.array_join(walked, "/"), end, F.regexp_extract(whole, r"(?s)^.*?://[^?#]*(.*)$", 1))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
-    """(url, target) for each page that names a canonical address or redirects by itself; relative targets stay on the host."""
-    marked = pages.where(F.lower("html").contains("canonical") | F.lower("html").contains("http-equiv"))
+    """(url, target) for each page that names a canonical address or redirects by itself. Null pages and addresses have none."""
+    marked = pages.where(F.lower("html").contains("canonical") | F.lower("html").contains("http-equiv")).where("url is not null")
     targets = marked.select("url", F.explode(F.array(F.regexp_extract("html", _CANONICAL, 1), F.regexp_extract("html", _REFRESH, 1))).alias("target"))
-    target = F.when(F.col("target").startswith("/"), F.concat(F.lit("http://"), host(F.col("url")), F.col("target"))).otherwise(F.col("target"))
-    return targets.where("target != ''").select("url", target.alias("target"))
+    return targets.where("target != ''").select("url", resolved(F.col("url"), F.replace("target", F.lit("&amp;"), F.lit("&"))).alias("target"))
 
 
 def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
