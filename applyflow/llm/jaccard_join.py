@@ -124,7 +124,7 @@ def set_components(sets: DataFrame, docs: DataFrame, rules: JoinRules = JoinRule
     """(node, label) for the different sets (id, n, rare) that link with any: the smallest id of each component."""
     width = 1 - rules.min_percent / 100
     rows = sets.select("id", "n", F.posexplode("rare").alias("rank", "shingle"))
-    regions = rows.groupBy("shingle").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot != last").drop("last")
+    regions = rows.groupBy("shingle").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("members")).where("members > 1").drop("members")
     members = written(rows.join(regions.hint("merge"), "shingle"), "jaccard_join")
     pivots = members.where("id = pivot").select("shingle", F.col("n").alias("p_n"), F.col("rank").alias("p_rank"))
     members = members.where("id != pivot")
