@@ -134,22 +134,30 @@ def ingest_rows(
     high_water: int,
     now: dt.datetime,
     deletions: DataFrame | None = None,
+    issued: DataFrame | None = None,
 ) -> DataFrame:
-    """New stored rows (16 columns) plus the ``seq`` of the submission each came from."""
-    firsts = first_new_submissions(subs, apps, deletions)
+    """New stored rows (16 columns) plus the ``seq`` of the submission each came from.
+
+    Submissions that ``issued`` (seq, id) names keep their id; the others are numbered above
+    ``high_water`` in seq order. Only seqs are put in order, never the rows with their texts.
+    """
+    firsts = first_new_submissions(subs, apps, deletions).checkpoint()
+    fresh = firsts.select("seq") if issued is None else firsts.select("seq").join(issued, "seq", "left_anti")
+    ids = with_position(fresh, [F.col("seq").asc()], pos_col="_pos").select("seq", (F.lit(high_water) + F.col("_pos")).cast("long").alias("id"))
+    if issued is not None:
+        ids = ids.unionByName(issued.select("seq", "id"))
     postings = latest_postings(pages, firsts.select(F.col("linkedin_url").alias("url")))
     extracted = postings.select(
         F.col("url").alias("linkedin_url"), *[F.col(f).alias(f"x_{f}") for f in POSTING_FIELDS]
     )
-    rows = firsts.join(extracted, "linkedin_url", "left")
-    numbered = with_position(rows, [F.col("seq").asc()], pos_col="_pos")
-    new = numbered.select(
-        (F.lit(high_water) + F.col("_pos")).cast("long").alias("id"),
+    rows = firsts.join(ids, "seq").join(extracted, "linkedin_url", "left")
+    new = rows.select(
+        "id",
         "linkedin_url",
         "date_applied",
         "notes",
         "seq",
-        *resolve_overrides(numbered),
+        *resolve_overrides(rows),
         F.lit("Applied").alias("status"),
         F.lit(0).alias("starred"),
     )

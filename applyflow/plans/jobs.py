@@ -162,7 +162,8 @@ def update_job(
     URL may be added again after its rows are deleted. Rejected forms go to ``quarantine``
     with their reason. Each commit keeps the forms and requests it handled, so a rerun
     handles none twice. If some come late, all so far are applied to version 0 in seq
-    order, which numbers the added rows anew. Returns the table and the high-water id.
+    order; forms keep the ids they were given before, and late ones get ids above all of
+    these, so no id ever passes to another form. Returns the table and the high-water id.
     """
     store = VersionedTable(spark, root)
     if high_water is None:
@@ -181,23 +182,22 @@ def update_job(
     quarantine = store.side_path("quarantine", version + 1)
     validate_submissions(rows["forms"]).where(F.col("reject_reason").isNotNull()).write.parquet(quarantine)
     last = meta["last_seq"]
-    current, issued = store.read(version), int(meta["high_water"])
+    current, top_id, issued = store.read(version), int(meta["high_water"]), None
     if last is not None and min(ends) < last:
-        first_version, first_meta = store.commits()[0]
-        current, issued = store.read(first_version), int(first_meta["high_water"])
+        current, issued = store.read(store.commits()[0][0]), handled(spark, store, "added").select("seq", "id").distinct()
         rows = {name: new.unionByName(earlier[name]) for name, new in rows.items()}
     deletions = rows["requests"].where(F.col("kind") == "deletion").select("id", "seq")
     added_path = store.side_path("added", version + 1)
-    ingest_rows(current, rows["forms"], pages, issued, now, deletions).select(*APPLICATION_COLUMNS).write.parquet(added_path)
+    ingest_rows(current, rows["forms"], pages, top_id, now, deletions, issued).write.parquet(added_path)
     added = spark.read.parquet(added_path)
-    issued = max_or(added, "id", issued)
+    top_id = max(top_id, max_or(added, "id", top_id))
     nxt = store.commit(
-        apply_requests(current, rows["requests"], pages).unionByName(added),
-        {"high_water": issued, "last_seq": max(ends + [last or 0]), "quarantine": quarantine, "added": added_path, **paths},
+        apply_requests(current, rows["requests"], pages).unionByName(added.select(*APPLICATION_COLUMNS)),
+        {"high_water": top_id, "last_seq": max(ends + [last or 0]), "quarantine": quarantine, "added": added_path, **paths},
         version=version + 1,
         sort_within=APPLICATIONS_LAYOUT,
     )
-    return store.read(nxt), issued
+    return store.read(nxt), top_id
 
 
 def numbered_log(log: DataFrame, batch_size: int) -> DataFrame:

@@ -65,11 +65,22 @@ def test_outcomes_and_full_update(spark, tables, scratch):
     assert high_water == 10**9 + len(added)
     stored = changes.apply_requests(tables["applications"], tables["log"], tables["posting_pages"])
     assert rows_of(whole.where(F.col("id") <= 10**9).collect()) == rows_of(stored.select(*whole.columns).collect())
-    for part in (1, 0):
+    tables = []
+    for part in (1, 0):  # half of the forms and requests come late
         some = [given[0], *[df.where(F.pmod(F.hash("seq"), F.lit(2)) == part) for df in given[1:3]], *given[3:]]
-        split, _ = jobs.update_job(spark, f"{scratch}/split", *some)
+        table, top = jobs.update_job(spark, f"{scratch}/split", *some)
+        tables.append((table, top))
     again, _ = jobs.update_job(spark, f"{scratch}/split", *given)
-    assert rows_of(split.collect()) == rows_of(whole.collect()) == rows_of(again.collect())
+    (first, issued), (split, last) = tables
+    others = [c for c in whole.columns if c != "id"]
+    assert rows_of(split.select(*others).collect()) == rows_of(whole.select(*others).collect())
+    assert rows_of(split.where(F.col("id") <= 10**9).collect()) == rows_of(stored.select(*whole.columns).collect())
+    assert rows_of(split.collect()) == rows_of(again.collect())
+    # An id given out once stays with its form, and the others are above all of these.
+    before, after = ({r.id: r.linkedin_url for r in df.where(F.col("id") > 10**9).collect()} for df in (first, split))
+    kept = before.keys() & after.keys()
+    assert kept and all(before[i] == after[i] for i in kept) and min(after.keys() - before.keys()) > issued
+    assert split.select("id").distinct().count() == split.count() and max(after) <= last
 
 
 def test_stream_of_all_requests(spark, scratch):
