@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from applyflow.llm.flat import portions, slices
+from applyflow.llm.flat import BLOCK_BYTES, portions, slices
 from applyflow.llm.tables import table
 
 SPACE = "▁"
@@ -34,7 +34,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 REMEMBERED_UNITS = 40_000
 #: Longer units merge one pair at a time from a heap, as rounds over the whole unit would take quadratic time.
 LONG_UNIT = 512
-_GROUP_CHARS = 1_000_000
+_GROUP_CHARS = 250_000
 _NONE = np.int64(1 << 30)
 
 
@@ -268,7 +268,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(PieceModel(path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "text"):
+        for batch in portions(batches, "text", most=BLOCK_BYTES):
             found = model.value.encode([x or "" for x in batch["text"].to_pylist()])
             edges = np.append(0, np.cumsum([len(x) // 4 for x in found])).astype(np.int32)
             ids = pa.ListArray.from_arrays(edges, np.frombuffer(b"".join(found), np.int32))
