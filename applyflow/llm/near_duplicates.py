@@ -248,7 +248,10 @@ def near_duplicate_classes(docs: DataFrame, rules: NearDuplicateRules = NearDupl
 
 
 def keep_one_of_each(docs: DataFrame, rules: NearDuplicateRules = NearDuplicateRules()) -> DataFrame:
-    """``docs`` without the near duplicates of another document: that with the smallest id of each class stays."""
+    """``docs`` without the near duplicates of another document: that with the smallest id of each class stays.
+
+    Texts without words, null included, and rows without a doc_id all stay.
+    """
     classes = near_duplicate_classes(docs, rules)
     others = written(classes.where("doc_id != class_id").select("doc_id"), "near_duplicates")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)

@@ -190,8 +190,8 @@ def quality_report(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     """Per document: its counts, whether the base rules reject it, and whether it is kept.
 
     ``docs`` has doc_id, text and lang; other columns are ignored. A null or empty text has
-    no words and fails the base rules. A document of a language without a reference is judged
-    by the base rules alone; one with a null language by the nearest reference.
+    no words and fails the base rules. Each distance is that to the nearest language's reference,
+    whatever language the document names, so the two may come from different languages.
     """
     references = language_references(docs, rules)
 
@@ -211,7 +211,7 @@ def quality_report(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
 
 def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The documents that the quality rules keep, all columns unchanged."""
+    """The documents that the quality rules keep, all columns unchanged. Null and empty texts go."""
     references = language_references(docs, rules)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
