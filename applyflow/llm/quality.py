@@ -190,8 +190,9 @@ def quality_report(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     """Per document: its counts, whether the base rules reject it, and whether it is kept.
 
     ``docs`` has doc_id, text and lang; other columns are ignored. A null or empty text has
-    no words and fails the base rules. Each distance is that to the nearest language's reference,
-    whatever language the document names, so the two may come from different languages.
+    no words and fails the base rules. A document of a language without a reference is judged
+    by the base rules alone. For all others each distance is that to the nearest language's
+    reference, whatever language they name, so the two may come from different languages.
     """
     references = language_references(docs, rules)
 
