@@ -49,13 +49,13 @@ def stale_applications(apps: DataFrame, as_of: dt.date) -> DataFrame:
     return apps.select("id", age.alias("days_since"), stale_level(F.col("status"), age).alias("stale_level"))
 
 
+def _shown() -> list[Column]:
+    return [display_status(F.col("status")).alias("display_status"), F.to_date(F.col("created_at")).alias("date_added")]
+
+
 def display_fields(apps: DataFrame) -> DataFrame:
     """Per row: the status shown to users and the date the row was added."""
-    return apps.select(
-        "id",
-        display_status(F.col("status")).alias("display_status"),
-        F.to_date(F.col("created_at")).alias("date_added"),
-    )
+    return apps.select("id", *_shown())
 
 
 def status_rank() -> Column:
@@ -175,10 +175,9 @@ def listing_with_display(
     Only the ids and keys are sorted and numbered; the rows' texts then move once, to their places.
     """
     places = list_applications(apps, as_of, status, search, sort).drop("date_applied")
-    shown = display_fields(apps).select("id", "display_status", "date_added")
-    rows = apps.select(*APPLICATION_COLUMNS).join(places, "id").join(shown, "id")
-    extra = ("group_pos", "pos_in_group", "group_size", "days_since", "stale_level", "display_status", "date_added")
-    return rows.select(*APPLICATION_COLUMNS, *extra).orderBy("group_pos", "pos_in_group")
+    rows = apps.select(*APPLICATION_COLUMNS).join(places, "id")
+    place = ("group_pos", "pos_in_group", "group_size", "days_since", "stale_level")
+    return rows.select(*APPLICATION_COLUMNS, *place, *_shown()).orderBy("group_pos", "pos_in_group")
 
 
 def edit_form_rows(apps: DataFrame, edits: DataFrame) -> DataFrame:

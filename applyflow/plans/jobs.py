@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from applyflow.functions.ordering import with_position
 from applyflow.operators.changes import apply_requests
 from applyflow.operators.ingest import ingest_rows, validate_submissions
+from applyflow.operators.trends import analytics_report
 from applyflow.plans.store import APPLICATIONS_LAYOUT, VersionedTable, bootstrap, max_or
 from applyflow.schema import APPLICATION_COLUMNS
+from applyflow.sources.export import export_csv
 from applyflow.sources.tables import split_violations
 
 
@@ -200,6 +202,34 @@ def update_job(
     return store.read(nxt), top_id
 
 
+def nightly_job(
+    spark: SparkSession,
+    root: str,
+    apps: DataFrame | str,
+    subs: DataFrame,
+    log: DataFrame,
+    pages: DataFrame,
+    now: dt.datetime,
+    as_of: dt.date,
+    high_water: int | None = None,
+) -> tuple[DataFrame, int]:
+    """``update_job`` on the store under ``root/applications``, then its CSV backup and analytics report.
+
+    Both are made from the version that the update committed and are recorded together under
+    ``root/report``. A run that stopped before that makes them when it is run again; one that finds
+    nothing new for the same day writes nothing. Returns the table and the high-water id.
+    """
+    table, top_id = update_job(spark, f"{root}/applications", apps, subs, log, pages, now, high_water)
+    made_from = {"applications_version": VersionedTable(spark, f"{root}/applications").latest()[0], "as_of": as_of.isoformat()}
+    reports = VersionedTable(spark, f"{root}/report")
+    last = reports.latest()
+    if last is None or any(last[1][k] != v for k, v in made_from.items()):
+        backup = reports.side_path("csv", 0 if last is None else last[0] + 1)
+        export_csv(table, backup)
+        reports.commit(analytics_report(table, as_of), {**made_from, "csv": backup})
+    return table, top_id
+
+
 def numbered_log(log: DataFrame, batch_size: int) -> DataFrame:
     """Distinct requests with their batch number in seq order (``batch`` from 0)."""
     distinct = log.dropDuplicates(["kind", "seq"])

@@ -19,6 +19,7 @@ from applyflow.plans import jobs
 from applyflow.plans.store import APPLICATIONS_LAYOUT, max_or, new_state_folder
 from applyflow.schema import TABLE_SCHEMAS
 from applyflow.streaming import jobs as streams
+from applyflow.streaming.dashboard import live_dashboard
 from applyflow.sources import export
 from applyflow.sources.tables import (
     migrate_legacy_applications,
@@ -389,6 +390,22 @@ def run_full_update(spark: SparkSession, root: str, now: dt.datetime = NOW) -> D
     return updated
 
 
+def run_nightly_run(spark: SparkSession, root: str, now: dt.datetime = NOW, as_of: dt.date = AS_OF) -> DataFrame:
+    """Bring both generations of the stored table up to date as one, with a CSV backup and the analytics report."""
+    updated, _ = jobs.nightly_job(
+        spark,
+        new_state_folder(spark, "nightly"),
+        migrate_legacy_applications(_apps(spark, root), read_table(spark, root, "legacy_applications")),
+        read_table(spark, root, "submissions"),
+        changes.request_log(**_requests(spark, root)),
+        _pages(spark, root),
+        now,
+        as_of,
+        high_water=high_water_id(spark, root),
+    )
+    return updated
+
+
 def run_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
     log = changes.request_log(**_requests(spark, root))
     return quality.request_outcomes(_apps(spark, root), read_table(spark, root, "submissions"), log)
@@ -582,6 +599,20 @@ def run_stream_apply_all_requests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def run_live_dashboard(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The dashboard's headline figures, kept from streams of the stored rows, posted forms and change requests."""
+    log = changes.request_log(**{name: _stream(spark, root, name) for name in _requests(spark, root)})
+    return live_dashboard(
+        spark,
+        _stream(spark, root, "applications"),
+        _stream(spark, root, "submissions"),
+        log,
+        _pages(spark, root),
+        new_state_folder(spark, "live_dashboard"),
+        as_of,
+    )
+
+
 def run_stream_extract_postings(spark: SparkSession, root: str) -> DataFrame:
     return streams.stream_extract_postings(
         spark, _stream(spark, root, "posting_pages"), new_state_folder(spark, "stream_postings")
