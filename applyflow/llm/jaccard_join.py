@@ -25,7 +25,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from applyflow.functions.components import connected_components
@@ -44,15 +44,22 @@ class JoinRules:
     min_percent: int = 80
     #: Pivots of a window in the first turn; windows of at most so many documents are then done.
     pivots: int = 32
+    #: The documents of a shingle that at most this share of all documents has are brought together by one sort.
+    #: More may be too many for one task; they are counted first and then joined, which moves them more often.
+    few_share: float = 1 / 256
 
 
 def shingle_sets(docs: DataFrame, shares: np.ndarray, rules: JoinRules = JoinRules()) -> DataFrame:
-    """(doc_id, n_shingles, set_1, set_2, rare) per row of docs: the set's size, a digest of it, and its rarest shingles."""
+    """(doc_id, n_shingles, set_1, set_2, rare, n_few) per row of docs.
+
+    These are the set's size, a digest of it, its rarest shingles, and how many of these, the first ones, few documents have.
+    """
     known = docs.sparkSession.sparkContext.broadcast(shares)  # of fixed size
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text"):
-            sizes, digests, rare, kept = np.zeros(batch.num_rows, np.int64), np.zeros((2, batch.num_rows), np.uint64), [np.zeros(0, np.uint64)], np.zeros(batch.num_rows, np.int64)
+            sizes, digests, rare = np.zeros(batch.num_rows, np.int64), np.zeros((2, batch.num_rows), np.uint64), [np.zeros(0, np.uint64)]
+            kept, few = np.zeros((2, batch.num_rows), np.int64)
             for at, block in blocks(batch["text"]):
                 text, shingles, _ = bag(block, rules.shingle_words, folded=True)
                 starts = np.flatnonzero(np.append(True, text[1:] != text[:-1])[: len(text)])
@@ -65,20 +72,23 @@ def shingle_sets(docs: DataFrame, shares: np.ndarray, rules: JoinRules = JoinRul
                 # A partner has at least min_percent of these, so it has one of the first that many less one may lack.
                 first = n - -(-rules.min_percent * n // 100) + 1
                 rank = np.arange(len(text)) - np.repeat(starts, n)
-                rare.append(shingles[rank < np.repeat(first, n)])
+                chosen = rank < np.repeat(first, n)
+                rare.append(shingles[chosen])
                 kept[who] = first
+                few += np.bincount(text[chosen][known.value[cells(rare[-1])] <= rules.few_share] + at, minlength=len(few))
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(kept)]).astype(np.int32)), pa.array(np.concatenate(rare).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes), *(pa.array(x.view(np.int64)) for x in digests), lists], ["doc_id", "n_shingles", "set_1", "set_2", "rare"]
+                [batch["doc_id"], pa.array(sizes), *(pa.array(x.view(np.int64)) for x in digests), lists, pa.array(few)],
+                ["doc_id", "n_shingles", "set_1", "set_2", "rare", "n_few"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_1 long, set_2 long, rare array<long>")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_1 long, set_2 long, rare array<long>, n_few long")
 
 
 def measured(pairs: DataFrame, docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
     """(a, b, distance, linked) for pairs (a, b) of documents."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = written(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "jaccard_join")
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "text_a", "text_b"):
@@ -108,7 +118,10 @@ def _pivot(turn: int, size: Column, rules: JoinRules) -> Column:
 
 
 def _may_link(rules: JoinRules) -> Column:
-    """Whether a document and a pivot can link: from their first common shingle on, either has enough left for both."""
+    """Whether a document and a pivot can link: from their first common shingle on, either has enough left for both.
+
+    Null where the pivot's size or the shingle's rank in it is.
+    """
     common = F.least(F.col("n") - F.col("rank"), F.col("p_n") - F.col("p_rank"))
     return (100 + rules.min_percent) * common >= rules.min_percent * (F.col("n") + F.col("p_n"))
 
@@ -120,19 +133,44 @@ def _divided(rows: DataFrame, labels: DataFrame, *group: str) -> DataFrame:
     return written(rows.join(several.where("least != most").drop("least", "most"), [*group]), "jaccard_join")
 
 
-def set_components(sets: DataFrame, docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
-    """(node, label) for the different sets (id, n, rare) that link with any: the smallest id of each component."""
+def region_members(sets: DataFrame) -> DataFrame:
+    """(shingle, id, n, rank, pivot, p_n, p_rank) for the rarest shingles that several of the sets (id, n, rare, n_few) have.
+
+    p_n and p_rank are the pivot's; they are null if several sets have its id. Of a shingle, the first 48 bits are kept: two
+    that share these by chance only make a larger region. Size and rank travel as one number, as most rows end here.
+    """
+    exploded = sets.select("id", "n", "n_few", F.posexplode("rare").alias("rank", "long"))
+    place = F.shiftleft("n", 32).bitwiseOR(F.col("rank").cast("long")).alias("place")
+    shingle = F.shiftrightunsigned("long", 16).alias("shingle")
+    few, many = (exploded.where(side).select(shingle, "id", place) for side in ("rank < n_few", "rank >= n_few"))
+
+    region = Window.partitionBy("shingle").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {"pivot": F.first("id"), "second": F.nth_value("id", 2), "p_place": F.first("place")}
+    few = few.select("*", *(x.over(region).alias(name) for name, x in columns.items())).where("second is not null")
+    few = few.withColumn("p_place", F.when(F.col("second") > F.col("pivot"), F.col("p_place"))).drop("second")
+
+    regions = many.groupBy("shingle").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("members")).where("members > 1").drop("members")
+    pivots = many.join(regions.withColumn("id", F.col("pivot")).hint("merge"), ["shingle", "id"]).groupBy("shingle", "pivot")
+    pivots = pivots.agg(F.when(F.count(F.lit(1)) == 1, F.first("place")).alias("p_place"))
+    both = few.unionByName(many.join(pivots.hint("merge"), "shingle"))
+    sizes = (F.shiftright(x, 32).alias(x.replace("place", "n")) for x in ("place", "p_place"))
+    ranks = (F.col(x).bitwiseAND(F.lit(2**32 - 1)).alias(x.replace("place", "rank")) for x in ("place", "p_place"))
+    return both.select("shingle", "id", "pivot", *sizes, *ranks)
+
+
+def set_components(sets: DataFrame, first: DataFrame, docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
+    """(node, label) for the different sets that link with any: the smallest id of each component.
+
+    ``sets`` has (id, n, rare, n_few) of all documents, ``first`` the smallest id of each different set. A pivot is always one of these.
+    """
     width = 1 - rules.min_percent / 100
-    rows = sets.select("id", "n", F.posexplode("rare").alias("rank", "shingle"))
-    regions = rows.groupBy("shingle").agg(F.min("id").alias("pivot"), F.count(F.lit(1)).alias("members")).where("members > 1").drop("members")
-    members = written(rows.join(regions.hint("merge"), "shingle"), "jaccard_join")
-    pivots = members.where("id = pivot").select("shingle", F.col("n").alias("p_n"), F.col("rank").alias("p_rank"))
-    members = members.where("id != pivot")
-    pairs = members.join(pivots, "shingle").where(_may_link(rules)).select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+    members = region_members(sets).where("id != pivot").join(first.select("id").hint("merge"), "id", "left_semi")
+    members = written(members, "jaccard_join")
+    pairs = members.where(F.coalesce(_may_link(rules), F.lit(True))).select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
     known = written(measured(written(pairs, "jaccard_join"), docs, rules), "jaccard_join")
     labels = connected_components(known.where("linked"), "a", "b")
 
-    open_regions = _divided(members, labels, "shingle")
+    open_regions = _divided(members.drop("p_n", "p_rank"), labels, "shingle")
     whole, large = F.col("size") <= rules.pivots, F.col("size") > rules.pivots
     pairs = open_regions.where(large).select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
     pairs = written(pairs.join(known, ["a", "b"], "left_anti"), "jaccard_join")
@@ -169,10 +207,8 @@ def jaccard_components(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataF
     content = ["set_1", "set_2", "n_shingles"]
     first = described.where("n_shingles > 0 and doc_id is not null").groupBy(*content).agg(F.min("doc_id").alias("id"))
     first = written(first, "jaccard_join")
-    # What grows with the corpus on both sides is sorted and merged at any size.
-    sets = described.join(first.withColumnRenamed("id", "doc_id").hint("merge"), ["doc_id", *content], "left_semi")
-    sets = written(sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "rare"), "jaccard_join")
-    labels = set_components(sets, rows.where("doc_id is not null"), rules)
+    sets = described.where("n_shingles > 0 and doc_id is not null").select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "rare", "n_few")
+    labels = set_components(sets, first, rows.where("doc_id is not null"), rules)
     named = first.join(labels, first["id"] == labels["node"], "left").select(*content, F.coalesce("label", "id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return described.join(named.hint("merge"), content, "left").select("doc_id", "n_shingles", component.alias("component_id"))

@@ -36,6 +36,16 @@ def bag(block: Block, size: int, folded: bool = False) -> tuple[np.ndarray, np.n
     return text[new], shingles[new], np.diff(np.append(new, len(text)))
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(counts.max()).newbyteorder("<")).tobytes()
+
+
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    """The n counts of ``_packed``."""
+    return np.frombuffer(packed, f"<u{len(memoryview(packed)) // n}").astype(np.int64)
+
+
 def shingle_shares(docs: DataFrame, size: int, folded: bool = False) -> np.ndarray:
     """The share of all documents that has a shingle of each cell: one table of fixed size for any corpus."""
     n_cells = 1 << SHARE_BITS
@@ -50,7 +60,7 @@ def shingle_shares(docs: DataFrame, size: int, folded: bool = False) -> np.ndarr
         if n:
             total = total.reshape(-1, piece)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(total), dtype=np.int32)), pa.array([x.astype("<i8").tobytes() for x in total]), pa.array([n] + [0] * (len(total) - 1))],
+                [pa.array(np.arange(len(total), dtype=np.int32)), pa.array([_packed(x) for x in total]), pa.array([n] + [0] * (len(total) - 1))],
                 ["piece", "counts", "n"],
             )
 
@@ -60,17 +70,17 @@ def shingle_shares(docs: DataFrame, size: int, folded: bool = False) -> np.ndarr
         for batch in pieces:
             n += sum(batch["n"].to_pylist())
             for at, counts in zip(batch["piece"].to_pylist(), batch["counts"]):
-                sums[at] = sums.get(at, 0) + np.frombuffer(counts.as_buffer(), "<i8")
+                sums[at] = sums.get(at, 0) + _unpacked(counts.as_buffer(), piece)
         if sums:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()]), pa.array([n] + [0] * (len(sums) - 1))], ["piece", "counts", "n"]
+                [pa.array(list(sums), pa.int32()), pa.array([_packed(x) for x in sums.values()]), pa.array([n] + [0] * (len(sums) - 1))], ["piece", "counts", "n"]
             )
 
     schema = "piece int, counts binary, n long"
     added = docs.select("text").mapInArrow(count, schema).repartition("piece").mapInArrow(add, schema)
     out, n = np.zeros((n_cells // piece, piece), np.float32), 0
     for row in added.collect():  # the table's fixed size
-        out[row.piece] = np.frombuffer(row.counts, "<i8")
+        out[row.piece] = _unpacked(row.counts, piece)
         n += row.n
     return out.ravel() / np.float32(max(n, 1))
 

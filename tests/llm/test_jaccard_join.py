@@ -67,9 +67,19 @@ def test_texts_of_one_template_link_only_where_they_are_near(spark):
         rows.append((2 * k, " ".join(own)))
         if k % 4 == 0:
             rows.append((2 * k + 1, " ".join(own[:-2])))
-    for pivots in (32, 2):
-        assert set(found(spark, rows, JoinRules(pivots=pivots))) == expected(rows)
+    for pivots, few_share in ((32, 1), (2, 0.1)):
+        assert set(found(spark, rows, JoinRules(pivots=pivots, few_share=few_share))) == expected(rows)
 
 
 def test_rows_without_an_id_stay_alone(spark):
-    assert sorted(found(spark, [(None, "a b"), (None, "a b"), (3, "a b"), (9, "a b")]), key=str) == [(3, 1, 3), (9, 1, 3), (None, 1, None), (None, 1, None)]
+    rows = [(None, "a b"), (None, "a b"), (3, "a b"), (9, "a b")]
+    for few_share in (0, 1):
+        assert sorted(found(spark, rows, JoinRules(few_share=few_share)), key=str) == [(3, 1, 3), (9, 1, 3), (None, 1, None), (None, 1, None)]
+
+
+def test_rows_that_share_an_id_link_as_one(spark):
+    words = [f"w{i}" for i in range(60)]
+    near, other = " ".join(words[:-1]), " ".join(f"v{i}" for i in range(8))
+    rows = [(1, other), (1, " ".join(words)), (2, near), (3, other + " more")]
+    for few_share in (0, 1):
+        assert {(i, c) for i, _, c in found(spark, rows, JoinRules(few_share=few_share))} == {(1, 1), (2, 1), (3, 1)}
