@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from applyflow.functions.ordering import with_position
-from applyflow.operators.changes import apply_requests
+from applyflow.operators.changes import apply_requests, changed_rows
 from applyflow.operators.ingest import ingest_rows, validate_submissions
 from applyflow.operators.trends import analytics_report
 from applyflow.plans.store import APPLICATIONS_LAYOUT, VersionedTable, bootstrap, max_or
@@ -237,6 +237,10 @@ def numbered_log(log: DataFrame, batch_size: int) -> DataFrame:
     return numbered.withColumn("batch", F.floor((F.col("pos") - 1) / F.lit(batch_size)).cast("long")).drop("pos")
 
 
+#: A replay writes its batches in so many jobs, so that a stop costs at most that share of the work.
+REPLAY_STEPS = 4
+
+
 def replay_job(
     spark: SparkSession,
     root: str,
@@ -248,9 +252,11 @@ def replay_job(
     """Apply the request log in consecutive seq-ordered batches of ``batch_size``.
 
     The numbered log is written once under ``root/log`` (partitioned by
-    batch, so each batch reads only its own files). Every batch's result is
-    committed as a version recording the batch number and its last seq; a
-    restart resumes after the last committed batch. Returns the final version.
+    batch, so each step reads only its own files). Every batch's result is
+    committed as a version recording the batch number and its last seq, and
+    written as the rows that the batch changed: the files grow with the log, not with
+    the table times the number of batches. A restart resumes after the last committed
+    batch. Returns the final version.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
@@ -265,13 +271,12 @@ def replay_job(
     if log_store.latest()[1]["batch_size"] != batch_size:
         raise ValueError("the log under this root was cut with another batch size")
     logged = log_store.read()
-    batches = max_or(logged, "batch", -1) + 1
+    tops = logged.groupBy("batch").agg(F.max("seq").alias("top")).orderBy("batch").collect()
     version, meta = bootstrap(store, apps, {"batch": -1, "last_seq": None})
-    for batch in range(int(meta.get("batch", -1)) + 1, batches):
-        part = logged.where(F.col("batch") == F.lit(batch))
-        top = max_or(part, "seq", -1)
-        nxt = apply_requests(store.read(version), part, pages)
-        version = store.commit(
-            nxt, {"batch": batch, "last_seq": top}, version=version + 1, sort_within=APPLICATIONS_LAYOUT
-        )
+    size = max(1, -(-len(tops) // REPLAY_STEPS))
+    for at in range(int(meta.get("batch", -1)) + 1, len(tops), size):
+        step = tops[at : at + size]
+        part = logged.where(F.col("batch").between(step[0].batch, step[-1].batch))
+        changed = changed_rows(store.read(version), part, pages)
+        version = store.commit_changes(changed, [{"batch": r.batch, "last_seq": r.top} for r in step])
     return store.read(version)

@@ -6,7 +6,7 @@ from applyflow.operators import changes as C
 from applyflow.operators.extraction import latest_postings
 from applyflow.plans import jobs
 from applyflow.plans.store import VersionedTable
-from applyflow.schema import APPLICATION_COLUMNS, POSTING_FIELDS, POSTING_TO_COLUMN
+from applyflow.schema import APPLICATION_COLUMNS, POSTING_FIELDS, POSTING_TO_COLUMN, TABLE_SCHEMAS
 from applyflow.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -131,6 +131,47 @@ def test_replay_in_batches_equals_whole_log(spark, odd, scratch):
     assert as_dict(again) == whole
 
 
+def test_each_replayed_version_is_written_as_the_rows_it_changes(spark, scratch):
+    """40 rows and batches of 3 requests: all versions together hold no more rows than there are requests."""
+    page = "<title>Acme hiring Welder in Rome | Jobs</title><section class='description'>${}0 - $90</section>"
+    apps = spark.createDataFrame(
+        [(i, f"u{i}", "Old", "Firm", "Here", "Text", None, "Applied", "note", *[None] * 5, i % 3 or None, None) for i in range(40)],
+        TABLE_SCHEMAS["applications"],
+    )
+    pages = spark.createDataFrame([(i, f"u{i}", None, 200, page.format(i)) for i in range(1, 9)], "page_id long, url string, fetched_at timestamp, http_status int, html string")
+    kinds = ("edit", "refresh", "star_toggle", "status_change", "refresh", "star_toggle", "edit", "deletion", "status_change")
+    rows = [(k, seq, seq * 5 % 7 + 1, f"S{seq}", f"Job {seq}", "Edited" if seq % 4 else "", None, f"n{seq}") for seq, k in enumerate(kinds * 4) if k != "deletion" or seq > 20]
+    log = spark.createDataFrame(rows, "kind string, seq long, id long, status string, job_title string, company string, location string, notes string")
+    jobs.replay_job(spark, f"{scratch}/replay", apps, log.unionByName(log), pages, 3)
+    store = VersionedTable(spark, f"{scratch}/replay")
+    versions = store.commits()[1:]
+    assert [m["last_seq"] for _, m in versions] == [r[1] for r in rows][2::3] + [rows[-1][1]] * bool(len(rows) % 3)
+    for version, meta in versions:
+        assert as_dict(store.read(version)) == as_dict(C.apply_requests(apps, log.where(log.seq <= meta["last_seq"]), pages))
+    assert sum(spark.read.parquet(path).count() for path in {m["path"] for _, m in versions}) <= len(rows)
+
+
+def test_replay_resumes_after_the_last_recorded_batch(spark, odd, scratch, monkeypatch):
+    log = C.request_log(*[odd[k] for k in REQUEST_TABLES])
+    given = (spark, f"{scratch}/replay", odd["applications"], log, odd["posting_pages"], 500)
+    write, written = VersionedTable.commit_changes, []
+
+    def stop_at_the_second(store, changed, metas):
+        if written:
+            raise KeyboardInterrupt
+        written.append(metas[-1]["batch"])
+        return write(store, changed, metas)
+
+    monkeypatch.setattr(VersionedTable, "commit_changes", stop_at_the_second)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.replay_job(*given)
+    monkeypatch.setattr(VersionedTable, "commit_changes", write)
+    assert VersionedTable(spark, given[1]).latest()[1]["batch"] == written[0]
+    assert as_dict(jobs.replay_job(*given)) == as_dict(C.apply_requests(odd["applications"], log, odd["posting_pages"]))
+    batches = [m["batch"] for _, m in VersionedTable(spark, given[1]).commits()[1:]]
+    assert batches == list(range(len(batches))) and len(batches) > written[0] + 1
+
+
 def test_apply_job_resumes_without_reapplying(spark, odd, scratch):
     log = C.request_log(*[odd[k] for k in REQUEST_TABLES])
     root = f"{scratch}/apply"
