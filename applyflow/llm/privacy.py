@@ -4,7 +4,7 @@ Four kinds of data are found by their form: email and IP addresses, card numbers
 right check digit) and phone numbers. Each distinct value is a protected entity. Words that
 share documents with it again and again can reveal it even where it is masked. How strongly a
 term reveals an entity is estimated from the whole corpus: the pointwise mutual information of
-the two over all documents with protected entities, as a share of the entity's own information.
+the two over all documents, as a share of the entity's own information.
 A term that says half of it is generalised to its kind, one that says nearly all is removed,
 wherever it stands in a document that holds the entity.
 
@@ -14,6 +14,7 @@ Copies of a text count once.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from applyflow.functions.joins import checked_broadcast
 from applyflow.llm.flat import slices
 from applyflow.llm.tables import table, written
 
@@ -35,9 +37,14 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Every text with personal data has one of these: an at sign, a plus or full stop before a digit, or 16 digits.
 _SIGNS = r"@|[+.][0-9]|[0-9](?:[\x20-]?[0-9]){15}"
+_SIGN = re.compile(_SIGNS)
 _WORD = re.compile(r"[^\W_]{3,}")
+#: ASCII letters as small ones and digits; all else is a space.
+_FOLDED = bytes(ord(chr(i).lower()) if i < 128 and chr(i).isalnum() else 32 for i in range(256))
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
+#: A task passes its counts on when it holds more different terms.
+_MOST_TERMS = 100_000
 
 
 @dataclass(frozen=True)
@@ -77,8 +84,19 @@ def personal_data(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _hash(value: bytes) -> int:
+    return int.from_bytes(blake2b(value, digest_size=8).digest(), "little", signed=True)
+
+
 def _key(*parts: str) -> int:
-    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+    return _hash("\0".join(parts).encode("utf-8", "replace"))
+
+
+def _terms(text: str) -> set[bytes]:
+    """The distinct terms of a text in UTF-8."""
+    if text.isascii():  # most texts: the same terms, found faster
+        return {x for x in set(text.encode().translate(_FOLDED).split()) if len(x) > 2}
+    return {x.lower().encode("utf-8", "replace") for x in set(_WORD.findall(text))}
 
 
 def _entities(text: str, spans: list[tuple[str, int, int]]) -> list[int]:
@@ -126,27 +144,65 @@ def find_personal_data(docs: DataFrame, rules: DisclosureRules = DisclosureRules
     return rows.mapInArrow(find, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {_FOUND}")
 
 
-def revealing_terms(found: DataFrame, rules: DisclosureRules = DisclosureRules()) -> DataFrame:
-    """(entity, term, disclosed): the share of the entity's information that the term gives away."""
+def _different_texts(docs: DataFrame) -> DataFrame:
+    """``text`` of the first of each group of equal texts; null and empty ones are left out."""
+    rows = docs.where(F.length("text") > 0).select("doc_id", "text", F.xxhash64("text").alias("same"))
+    copied = rows.groupBy("same").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return rows.join(checked_broadcast(copied), "same", "left").where("first is null or doc_id = first").select("text")
+
+
+def terms_elsewhere(docs: DataFrame) -> DataFrame:
+    """(term, n): how many different texts without personal data have the term; all of these texts for a null term."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: Counter[bytes | None] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            terms = pa.array([None if x is None else _hash(x) for x in held], pa.int64())
+            return pa.RecordBatch.from_arrays([terms, pa.array(held.values(), pa.int64())], ["term", "n"])
+
+        for batch in slices(batches):
+            for text in batch["text"]:
+                text = text.as_py()
+                if not (_SIGN.search(text) and personal_data(text)):
+                    held.update(_terms(text))
+                    held[None] += 1
+            if len(held) > _MOST_TERMS:
+                yield counted()
+                held.clear()
+        yield counted()
+
+    return _different_texts(docs).mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
+
+
+def revealing_terms(found: DataFrame, docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> DataFrame:
+    """(entity, term, disclosed): the share of the entity's information that the term gives away.
+
+    ``found`` is the personal data of ``docs``; terms are counted in all of these, with personal data or without.
+    """
     texts = found.where("content is not null").select("content", "entities", F.array_distinct("words.term").alias("terms"))
     texts = written(texts.dropDuplicates(["content"]), "privacy")
-    total = texts.count()
     holders = texts.select("content", F.explode("entities").alias("entity"))
-    entities = holders.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where((F.col("n_entity") >= rules.min_documents) & (F.col("n_entity") < total))
+    entities = holders.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= rules.min_documents)
     entities = written(entities, "privacy")
     words = texts.select("content", F.explode("terms").alias("term"))
     pairs = holders.join(entities.select("entity"), "entity").join(texts.select("content", "terms"), "content").select("entity", F.explode("terms").alias("term"))
-    both = pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= rules.min_documents)
-    terms = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    both = written(pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= rules.min_documents), "privacy")
+    if both.isEmpty():  # nothing to judge
+        return both.select("entity", "term", F.lit(0.0).alias("disclosed"))
+    elsewhere = written(terms_elsewhere(docs), "privacy")
+    total = texts.count() + (elsewhere.where("term is null").agg(F.sum("n")).first()[0] or 0)
+    entities = entities.where(F.col("n_entity") < total)
+    terms = words.withColumn("n", F.lit(1)).select("term", "n").unionByName(elsewhere).groupBy("term").agg(F.sum("n").alias("n_term"))
     information = F.log(F.lit(float(total)) * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
     rows = both.join(entities, "entity").join(terms, "term")
     rows = rows.select("entity", "term", (information / F.log(F.lit(float(total)) / F.col("n_entity"))).alias("disclosed"))
     return rows.where(F.col("disclosed") >= rules.generalise_at)
 
 
-def disclosing_spans(found: DataFrame, rules: DisclosureRules = DisclosureRules()) -> DataFrame:
+def disclosing_spans(found: DataFrame, docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> DataFrame:
     """(doc_id, terms): everywhere that terms stand which disclose an entity of their document, for documents that have any."""
-    revealing = written(revealing_terms(found, rules), "privacy")
+    revealing = written(revealing_terms(found, docs, rules), "privacy")
     holders = found.select("doc_id", F.explode("entities").alias("entity")).join(revealing.select("entity").distinct(), "entity")
     words = holders.join(found.select("doc_id", "words"), "doc_id").select("doc_id", "entity", F.explode("words").alias("w")).select("doc_id", "entity", "w.*")
     rows = words.join(revealing, ["entity", "term"]).groupBy("doc_id", "begin", "end").agg(F.max("disclosed").alias("disclosed"))
@@ -164,7 +220,7 @@ def privacy_report(docs: DataFrame, rules: DisclosureRules = DisclosureRules())
     ``docs`` has doc_id and text; other columns are ignored. A null text has none.
     """
     found = written(find_personal_data(docs, rules), "privacy")
-    rows = found.select("doc_id", "spans").join(disclosing_spans(found, rules), "doc_id", "left")
+    rows = found.select("doc_id", "spans").join(disclosing_spans(found, docs, rules), "doc_id", "left")
     count = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     base = _joined(F.col("spans"))
     terms = F.when(F.col("terms").isNotNull(), _joined(F.col("terms"), TERM))
@@ -194,7 +250,7 @@ def remove_personal_data(docs: DataFrame, rules: DisclosureRules = DisclosureRul
     held = F.coalesce(F.col("text").rlike(_SIGNS), F.lit(False))
     others, docs = docs.where(~held), docs.where(held)  # most texts have no such data and pass as they are
     found = written(find_personal_data(docs, rules).where(F.size("spans") > 0), "privacy")
-    terms = written(disclosing_spans(found, rules), "privacy")
+    terms = written(disclosing_spans(found, docs, rules), "privacy")
     columns, name = docs.columns, "terms"
     while name in columns:
         name += "_"

@@ -257,6 +257,16 @@ def test_disclosing_terms_are_masked_in_the_whole_document(spark):
     assert not any("Zarquon" in r.text for r in privacy.remove_personal_data(table(spark, texts)).collect())
 
 
+def test_terms_are_judged_by_all_documents(spark):
+    # Made-up people: of two words that stand with one address, "harvest" is common in documents without personal data.
+    texts = [f"{prose(3)} harvest Zarquon {prose(2)} z@example.com" for _ in range(6)]
+    texts += [f"{prose(5)} p{i}@example.com" for i in range(30)]
+    texts += [f"{prose(5)} harvest {prose(5)}" for _ in range(200)] + ["Zarquon"] * 200  # copies count once
+    rows = privacy.privacy_report(table(spark, texts)).collect()
+    terms = {texts[r.doc_id][int(a) : int(b)] for r in rows if r.spans for kind, a, b in (x.split(":") for x in r.spans.split(",")) if kind == "term"}
+    assert terms == {"Zarquon"}
+
+
 def test_toxicity_on_held_out_texts():
     # "gromlik" and its forms stand for an insult.
     make = lambda bad: f"{prose(30)} {'gromlik' + str(RNG.choice(['', 's', 'ing', 'er'])) if bad else prose(1)} {prose(30)}"
