@@ -248,9 +248,9 @@ def sanitise(text: str, terms: list[tuple[int, int, float]], rules: DisclosureRu
 def remove_personal_data(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> DataFrame:
     """``docs`` with sanitised texts; all rows and other columns stay as they are, and null texts stay null."""
     held = F.coalesce(F.col("text").rlike(_SIGNS), F.lit(False))
-    others, docs = docs.where(~held), docs.where(held)  # most texts have no such data and pass as they are
+    corpus, others, docs = docs, docs.where(~held), docs.where(held)  # most texts have no such data and pass as they are
     found = written(find_personal_data(docs, rules).where(F.size("spans") > 0), "privacy")
-    terms = written(disclosing_spans(found, docs, rules), "privacy")
+    terms = written(disclosing_spans(found, corpus, rules), "privacy")
     columns, name = docs.columns, "terms"
     while name in columns:
         name += "_"

@@ -265,6 +265,8 @@ def test_terms_are_judged_by_all_documents(spark):
     rows = privacy.privacy_report(table(spark, texts)).collect()
     terms = {texts[r.doc_id][int(a) : int(b)] for r in rows if r.spans for kind, a, b in (x.split(":") for x in r.spans.split(",")) if kind == "term"}
     assert terms == {"Zarquon"}
+    clean = {r.doc_id: r.text for r in privacy.remove_personal_data(table(spark, texts)).collect()}
+    assert all("harvest" in clean[i] and "Zarquon" not in clean[i] for i in range(6)) and clean[300] == texts[300]
 
 
 def test_toxicity_on_held_out_texts():
