@@ -1,8 +1,10 @@
 """Extraction rules on hand-made pages (all page content here is made up for the tests)."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from applyflow.functions import html_parts
 from applyflow.operators import extraction as X
 from applyflow.schema import POSTING_PAGES_SCHEMA
 from tests.conftest import data_dir
@@ -249,3 +251,14 @@ def test_deeply_nested_page_still_parses(spark):
     pages = pages_of(spark, [f'<title>T - C | x</title><div class="description__text">{deep}</div>'])
     row = X.extract_postings(pages).first()
     assert (row.title, row.description, row.salary) == ("T", "<p>deep $1 - $2</p>", "$1 - $2")
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    """A batch of many pages gives all rows in order, in small pieces, so that a worker never holds the parts of all."""
+    html = [None if i % 50 == 0 else f"<title>Acme hiring Welder in Town {i}</title>" for i in range(1001)]
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(1001)), "html": html})
+    pieces = list(html_parts.parts_batches(iter([batch, batch.slice(0, 0)])))
+    assert max(p.num_rows for p in pieces) <= html_parts.PAGES_AT_ONCE
+    rows = [r for p in pieces for r in p.to_pylist()]
+    assert [r["page_id"] for r in rows] == list(range(1001))
+    assert [r["title_text"] for r in rows] == [h and h[7:-8] for h in html]
