@@ -1,6 +1,6 @@
 """The dashboard's headline figures, kept up to date from arriving rows alone.
 
-Two keyed states follow the store without reading it again. The first has one entry per stored
+Two states follow the store without reading it again. The first has one entry per stored
 row: which of its requests count so far. Whenever a request changes what the row adds to the
 figures, the old contribution is taken back and the new one added. The second has one entry per
 posting URL: how many stored rows hold it, when deletions freed it, and which forms were posted
@@ -8,6 +8,9 @@ for it; from these follows the form that is added, if any. Each state has a quer
 the first passes its changes on through a folder. What both give out are only changes, which each
 micro-batch adds to one small table of figures per company.
 
+Entries are kept in groups by a hash of their key, as Spark calls a Python function for each key of a
+state: a call then follows many rows, not one.
+
 Only seqs decide, so neither the batches nor the order of arrival matter, and a row that is
 delivered twice counts once.
 """
@@ -16,11 +19,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import inf
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -34,6 +37,8 @@ from applyflow.schema import KNOWN_STATUSES
 from applyflow.streaming.jobs import committed_batch, run_stream, stream_table
 
 _STATE = "seen string"
+#: Groups of entries in each state. A running query's checkpoint holds them, so it can't be changed under one.
+GROUPS = 1 << 14
 #: What a row adds to the figures. ``page``: the URL whose latest page names the company, if it names one.
 _COUNTED = ("company", "page", "status", "recent")
 _COUNTED_DDL = "company string, page string, status string, recent boolean, n long"
@@ -56,58 +61,78 @@ def _hold(seen: dict) -> tuple | None:
     return (seen["stored"][0], seen.get("deletion", -1)) if "stored" in seen else None
 
 
-def _follow_row(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes that requests make to one stored row's contribution and to its hold on its URL."""
-    before = json.loads(state.get[0]) if state.exists else {}
-    seen = dict(before)
+def _see_request(seen: dict, e) -> None:
+    """Note one event of a stored row."""
+    seq = int(e.seq)
+    if e.kind == "stored":
+        seen["stored"] = [e.url, e.company, e.status, bool(e.recent)]
+    elif e.kind == "deletion":
+        seen["deletion"] = min(seq, seen.get("deletion", seq))
+    elif e.kind == "refresh":
+        seen["refresh"] = max(seq, seen.get("refresh", seq))
+    elif seq > seen.get(e.kind, (-inf,))[0]:
+        seen[e.kind] = [seq, e.company if e.kind == "edit" else e.status]
+
+
+def _follow(events: Iterator[pd.DataFrame], state: GroupState, key: str, see: Callable[[dict, object], None], counted: Callable[[dict], object]) -> Iterator[tuple]:
+    """What ``counted`` gives for each entry that events change, before and after them; ``see`` notes one event."""
+    entries = json.loads(state.get[0]) if state.exists else {}
+    before = {}
     for some in events:
         for e in some.itertuples(index=False):
-            seq = int(e.seq)
-            if e.kind == "stored":
-                seen["stored"] = [e.url, e.company, e.status, bool(e.recent)]
-            elif e.kind == "deletion":
-                seen["deletion"] = min(seq, seen.get("deletion", seq))
-            elif e.kind == "refresh":
-                seen["refresh"] = max(seq, seen.get("refresh", seq))
-            elif seq > seen.get(e.kind, (-inf,))[0]:
-                seen[e.kind] = [seq, e.company if e.kind == "edit" else e.status]
-    state.update((json.dumps(seen),))
+            name = str(getattr(e, key))
+            seen = entries.setdefault(name, {})
+            if name not in before:
+                before[name] = counted(seen)
+            see(seen, e)
+    state.update((json.dumps(entries),))
+    return ((was, counted(entries[name])) for name, was in before.items())
+
+
+def _follow_rows(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Changes that requests make to stored rows' contributions and to their holds on their URLs."""
     out = []
-    if _contribution(before) != _contribution(seen):
-        out += [(None, 0, *c, n) for c, n in ((_contribution(before), -1), (_contribution(seen), 1)) if c]
-    if _hold(before) != _hold(seen):
-        out += [(*h, None, None, None, False, n) for h, n in ((_hold(before), -1), (_hold(seen), 1)) if h]
+    for (was, held), (now, holds) in _follow(events, state, "id", _see_request, lambda seen: (_contribution(seen), _hold(seen))):
+        if was != now:
+            out += [(None, 0, *c, n) for c, n in ((was, -1), (now, 1)) if c]
+        if held != holds:
+            out += [(*h, None, None, None, False, n) for h, n in ((held, -1), (holds, 1)) if h]
     if out:
         yield pd.DataFrame(out, columns=["url", "seq", *_COUNTED, "n"])
 
 
 def _added(seen: dict) -> list | None:
     """The contribution of the form that is added for a URL: the first after the last row that held it is gone."""
-    if seen["held"]:
+    if seen.get("held"):
         return None
-    free = max(map(int, seen["freed"]), default=-inf)
-    first = min((seq for seq in map(int, seen["forms"]) if seq > free), default=None)
+    free = max(map(int, seen.get("freed", ())), default=-inf)
+    first = min((seq for seq in map(int, seen.get("forms", ())) if seq > free), default=None)
     return None if first is None else seen["forms"][str(first)]
 
 
-def _follow_url(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes of the contribution of the form that is added for one URL."""
-    seen = json.loads(state.get[0]) if state.exists else {"held": 0, "freed": {}, "forms": {}}
-    before = _added(seen)
-    for some in events:
-        for e in some.itertuples(index=False):
-            seq, n = str(int(e.seq)), int(e.n)
-            if e.status is not None:  # a form
-                seen["forms"][seq] = [e.company, e.page, e.status, bool(e.recent)]
-            elif e.seq < 0:
-                seen["held"] += n
-            else:
-                seen["freed"][seq] = seen["freed"].get(seq, 0) + n
-    seen["freed"] = {seq: n for seq, n in seen["freed"].items() if n}
-    state.update((json.dumps(seen),))
-    after = _added(seen)
-    if before != after:
-        yield pd.DataFrame([(*c, n) for c, n in ((before, -1), (after, 1)) if c], columns=[*_COUNTED, "n"])
+def _see_url(seen: dict, e) -> None:
+    """Note one event of a URL: a form posted for it, or a change of the rows that hold it."""
+    seq, n = str(int(e.seq)), int(e.n)
+    if e.status is not None:  # a form
+        seen.setdefault("forms", {})[seq] = [e.company, e.page, e.status, bool(e.recent)]
+    elif e.seq < 0:
+        seen["held"] = seen.get("held", 0) + n
+    else:
+        freed = seen.setdefault("freed", {})
+        freed[seq] = freed.get(seq, 0) + n
+        if not freed[seq]:
+            del freed[seq]
+
+
+def _follow_urls(key: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Changes of the contributions of the forms that are added for URLs."""
+    changed = [x for x in _follow(events, state, "url", _see_url, _added) if x[0] != x[1]]
+    if changed:
+        yield pd.DataFrame([(*c, n) for was, now in changed for c, n in ((was, -1), (now, 1)) if c], columns=[*_COUNTED, "n"])
+
+
+def _grouped(events: DataFrame, key: str) -> GroupedData:
+    return events.withColumn("group", F.pmod(F.xxhash64(key), F.lit(GROUPS))).groupBy("group")
 
 
 def _recent(as_of: dt.date) -> Column:
@@ -119,7 +144,7 @@ def _row_changes(apps: DataFrame, log: DataFrame, as_of: dt.date) -> DataFrame:
     stored = apps.select("id", F.lit("stored").alias("kind"), F.lit(0).cast("long").alias("seq"), F.col("linkedin_url").alias("url"), "company", "status", _recent(as_of))
     counts = F.col("kind").isin("status_change", "refresh", "deletion") | ((F.col("kind") == "edit") & valid_edit(F.col("job_title"), F.col("company")))
     asked = log.where(counts).select("id", "kind", "seq", F.lit(None).cast("string").alias("url"), "company", "status", F.lit(False).alias("recent"))
-    return stored.unionByName(asked).groupBy("id").applyInPandasWithState(_follow_row, _CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout)
+    return _grouped(stored.unionByName(asked), "id").applyInPandasWithState(_follow_rows, _CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def _contribution_changes(rows: DataFrame, subs: DataFrame, as_of: dt.date) -> DataFrame:
@@ -130,7 +155,7 @@ def _contribution_changes(rows: DataFrame, subs: DataFrame, as_of: dt.date) -> D
         F.lit("Applied").alias("status"), _recent(as_of), F.lit(1).cast("long").alias("n"),
     )
     events = rows.where(F.col("url").isNotNull()).unionByName(forms)
-    added = events.groupBy("url").applyInPandasWithState(_follow_url, _COUNTED_DDL, _STATE, "append", GroupStateTimeout.NoTimeout)
+    added = _grouped(events, "url").applyInPandasWithState(_follow_urls, _COUNTED_DDL, _STATE, "append", GroupStateTimeout.NoTimeout)
     return rows.where(F.col("url").isNull()).drop("url", "seq").unionByName(added)
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from applyflow.plans.store import PATH_KEY, VersionedTable
 from applyflow.schema import TABLE_SCHEMAS
 from applyflow.sources.export import export_rows, read_csv
 from applyflow.sources.tables import migrate_legacy_applications, read_applications, read_table
+from applyflow.streaming import dashboard
 from applyflow.streaming import jobs as streams
 from applyflow.streaming.dashboard import live_dashboard
 from tests.compare import rows_of
@@ -76,3 +78,32 @@ def test_live_dashboard_equals_the_updated_table(spark, tables, scratch):
     assert len(set(seen)) == 3
     published = VersionedTable(spark, f"{scratch}/live/companies").latest()[1]["figures"]
     assert spark.read.parquet(published).first() == seen[-1]
+
+
+class Kept:
+    """A state that a test can look at."""
+
+    exists = False
+
+    def get(self):
+        return self.value
+
+    get = property(get)
+
+    def update(self, value):
+        self.value, self.exists = value, True
+
+
+def test_one_call_follows_all_rows_of_a_group():
+    """So the number of Python calls is bounded by the number of groups, not by that of stored rows."""
+    event = lambda i, kind, seq, status=None: (i, kind, seq, f"u{i}", "Acme", status, False)
+    columns = ["id", "kind", "seq", "url", "company", "status", "recent"]
+    state = Kept()
+    stored = pd.DataFrame([event(i, "stored", 0, "Applied") for i in range(500)], columns=columns)
+    first = pd.concat(dashboard._follow_rows((0,), iter([stored]), state))
+    assert first[first.url.isna()].n.sum() == 500 and set(first.url.dropna()) == {f"u{i}" for i in range(500)}
+    later = pd.DataFrame([event(3, "status_change", 9, "Offer"), event(3, "status_change", 5, "Rejected"), event(4, "deletion", 7)], columns=columns)
+    changed = pd.concat(dashboard._follow_rows((0,), iter([later]), state))
+    counted = changed[changed.url.isna()]
+    assert sorted(zip(counted.status, counted.n)) == [("Applied", -1), ("Applied", -1), ("Offer", 1)]
+    assert sorted(zip(changed.url.dropna(), changed[changed.url.notna()].seq)) == [("u4", -1), ("u4", 7)]
