@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from applyflow.functions.components import connected_components
+from applyflow.functions.joins import checked_broadcast
 from applyflow.llm.flat import blocks, mix, portions
 from applyflow.llm.shingles import bag, cells, shingle_shares
 from applyflow.llm.tables import table, written
@@ -87,7 +88,8 @@ def shingle_sets(docs: DataFrame, shares: np.ndarray, rules: JoinRules = JoinRul
 
 def measured(pairs: DataFrame, docs: DataFrame, rules: JoinRules = JoinRules()) -> DataFrame:
     """(a, b, distance, linked) for pairs (a, b) of documents."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Few documents are in a pair. Their ids are sent to all tasks, so that the other texts are not shuffled.
+    wanted = checked_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ import re
 
 import numpy as np
 
-from applyflow.llm.jaccard_join import JoinRules, jaccard_components
+from applyflow.llm.jaccard_join import JoinRules, jaccard_components, measured
 
 DOCS = "doc_id long, text string, id long, component_id string, n int"
 
@@ -83,3 +83,18 @@ def test_rows_that_share_an_id_link_as_one(spark):
     rows = [(1, other), (1, " ".join(words)), (2, near), (3, other + " more")]
     for few_share in (0, 1):
         assert {(i, c) for i, _, c in found(spark, rows, JoinRules(few_share=few_share))} == {(1, 1), (2, 1), (3, 1)}
+
+
+def test_texts_in_no_pair_are_not_shuffled(spark):
+    docs = spark.createDataFrame([(i, f"a b c d e f{i // 2}") for i in range(50)], "doc_id long, text string")
+    pairs = spark.createDataFrame([(3, 2), (9, 4)], "a long, b long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the pairs' table were large
+    try:
+        result = measured(pairs, docs)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert {(r.a, r.b, r.linked) for r in result.collect()} == {(3, 2, True), (9, 4, False)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    kinds = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert kinds and all("BroadcastHashJoin" in line for line in kinds)
