@@ -9,7 +9,8 @@ the first passes its changes on through a folder. What both give out are only ch
 micro-batch adds to one small table of figures per company.
 
 Entries are kept in groups by a hash of their key, as Spark calls a Python function for each key of a
-state: a call then follows many rows, not one.
+state: a call then follows many rows, not one. The calls of a batch cost more than its rows if groups are
+small, so their number follows that of the state's partitions, which is chosen for the size of the data.
 
 Only seqs decide, so neither the batches nor the order of arrival matter, and a row that is
 delivered twice counts once.
@@ -37,8 +38,10 @@ from applyflow.schema import KNOWN_STATUSES
 from applyflow.streaming.jobs import committed_batch, run_stream, stream_table
 
 _STATE = "seen string"
-#: Groups of entries in each state. A running query's checkpoint holds them, so it can't be changed under one.
-GROUPS = 1 << 14
+#: Groups of entries in each partition of a new state: enough to spread them evenly, and to keep each one small.
+GROUPS_PER_PARTITION = 64
+#: Groups of a state whose commit records don't name their number.
+_UNRECORDED_GROUPS = 1 << 14
 #: What a row adds to the figures. ``page``: the URL whose latest page names the company, if it names one.
 _COUNTED = ("company", "page", "status", "recent")
 _COUNTED_DDL = "company string, page string, status string, recent boolean, n long"
@@ -131,23 +134,23 @@ def _follow_urls(key: tuple, events: Iterator[pd.DataFrame], state: GroupState)
         yield pd.DataFrame([(*c, n) for was, now in changed for c, n in ((was, -1), (now, 1)) if c], columns=[*_COUNTED, "n"])
 
 
-def _grouped(events: DataFrame, key: str) -> GroupedData:
-    return events.withColumn("group", F.pmod(F.xxhash64(key), F.lit(GROUPS))).groupBy("group")
+def _grouped(events: DataFrame, key: str, groups: int) -> GroupedData:
+    return events.withColumn("group", F.pmod(F.xxhash64(key), F.lit(groups))).groupBy("group")
 
 
 def _recent(as_of: dt.date) -> Column:
     return F.coalesce(F.col("date_applied") >= F.date_sub(F.lit(as_of), 7), F.lit(False)).alias("recent")
 
 
-def _row_changes(apps: DataFrame, log: DataFrame, as_of: dt.date) -> DataFrame:
+def _row_changes(apps: DataFrame, log: DataFrame, as_of: dt.date, groups: int) -> DataFrame:
     """A stream of the changes of stored rows, from streams of these rows and of change requests."""
     stored = apps.select("id", F.lit("stored").alias("kind"), F.lit(0).cast("long").alias("seq"), F.col("linkedin_url").alias("url"), "company", "status", _recent(as_of))
     counts = F.col("kind").isin("status_change", "refresh", "deletion") | ((F.col("kind") == "edit") & valid_edit(F.col("job_title"), F.col("company")))
     asked = log.where(counts).select("id", "kind", "seq", F.lit(None).cast("string").alias("url"), "company", "status", F.lit(False).alias("recent"))
-    return _grouped(stored.unionByName(asked), "id").applyInPandasWithState(_follow_rows, _CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout)
+    return _grouped(stored.unionByName(asked), "id", groups).applyInPandasWithState(_follow_rows, _CHANGES, _STATE, "append", GroupStateTimeout.NoTimeout)
 
 
-def _contribution_changes(rows: DataFrame, subs: DataFrame, as_of: dt.date) -> DataFrame:
+def _contribution_changes(rows: DataFrame, subs: DataFrame, as_of: dt.date, groups: int) -> DataFrame:
     """A stream of (company, page, status, recent, n): n rows more, or fewer, that count so."""
     url = F.col("linkedin_url")
     forms = validate_submissions(subs, dedupe=False).where(F.col("reject_reason").isNull()).select(
@@ -155,7 +158,7 @@ def _contribution_changes(rows: DataFrame, subs: DataFrame, as_of: dt.date) -> D
         F.lit("Applied").alias("status"), _recent(as_of), F.lit(1).cast("long").alias("n"),
     )
     events = rows.where(F.col("url").isNotNull()).unionByName(forms)
-    added = _grouped(events, "url").applyInPandasWithState(_follow_urls, _COUNTED_DDL, _STATE, "append", GroupStateTimeout.NoTimeout)
+    added = _grouped(events, "url", groups).applyInPandasWithState(_follow_urls, _COUNTED_DDL, _STATE, "append", GroupStateTimeout.NoTimeout)
     return rows.where(F.col("url").isNull()).drop("url", "seq").unionByName(added)
 
 
@@ -197,7 +200,11 @@ def live_dashboard(
     ``figures``. Returns the headline figures, or both queries if ``trigger`` makes them long-running ones.
     """
     store = VersionedTable(spark, f"{root}/companies")
-    bootstrap(store, spark.createDataFrame([], ", ".join(["company string", *[f"{name} long" for name in _FIGURES]])), {"batch_id": None})
+    no_figures = spark.createDataFrame([], ", ".join(["company string", *[f"{name} long" for name in _FIGURES]]))
+    # The checkpoints hold the groups, so a restarted query keeps their number, whatever the session's partitions are now.
+    new_groups = GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    _, start = bootstrap(store, no_figures, {"batch_id": None, "groups": new_groups})
+    groups = start.get("groups", _UNRECORDED_GROUPS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version, meta = store.latest()
@@ -208,14 +215,14 @@ def live_dashboard(
         merged = both.groupBy("company").agg(*[F.sum(name).alias(name) for name in _FIGURES]).where("total != 0").checkpoint()
         figures = store.side_path("figures", version + 1)
         headline_figures(merged).write.parquet(figures)
-        store.commit(merged, {"batch_id": batch_id, "figures": figures}, version=version + 1)
+        store.commit(merged, {"batch_id": batch_id, "figures": figures, "groups": groups}, version=version + 1)
 
     folder = f"{root}/changes"
     spark.createDataFrame([], _CHANGES).write.mode("ignore").parquet(folder)  # the second query needs the folder
-    writer = _row_changes(apps, log, as_of).writeStream.format("parquet").option("checkpointLocation", f"{root}/rows")
+    writer = _row_changes(apps, log, as_of, groups).writeStream.format("parquet").option("checkpointLocation", f"{root}/rows")
     first = writer.trigger(**(trigger or {"availableNow": True})).start(folder)
     if not trigger:
         first.awaitTermination()
     rows = stream_table(spark, folder, spark.createDataFrame([], _CHANGES).schema)
-    second = run_stream(_contribution_changes(rows, subs, as_of), f"{root}/checkpoint", handle, trigger=trigger)
+    second = run_stream(_contribution_changes(rows, subs, as_of, groups), f"{root}/checkpoint", handle, trigger=trigger)
     return (first, second) if trigger else headline_figures(store.read())

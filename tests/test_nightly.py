@@ -80,6 +80,43 @@ def test_live_dashboard_equals_the_updated_table(spark, tables, scratch):
     assert spark.read.parquet(published).first() == seen[-1]
 
 
+@pytest.mark.parametrize("recorded", [True, False])
+def test_live_dashboard_keeps_its_groups_when_partitions_change(spark, scratch, recorded):
+    """Few calls for a small state; and a restarted query finds each row in the group that holds it."""
+
+    def arrive(name, *rows):
+        # Made up for the test: rows with these values and nulls in all other columns.
+        schema = TABLE_SCHEMAS[name]
+        rows = [tuple(row.get(c) for c in schema.names) for row in rows]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{scratch}/{name}")
+
+    def figures(partitions):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        stream = {n: streams.stream_table(spark, f"{scratch}/{n}", TABLE_SCHEMAS[n]) for n in ("applications", "submissions", *REQUESTS)}
+        apps, subs = stream.pop("applications"), stream.pop("submissions")
+        pages = spark.createDataFrame([], TABLE_SCHEMAS["posting_pages"])
+        row = live_dashboard(spark, apps, subs, changes.request_log(**stream), pages, f"{scratch}/live", DAY).first()
+        return row.total, row.companies, row.applied, row.offer, row.rejected
+
+    store, before = VersionedTable(spark, f"{scratch}/live/companies"), spark.conf.get("spark.sql.shuffle.partitions")
+    if not recorded:
+        store.commit(spark.createDataFrame([], ", ".join(["company string", *[f"{x} long" for x in dashboard._FIGURES]])), {"batch_id": None})
+    arrive("applications", *[{"id": i, "linkedin_url": f"u{i}", "company": None if i == 1 else "Acme", "status": "Applied"} for i in range(40)])
+    for name in ("submissions", *REQUESTS):
+        arrive(name)
+    changed = [{"seq": 9, "id": i, "status": "Offer"} for i in range(10)]
+    arrive("status_changes", *changed, *changed, {"seq": 3, "id": None, "status": "Offer"})
+    try:
+        assert figures(2) == (40, 1, 30, 10, 0)
+        arrive("status_changes", *[{"seq": 5 + i, "id": i, "status": "Rejected"} for i in range(10)])
+        arrive("deletions", {"seq": 50, "id": 39}, {"seq": 50, "id": 39})
+        assert figures(3) == (39, 1, 29, 5, 5)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    groups = {record.get("groups") for version, record in VersionedTable(spark, store.root).commits() if version}
+    assert groups == {2 * 64 if recorded else 1 << 14}
+
+
 class Kept:
     """A state that a test can look at."""
 
