applications_as_of: shuffle the history of each application once

Symptom: Looking up past statuses wrote 118 MB of shuffle data for 0.04 GB of input.
Evidence: The log of status changes was shuffled twice by seq to drop copies and again to carry values forward. Every application's history was cut into chunks of seqs, although only a very long one needs it, so nearly as many rows as there are changes were shuffled three more times to pass values between chunks. A join then looked up the end of each stay, which this query doesn't read.
Fix: Only groups of more than a million rows are cut into chunks; the list of these is at most one row per million, so it is broadcast. Copies follow each other in the order of seqs and are dropped there. The end of a stay comes from a window over a bounded part of the history, which Spark leaves out where it isn't read. status_history and posting_changes use the same code and return the same rows.
Effect: at 1 GB of input CPU 511 -> 457 s, shuffle 1.24 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 159 -> 155 MB; at 6 GB of input CPU 1421 -> 1027 s, shuffle 7.46 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.19 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 610 -> 429 s, shuffle 1.21 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.19 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 159 -> 155 MB.

@@ -68,17 +68,25 @@ def running_in_groups(
     highest: Sequence[str] = (),
     chunk: int = 1_000_000,
 ) -> DataFrame:
-    """Carry values forward inside each group, in the order of a unique whole number.
+    """Carry values forward inside each group, in the order of a whole number.
 
     Adds, for each column of ``last``, ``last_<column>``: its last non-NULL value in
     the group's earlier rows; and for each of ``highest``, ``highest_<column>``: its
-    largest non-NULL value up to and including the row. A group may hold a large
-    share of all rows, so each window covers at most ``chunk`` consecutive numbers
-    of one group; what earlier chunks pass on is one row per group and chunk.
+    largest non-NULL value up to and including the row. Rows that are equal in the
+    number follow each other; rows with a NULL number or group are left out.
+
+    A group may hold a large share of all rows, so one of more than ``chunk`` rows
+    is cut: each window covers at most ``chunk`` consecutive numbers of it, and each
+    chunk passes one row on to later ones. All other groups are shuffled once, whole.
     """
     keys = [*group_cols, "_chunk"]
-    chunked = df.withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk)))
-    ends = chunked.groupBy(*keys).agg(
+    for c in [*group_cols, order_col]:
+        df = df.where(F.col(c).isNotNull())
+    # At most one group for each ``chunk`` rows of the table, so this side stays small.
+    large = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_large")).where(F.col("_large") > chunk)
+    number = F.when(F.col("_large").isNotNull(), F.floor(F.col(order_col) / F.lit(chunk)))
+    chunked = df.join(F.broadcast(large), [*group_cols], "left").withColumn("_chunk", F.coalesce(number, F.lit(0)))
+    ends = chunked.where(F.col("_large").isNotNull()).groupBy(*keys).agg(
         *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order_col))).alias(f"_end_{c}") for c in last],
         *[F.max(c).alias(f"_top_{c}") for c in highest],
     )
@@ -91,7 +99,8 @@ def running_in_groups(
     in_chunk = Window.partitionBy(*keys).orderBy(order_col)
     before, so_far = (in_chunk.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.currentRow))
     return (
-        chunked.join(passed_on, keys)
+        chunked.drop("_large")
+        .join(passed_on, keys, "left")
         .withColumns(
             {f"last_{c}": F.coalesce(F.last(c, ignorenulls=True).over(before), F.col(f"_end_{c}")) for c in last}
             | {f"highest_{c}": F.greatest(F.max(c).over(so_far), F.col(f"_top_{c}")) for c in highest}

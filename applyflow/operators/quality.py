@@ -7,7 +7,7 @@ with partial aggregates or with joins on a unique global position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from applyflow.functions.dates import utc_day
@@ -109,7 +109,7 @@ def status_transitions(apps: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def status_history(apps: DataFrame, changes: DataFrame) -> DataFrame:
+def status_history(apps: DataFrame, changes: DataFrame, part_stays: int = 1_000_000) -> DataFrame:
     """Per stored row: its stays in a status, in order, with the time each began and ended.
 
     The first stay has the stored status and no known beginning. A change to the
@@ -118,17 +118,23 @@ def status_history(apps: DataFrame, changes: DataFrame) -> DataFrame:
     """
     requested = checked_broadcast(changes.select("id").distinct())
     stored = checked_broadcast(apps.join(requested, "id", "left_semi").select("id", F.col("status").alias("_stored")))
-    moves = changes.dropDuplicates(["seq"]).select("id", "seq", "status", "requested_at").join(stored, "id")
-    moves = running_in_groups(moves, ["id"], "seq", last=["status"], highest=["requested_at"])
+    moves = changes.select("id", "seq", "status", "requested_at").join(stored, "id")
+    moves = running_in_groups(moves, ["id"], "seq", last=["status", "seq"], highest=["requested_at"])
+    copied = F.col("last_seq").eqNullSafe(F.col("seq"))  # copies of a change follow each other
     held = F.coalesce("last_status", "_stored")
-    begun = moves.where(~held.eqNullSafe(F.col("status"))).select(
+    begun = moves.where(~copied & ~held.eqNullSafe(F.col("status"))).select(
         "id", "seq", "status", F.col("highest_requested_at").alias("valid_from")
     )
     ranked = rank_within_groups(begun.checkpoint(), ["id"], "seq")
     later = ranked.select("id", (F.col("pos_in_group") + 1).alias("pos"), "status", "valid_from")
     first = apps.select("id", F.lit(1).alias("pos"), "status", F.lit(None).cast("timestamp").alias("valid_from"))
-    ends = later.select("id", (F.col("pos") - 1).alias("pos"), F.col("valid_from").alias("valid_to"))
-    return first.unionByName(later).join(ends, ["id", "pos"], "left")
+    # A stay ends when the next one begins. Windows cover a bounded part of an application's stays; the first stay of
+    # a part also stands at the end of the part before.
+    part = F.floor((F.col("pos") - 1) / F.lit(part_stays))
+    parts = F.when((F.col("pos") > 1) & ((F.col("pos") - 1) % part_stays == 0), F.array(part, part - 1)).otherwise(F.array(part))
+    following = Window.partitionBy("id", "_part").orderBy("pos").rangeBetween(1, 1)
+    stays = first.unionByName(later).withColumn("_part", F.explode(parts))
+    return stays.withColumn("valid_to", F.first("valid_from").over(following)).where(F.col("_part") == part).drop("_part")
 
 
 def posting_changes(pages: DataFrame) -> DataFrame:

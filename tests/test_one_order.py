@@ -111,6 +111,27 @@ def test_status_history(tables):
     assert {(r.id, r.pos): (r.status, r.valid_from, r.valid_to) for r in got} == expected
 
 
+def test_status_history_of_odd_rows(spark):
+    """Copies, nulls and parts of a long history; rows are made up for the test."""
+    apps = spark.createDataFrame([(1, "Applied"), (2, None), (3, "Offer"), (None, "Applied")], "id long, status string")
+    at = lambda day: dt.datetime(2024, 1, day)
+    long = [(k, 1, f"s{k}", at(k)) for k in range(1, 8)]
+    odd = [(20, 2, "Applied", None), (21, 2, None, at(3)), (22, 2, "Offer", at(2)), (23, 9, "Offer", at(1)), (24, None, "Offer", at(1)), (None, 3, "Applied", at(1))]
+    log = spark.createDataFrame([*long, *odd, *long, *odd], "seq long, id long, status string, requested_at timestamp")
+    expected = {(1, 1, "Applied", None, at(1)), (None, 1, "Applied", None, None), (3, 1, "Offer", None, None)}
+    expected |= {(1, k + 1, f"s{k}", at(k), at(k + 1) if k < 7 else None) for k in range(1, 8)}
+    expected |= {(2, 1, None, None, None), (2, 2, "Applied", None, at(3)), (2, 3, None, at(3), at(3)), (2, 4, "Offer", at(3), None)}
+    for part_stays in (1, 3, 1_000_000):
+        got = [tuple(r) for r in quality.status_history(apps, log, part_stays).select("id", "pos", "status", "valid_from", "valid_to").collect()]
+        assert len(got) == len(expected) and set(got) == expected
+
+
+def test_ends_of_stays_cost_nothing_where_they_are_not_read(spark, tables):
+    stays = quality.status_history(tables["applications"], tables["status_changes"])
+    plan = stays.drop("valid_to")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and "valid_to" not in plan  # the join that numbers the stays
+
+
 def test_posting_changes(tables):
     known, expected = {}, set()
     for r in sorted(extract_postings(tables["posting_pages"]).collect(), key=lambda r: r.page_id):
