@@ -45,6 +45,8 @@ _NOT_DIGIT = re.compile(r"[^0-9]+")
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 #: A task passes its counts on when it holds more different terms.
 _MOST_TERMS = 100_000
+#: The bits of a hash by which rows are chosen before a shuffle: 20, so a million values at most.
+_CHOSEN_BITS = (1 << 20) - 1
 
 
 @dataclass(frozen=True)
@@ -151,8 +153,23 @@ def _different_texts(docs: DataFrame) -> DataFrame:
     return rows.join(checked_broadcast(copied), "same", "left").where("first is null or doc_id = first").select("text")
 
 
-def terms_elsewhere(docs: DataFrame) -> DataFrame:
-    """(term, n): how many different texts without personal data have the term; all of these texts for a null term."""
+def _likely(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose hash ``key`` may be one of those in ``wanted``, or is null; of all others only a few.
+
+    This keeps most rows that a later join would drop out of the shuffle before it. Only some bits of
+    the hashes are compared, so the side that is broadcast stays small however many are wanted.
+    """
+    bits = F.col(key).bitwiseAND(F.lit(_CHOSEN_BITS))
+    some = wanted.select(bits.alias("_bits")).distinct().withColumn("_wanted", F.lit(True))
+    found = rows.join(F.broadcast(some), bits == F.col("_bits"), "left")
+    return found.where(F.col("_wanted") | F.col(key).isNull()).drop("_bits", "_wanted")
+
+
+def terms_elsewhere(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """(term, n): how many different texts without personal data have the term; all of these texts for a null term.
+
+    It has every ``term`` of ``judged`` that these texts have, and few others.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: Counter[bytes | None] = Counter()
@@ -172,7 +189,8 @@ def terms_elsewhere(docs: DataFrame) -> DataFrame:
                 held.clear()
         yield counted()
 
-    return _different_texts(docs).mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
+    counts = _different_texts(docs).mapInArrow(count, "term bigint, n bigint")
+    return _likely(counts, judged, "term").groupBy("term").agg(F.sum("n").alias("n"))
 
 
 def revealing_terms(found: DataFrame, docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> DataFrame:
@@ -185,15 +203,16 @@ def revealing_terms(found: DataFrame, docs: DataFrame, rules: DisclosureRules =
     holders = texts.select("content", F.explode("entities").alias("entity"))
     entities = holders.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= rules.min_documents)
     entities = written(entities, "privacy")
-    words = texts.select("content", F.explode("terms").alias("term"))
-    pairs = holders.join(entities.select("entity"), "entity").join(texts.select("content", "terms"), "content").select("entity", F.explode("terms").alias("term"))
+    # A pair is in no more texts than its entity, so the pairs of other entities that pass are too rare to count.
+    pairs = _likely(texts.select(F.explode("entities").alias("entity"), "terms"), entities, "entity").select("entity", F.explode("terms").alias("term"))
     both = written(pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= rules.min_documents), "privacy")
     if both.isEmpty():  # nothing to judge
         return both.select("entity", "term", F.lit(0.0).alias("disclosed"))
-    elsewhere = written(terms_elsewhere(docs), "privacy")
+    elsewhere = written(terms_elsewhere(docs, both), "privacy")
     total = texts.count() + (elsewhere.where("term is null").agg(F.sum("n")).first()[0] or 0)
     entities = entities.where(F.col("n_entity") < total)
-    terms = words.withColumn("n", F.lit(1)).select("term", "n").unionByName(elsewhere).groupBy("term").agg(F.sum("n").alias("n_term"))
+    words = _likely(texts.select(F.explode("terms").alias("term")), both, "term")
+    terms = words.withColumn("n", F.lit(1)).unionByName(elsewhere).groupBy("term").agg(F.sum("n").alias("n_term"))
     information = F.log(F.lit(float(total)) * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
     rows = both.join(entities, "entity").join(terms, "term")
     rows = rows.select("entity", "term", (information / F.log(F.lit(float(total)) / F.col("n_entity"))).alias("disclosed"))
@@ -204,8 +223,8 @@ def disclosing_spans(found: DataFrame, docs: DataFrame, rules: DisclosureRules =
     """(doc_id, terms): everywhere that terms stand which disclose an entity of their document, for documents that have any."""
     revealing = written(revealing_terms(found, docs, rules), "privacy")
     holders = found.select("doc_id", F.explode("entities").alias("entity")).join(revealing.select("entity").distinct(), "entity")
-    words = holders.join(found.select("doc_id", "words"), "doc_id").select("doc_id", "entity", F.explode("words").alias("w")).select("doc_id", "entity", "w.*")
-    rows = words.join(revealing, ["entity", "term"]).groupBy("doc_id", "begin", "end").agg(F.max("disclosed").alias("disclosed"))
+    words = _likely(found.select("doc_id", F.explode("words").alias("w")).select("doc_id", "w.*"), revealing, "term")
+    rows = holders.join(words, "doc_id").join(revealing, ["entity", "term"]).groupBy("doc_id", "begin", "end").agg(F.max("disclosed").alias("disclosed"))
     return rows.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("begin", "end", "disclosed"))).alias("terms"))
 
 

@@ -269,6 +269,21 @@ def test_terms_are_judged_by_all_documents(spark):
     assert all("harvest" in clean[i] and "Zarquon" not in clean[i] for i in range(6)) and clean[300] == texts[300]
 
 
+def test_only_terms_that_are_judged_are_counted_elsewhere(spark):
+    docs = table(spark, [None, "", *(f"harvest {prose(300)}" for _ in range(20)), "harvest z@example.com"])
+    judged = spark.createDataFrame([(privacy._hash(b"harvest"),), (privacy._hash(b"missing"),)], "term long")
+    rows = {r.term: r.n for r in privacy.terms_elsewhere(docs, judged).collect()}
+    assert rows.pop(None) == 20 and rows.pop(privacy._hash(b"harvest")) == 20 and len(rows) < 5
+
+
+def test_disclosing_terms_of_documents_that_come_twice(spark):
+    # Made-up letters, each with its id twice, beside null and empty texts.
+    docs = table(spark, [f"Zarquon {prose(9)} z@example.com" for _ in range(6)] + [f"{prose(9)} p{i}@example.com" for i in range(30)] + [None, ""])
+    once, twice = (Counter((r.doc_id, r.spans) for r in privacy.privacy_report(x).collect()) for x in (docs, docs.unionByName(docs)))
+    assert all("term:0:7" in spans for i, spans in once if i < 6) and {spans for i, spans in once if i > 35} == {""}
+    assert set(twice) == set(once) and set(once.values()) == {1} and set(twice.values()) == {2}
+
+
 def test_toxicity_on_held_out_texts():
     # "gromlik" and its forms stand for an insult.
     make = lambda bad: f"{prose(30)} {'gromlik' + str(RNG.choice(['', 's', 'ing', 'er'])) if bad else prose(1)} {prose(30)}"
